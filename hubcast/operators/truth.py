@@ -82,18 +82,21 @@ def snapshot_values(truth: DataFrame) -> DataFrame:
     )
 
 
-def upsert_truth_snapshots(truth: DataFrame) -> DataFrame:
+def current_truth(truth: DataFrame) -> DataFrame:
     """The current truth after merging all snapshots in date order.
 
-    Each key takes its row from the newest snapshot holding it; older keys
-    absent from later snapshots keep their value.  ``max_by`` over the key is a
-    partial aggregate, so a hot location never lands in one task.
+    Each key takes its row from the newest snapshot holding it; keys absent
+    from later snapshots keep their older value.  Within a snapshot the largest
+    value wins and a missing value only when no value is present.  One
+    ``max_by`` aggregate does it, which is partial on the map side (no hot key
+    lands in one task) and also runs as streaming state.
     """
-    per_snapshot = snapshot_values(truth)
-    return per_snapshot.groupBy(*TRUTH_KEY).agg(
-        F.max_by(F.struct("year_week", "value"), "snapshot_date").alias("row"),
-        F.max("snapshot_date").alias("as_of_snapshot"),
-    ).select(*TRUTH_KEY, "row.year_week", "row.value", "as_of_snapshot")
+    value = nan_to_null(F.col("value"))
+    order = F.struct(F.col("snapshot_date"), value.isNotNull(), value)
+    row = F.struct(F.col("year_week"), value.alias("value"), F.col("snapshot_date"))
+    return truth.groupBy(*TRUTH_KEY).agg(F.max_by(row, order).alias("row")).select(
+        *TRUTH_KEY, "row.year_week", "row.value", F.col("row.snapshot_date").alias("as_of_snapshot")
+    )
 
 
 def truth_revision_history(truth: DataFrame) -> DataFrame:

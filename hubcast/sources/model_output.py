@@ -31,7 +31,7 @@ def with_path_columns(forecasts: DataFrame) -> DataFrame:
     folder = path_folder(F.col("file_path"))
     team, model = split_first_dash(folder)
     head = F.substring(file_name(F.col("file_path")), 1, 10)
-    file_round = F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    file_round = F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
     level = F.trim("output_type_id").try_cast("decimal(9,6)")
     return forecasts.select(
         team.alias("team"),
