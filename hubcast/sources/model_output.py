@@ -53,7 +53,8 @@ def read_hub_folder(spark: SparkSession, root: str, fmt: str = "csv") -> DataFra
     """
     reader = spark.read.schema(FORECAST_SCHEMA)
     if fmt == "csv":
-        reader = reader.option("header", True).option("enforceSchema", False)
+        reader = reader.options(header=True, enforceSchema=False, ignoreLeadingWhiteSpace=False,
+                                ignoreTrailingWhiteSpace=False)
     df = reader.format(fmt).load(f"{root.rstrip('/')}/*/*")
     path = F.col("_metadata.file_path")
     return df.select(
@@ -75,6 +76,8 @@ def write_model_output(df: DataFrame, root: str, fmt: str = "csv") -> DataFrame:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .partitionBy("model_id", "origin_date")
         .format(fmt)
         .save(root)
@@ -90,5 +93,5 @@ def read_written(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
     )
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return reader.format(fmt).load(root).select(*WRITTEN_COLUMNS)

@@ -55,8 +55,9 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
 
 def write_chunked(df: DataFrame, path: str, max_records: int = 20000) -> DataFrame:
     """CSV parts of at most ``max_records`` rows, each with a header; returns the manifest."""
-    df.write.mode("overwrite").option("header", True).option("maxRecordsPerFile", max_records).csv(path)
-    written = df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(header=True, maxRecordsPerFile=max_records, **keep_spaces).csv(path)
+    written = df.sparkSession.read.schema(df.schema).options(header=True, **keep_spaces).csv(path)
     return written.groupBy(F.col("_metadata.file_path").alias("part_path")).agg(F.count("*").alias("n_rows"))
 
 

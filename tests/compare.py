@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -51,14 +51,19 @@ def _norm(v):
         import decimal
 
         if isinstance(v, decimal.Decimal):
-            return round(float(v), 6)
+            return float(v)
     except Exception:
         pass
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    def part(x):
+        if isinstance(x, float):
+            x = f"{x:.3g}"
+        return (x is None, str(type(x)), str(x))
+
+    return tuple(part(x) for x in row)
 
 
 def spark_rows(df):
