@@ -29,9 +29,10 @@ def join_truth(forecasts: DataFrame, truth: DataFrame) -> DataFrame:
     ``forecasts`` is raw ``model_output``; ``truth`` is raw ``target_truth``.
     Median rows, unparseable levels and rows without truth are dropped.
     """
+    # Partitioned once by task: the unit aggregate and the contest windows
+    # group by supersets of these keys, so neither shuffles again.
     rows = (
-        current_submissions(forecasts)
-        .where(F.col("output_type") == "quantile")
+        current_submissions(forecasts, cluster_by=TASK, keep=F.col("output_type") == "quantile")
         .withColumn("level", level_number(F.col("output_type_id")))
         .where(F.col("level").isNotNull())
     )

@@ -10,16 +10,27 @@ from hubcast.sources.hub_tables import small
 ELIGIBLE_DESIGNATIONS = ("primary", "secondary")
 
 
-def current_submissions(forecasts: DataFrame) -> DataFrame:
+def current_submissions(forecasts: DataFrame, cluster_by: list[str] | None = None, keep=None) -> DataFrame:
     """Rows of each file's latest upload only, each distinct row once.
 
     The newest ``submitted_at`` per ``file_path`` is a partial aggregate (one
     row per file), so no file is gathered into one task; a left-semi join keeps
     the matching rows and ``dropDuplicates`` removes re-pushed copies.
+
+    ``keep`` filters the current rows (the newest upload is still found over
+    all rows of a file).  ``cluster_by`` names keys that later stages group or
+    window by: the rows
+    are hash-partitioned by them once, and the de-duplication and every later
+    aggregate over a superset of these keys reuse that partitioning instead of
+    shuffling again.
     """
     newest = forecasts.groupBy("file_path").agg(F.max("submitted_at").alias("submitted_at"))
-    kept = forecasts.join(newest, ["file_path", "submitted_at"], "left_semi")
-    return kept.select(*forecasts.columns).dropDuplicates()
+    kept = forecasts.join(newest, ["file_path", "submitted_at"], "left_semi").select(*forecasts.columns)
+    if keep is not None:
+        kept = kept.where(keep)
+    if cluster_by:
+        kept = kept.repartition(*cluster_by)
+    return kept.dropDuplicates()
 
 
 def normalised_metadata(metadata: DataFrame) -> DataFrame:
