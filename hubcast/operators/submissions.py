@@ -10,6 +10,16 @@ from hubcast.sources.hub_tables import small
 ELIGIBLE_DESIGNATIONS = ("primary", "secondary")
 
 
+def newest_uploads(forecasts: DataFrame) -> DataFrame:
+    """Rows of each file's newest upload, repeats not yet removed.
+
+    The newest ``submitted_at`` per ``file_path`` is a partial aggregate (one
+    row per file) joined back with a left semi join.
+    """
+    newest = forecasts.groupBy("file_path").agg(F.max("submitted_at").alias("submitted_at"))
+    return forecasts.join(newest, ["file_path", "submitted_at"], "left_semi").select(*forecasts.columns)
+
+
 def current_submissions(forecasts: DataFrame, cluster_by: list[str] | None = None, keep=None) -> DataFrame:
     """Rows of each file's latest upload only, each distinct row once.
 
@@ -24,8 +34,7 @@ def current_submissions(forecasts: DataFrame, cluster_by: list[str] | None = Non
     aggregate over a superset of these keys reuse that partitioning instead of
     shuffling again.
     """
-    newest = forecasts.groupBy("file_path").agg(F.max("submitted_at").alias("submitted_at"))
-    kept = forecasts.join(newest, ["file_path", "submitted_at"], "left_semi").select(*forecasts.columns)
+    kept = newest_uploads(forecasts)
     if keep is not None:
         kept = kept.where(keep)
     if cluster_by:
