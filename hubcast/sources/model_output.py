@@ -68,11 +68,14 @@ def write_model_output(df: DataFrame, root: str, fmt: str = "csv") -> DataFrame:
     """Write rows as one folder per ``model_id`` and one file set per ``origin_date``.
 
     Only the (model, origin) partitions present in ``df`` are replaced; others
-    stay.  A NULL level is written as an empty field.  Returns the read-back.
+    stay.  A NULL level is written as an empty field.  A rebalance by the
+    partition columns keeps each (model, origin) in few files, while AQE splits
+    a hot one over several tasks instead of writing it from one.  Returns the
+    read-back.
     """
     (
         df.select(*WRITTEN_COLUMNS)
-        .repartition("model_id", "origin_date")
+        .hint("rebalance", "model_id", "origin_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)

@@ -18,13 +18,15 @@ def publish_snapshot(df: DataFrame, root: str) -> DataFrame:
     ``df`` carries ``data_source``, ``target`` and ``snapshot_date``.  Writing
     replaces only the (source, target, date) partitions present in ``df``;
     older snapshots stay.  The latest copy is the newest partition per source
-    and target, rewritten only for the pairs just published.  Returns it.
+    and target, rewritten only for the pairs just published.  Both writes
+    rebalance by their partition columns, so AQE splits a large partition over
+    several tasks.  Returns the latest copy.
     """
     spark = df.sparkSession
     snapshots, latest = os.path.join(root, "snapshots"), os.path.join(root, "latest")
     (
         df.select(*TRUTH_STORE_COLUMNS, "data_source", "snapshot_date")
-        .repartition("data_source", "target", "snapshot_date")
+        .hint("rebalance", "data_source", "target", "snapshot_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("data_source", "target", "snapshot_date")
@@ -35,6 +37,7 @@ def publish_snapshot(df: DataFrame, root: str) -> DataFrame:
     newest = latest_snapshots(stored.join(F.broadcast(touched), ["data_source", "target"], "left_semi"))
     (
         newest.select(*TRUTH_STORE_COLUMNS, "data_source", "snapshot_date")
+        .hint("rebalance", "data_source", "target")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("data_source", "target")

@@ -240,3 +240,52 @@ def test_import_staleness(spark):
                                "event_id bigint, ts timestamp, path string")
     got = {r.source: (r.days, r.due) for r in ledger.import_staleness(df, ("a", "b", "c"), "2025-06-06").collect()}
     assert got == {"a": (2, False), "b": (3, True), "c": (None, True)}
+
+
+FORECAST = "model_id string, file_path string, origin_date date, target string, horizon int, " \
+           "target_end_date date, location string, output_type string, output_type_id string, value double, " \
+           "submitted_at timestamp"
+
+
+def test_forecast_validation_counts_every_check(spark):
+    up = dt.datetime(2025, 5, 27, 12)
+    good = "model-output/a-m/2025-05-28-a-m.csv"
+    rows = [
+        # a clean unit: three levels rising, and a median row
+        ("a-m", good, d("2025-05-28"), "ILI incidence", 1, d("2025-06-01"), "DE", "quantile", "0.25", 1.0, up),
+        ("a-m", good, d("2025-05-28"), "ILI incidence", 1, d("2025-06-01"), "DE", "quantile", "0.5", 2.0, up),
+        ("a-m", good, d("2025-05-28"), "ILI incidence", 1, d("2025-06-01"), "DE", "quantile", "0.75", 3.0, up),
+        ("a-m", good, d("2025-05-28"), "ILI incidence", 1, d("2025-06-01"), "DE", "median", None, 2.0, up),
+        # an older upload of the same file: ignored
+        ("a-m", good, d("2025-05-28"), "bad", 1, d("2025-06-01"), "DE", "quantile", "0.5", -1.0,
+         dt.datetime(2025, 5, 26)),
+        # crossing (0.75 below 0.5), a duplicate key written as 0.500, a wrong end date, an unknown code
+        ("b-m", "model-output/b-m/x.csv", d("2025-05-28"), "ILI incidence", 2, d("2025-06-08"), "FR", "quantile",
+         "0.5", 5.0, up),
+        ("b-m", "model-output/b-m/x.csv", d("2025-05-28"), "ILI incidence", 2, d("2025-06-08"), "FR", "quantile",
+         "0.500", 6.0, up),
+        ("b-m", "model-output/b-m/x.csv", d("2025-05-28"), "ILI incidence", 2, d("2025-06-08"), "FR", "quantile",
+         "0.75", 4.0, up),
+        ("b-m", "model-output/b-m/x.csv", d("2025-05-28"), "ILI incidence", 2, d("2025-06-09"), "ZZ", "quantile",
+         "0.5", float("nan"), up),
+    ]
+    forecasts = spark.createDataFrame(rows, FORECAST)
+    calendar = spark.createDataFrame(
+        [(d("2025-05-28"), 1, d("2025-06-01")), (d("2025-05-28"), 2, d("2025-06-08"))],
+        "origin_date date, horizon int, target_end_date date")
+    locations = spark.createDataFrame([("Germany", "DE", "DEU"), ("France", "FR", "FRA")],
+                                      "location_name string, iso2_code string, iso3_code string")
+    metadata = spark.createDataFrame([("a-m.yaml",)], "file_name string")
+    from hubcast.operators.submissions import current_submissions
+    found = validation.forecast_validation(current_submissions(forecasts, cluster_by=validation.CHECK_CLUSTER),
+                                           calendar, locations, metadata)
+    got = sorted((r.file_path.split("/")[1], r.check, r.n_rows) for r in found.collect())
+    assert got == [
+        ("b-m", "crossing", 1),
+        ("b-m", "domain", 1),
+        ("b-m", "duplicate_key", 1),
+        ("b-m", "horizon_date", 1),
+        ("b-m", "missing_value", 1),
+        ("b-m", "name", 1),
+        ("b-m", "no_metadata", 1),
+    ]
