@@ -36,13 +36,19 @@ def stream_truth_snapshots(spark: SparkSession, source: str, root: str, pattern:
     return spark.read.parquet(os.path.join(tables, done[-1])).select(*CURRENT_COLUMNS)
 
 
-def upsert_snapshots_in_order(spark: SparkSession, truth: DataFrame, root: str) -> DataFrame:
-    """Merge snapshots into the stored table one by one in date order, resumable.
+def upsert_snapshots_in_order(spark: SparkSession, truth: DataFrame, root: str,
+                              batch_size: int | None = None) -> DataFrame:
+    """Merge snapshots into the stored table in date order, resumable.
 
     Each merge writes a new version of the stored table together with the
     list of snapshot dates it holds.  A restarted run continues from the newest
     complete version with the snapshots not merged yet, and merging a snapshot
     twice changes nothing.
+
+    Upserting snapshots one after another equals one ``max_by`` over snapshot
+    date of the stored rows and all of them, so by default a run merges every
+    pending snapshot in one step and rewrites the table once, not once per
+    snapshot.  ``batch_size`` merges that many snapshots per version instead.
     """
     versions = os.path.join(root, "versions")
 
@@ -56,14 +62,17 @@ def upsert_snapshots_in_order(spark: SparkSession, truth: DataFrame, root: str)
         merged = {r[0] for r in spark.read.parquet(os.path.join(versions, done[-1], "merged")).collect()}
     # The snapshot calendar is one date per published week: small enough to list.
     dates = [r[0] for r in truth.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    pending = [d for d in dates if d not in merged]
+    step = batch_size or max(len(pending), 1)
     columns = ["data_source", "target", "location", "truth_date", "year_week", "value", "snapshot_date"]
-    for n, day in enumerate((d for d in dates if d not in merged), start=len(done) + 1):
-        rows = truth.where(F.col("snapshot_date") == F.lit(day)).select(*columns)
+    for n, first in enumerate(range(0, len(pending), step), start=len(done) + 1):
+        days = pending[first:first + step]
+        rows = truth.where(F.col("snapshot_date").isin(days)).select(*columns)
         if stored is not None:
             rows = stored.withColumnRenamed("as_of_snapshot", "snapshot_date").select(*columns).unionByName(rows)
         path = os.path.join(versions, f"v={n:06d}")
         current_truth(rows).select(*CURRENT_COLUMNS).write.mode("overwrite").parquet(os.path.join(path, "table"))
-        merged.add(day)
+        merged.update(days)
         spark.createDataFrame([(d,) for d in sorted(merged)], "snapshot_date date").coalesce(1).write.mode(
             "overwrite").parquet(os.path.join(path, "merged"))
         stored = spark.read.parquet(os.path.join(path, "table"))

@@ -98,3 +98,15 @@ def test_chunked_export_and_export_by_key(spark, data_dir, tmp_path):
     assert sum(r.n_rows for r in chunks) == proj.count()
     doses = proj.where(F.col("target") == "administered_doses").count()
     assert {r.chunk: r.n_rows for r in chunks}.get("administered_doses", 0) == doses
+
+
+def test_upsert_one_snapshot_at_a_time_and_resumed_equal_one_merge(spark, data_dir, tmp_path):
+    truth = table(spark, os.path.join(data_dir, "odd"), "target_truth")
+    want = spark_rows(current_truth(truth))
+    stepwise = upsert_snapshots_in_order(spark, truth, str(tmp_path / "stepwise"), batch_size=1)
+    assert_same(spark_rows(stepwise), want)
+    dates = sorted(r[0] for r in truth.select("snapshot_date").distinct().collect())
+    root = str(tmp_path / "resumed")
+    # A first run that saw only the older half of the snapshots, then a run over all of them.
+    upsert_snapshots_in_order(spark, truth.where(truth.snapshot_date <= dates[len(dates) // 2]), root)
+    assert_same(spark_rows(upsert_snapshots_in_order(spark, truth, root)), want)
