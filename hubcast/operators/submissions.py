@@ -75,10 +75,14 @@ def eligible_forecasts(forecasts: DataFrame, metadata: DataFrame) -> DataFrame:
 def latest_origin(forecasts: DataFrame) -> DataFrame:
     """Rows of the largest non-null ``origin_date``; ties and repeats stay.
 
-    The maximum is a one-row aggregate, so broadcasting it is bounded.
+    The largest date is found first (one small aggregate job) and applied as
+    a literal filter, which reaches the Parquet scan: only row groups (or
+    ``origin_date`` partitions) of that round are read by what follows.
     """
-    newest = forecasts.agg(F.max("origin_date").alias("origin_date"))
-    return forecasts.join(F.broadcast(newest), "origin_date", "left_semi").select(*forecasts.columns)
+    newest = forecasts.agg(F.max("origin_date")).first()[0]
+    if newest is None:
+        return forecasts.where(F.lit(False))
+    return forecasts.where(F.col("origin_date") == F.lit(newest))
 
 
 def plausible_value(value, cap: float) -> "F.Column":
