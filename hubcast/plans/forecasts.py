@@ -78,3 +78,8 @@ def approx_ensemble_median(spark: SparkSession, folder: str) -> DataFrame:
 
 def ensemble_members(spark: SparkSession, folder: str) -> DataFrame:
     return ensemble.ensemble_members(_members(spark, folder))
+
+
+def ensemble_membership_document(spark: SparkSession, folder: str) -> DataFrame:
+    """The membership as one nested document per target: countries, horizons, member models."""
+    return ensemble.membership_document(ensemble.ensemble_members(_members(spark, folder)))
