@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import operator
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubcast.operators.truth import latest_snapshots
 
 TRUTH_STORE_COLUMNS = ["target", "location", "truth_date", "year_week", "value"]
 
@@ -33,8 +34,7 @@ def publish_snapshot(df: DataFrame, root: str) -> DataFrame:
         .parquet(snapshots)
     )
     stored = read_snapshots(spark, snapshots)
-    touched = df.select("data_source", "target").distinct()
-    newest = latest_snapshots(stored.join(F.broadcast(touched), ["data_source", "target"], "left_semi"))
+    newest = stored.where(_newest_partitions(df, stored))
     (
         newest.select(*TRUTH_STORE_COLUMNS, "data_source", "snapshot_date")
         .hint("rebalance", "data_source", "target")
@@ -46,6 +46,27 @@ def publish_snapshot(df: DataFrame, root: str) -> DataFrame:
     return read_latest(spark, latest)
 
 
+def _newest_partitions(df: DataFrame, stored: DataFrame) -> "F.Column":
+    """Predicate selecting the newest stored snapshot partition of each pair ``df`` touches.
+
+    Pairs are (source, target): a handful per feed.  Their newest dates are
+    read from partition columns only, and the returned literal predicate
+    prunes the read of the latest copy to one partition per pair instead of
+    every snapshot ever stored.
+    """
+    pairs = [(r[0], r[1]) for r in df.select("data_source", "target").distinct().collect()]
+
+    def pair(source, target):
+        return F.col("data_source").eqNullSafe(F.lit(source)) & F.col("target").eqNullSafe(F.lit(target))
+
+    if not pairs:
+        return F.lit(False)
+    touched = reduce(operator.or_, [pair(a, b) for a, b in pairs])
+    dates = stored.where(touched).groupBy("data_source", "target").agg(F.max("snapshot_date")).collect()
+    keep = [pair(a, b) & (F.col("snapshot_date") == F.lit(d)) for a, b, d in dates]
+    return reduce(operator.or_, keep, F.lit(False))
+
+
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path).select(
         *TRUTH_STORE_COLUMNS, "data_source", F.col("snapshot_date").cast("date")
