@@ -11,6 +11,7 @@ from hubcast.operators import ensemble, rounds, submissions
 from hubcast.session import run_folder
 from hubcast.sources.hub_tables import table
 from hubcast.sources.model_output import write_model_output
+from hubcast.sources.submission_store import SubmissionStore
 
 
 def _forecasts(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,7 +19,8 @@ def _forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_submissions(spark: SparkSession, folder: str) -> DataFrame:
-    return submissions.current_submissions(_forecasts(spark, folder))
+    """Current rows of every file, upserted into a submission store and read back."""
+    return SubmissionStore(spark, run_folder(spark, "submissions")).upsert(_forecasts(spark, folder))
 
 
 def eligible_forecasts(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,3 +110,19 @@ def test_upsert_one_snapshot_at_a_time_and_resumed_equal_one_merge(spark, data_d
     # A first run that saw only the older half of the snapshots, then a run over all of them.
     upsert_snapshots_in_order(spark, truth.where(truth.snapshot_date <= dates[len(dates) // 2]), root)
     assert_same(spark_rows(upsert_snapshots_in_order(spark, truth, root)), want)
+
+
+def test_submission_store_upserts_newer_uploads_only(spark, data_dir, tmp_path):
+    from hubcast.sources.submission_store import SubmissionStore
+
+    forecasts = table(spark, os.path.join(data_dir, "odd"), "model_output")
+    want = spark_rows(current_submissions(forecasts))
+    cut = forecasts.agg(F.percentile_approx("submitted_at", 0.5)).first()[0]
+    older, newer = forecasts.where(F.col("submitted_at") <= cut), forecasts.where(F.col("submitted_at") > cut)
+    store = SubmissionStore(spark, str(tmp_path / "store"))
+    store.upsert(older)
+    store.upsert(newer)
+    assert_same(spark_rows(store.read()), want)
+    # An older upload arriving late, and the same batch again, change nothing.
+    store.upsert(older)
+    assert_same(spark_rows(store.upsert(newer)), want)
