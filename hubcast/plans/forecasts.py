@@ -64,12 +64,18 @@ def ensemble_forecast(spark: SparkSession, folder: str) -> DataFrame:
     built = ensemble.aggregate_members(members, "median")
     root = run_folder(spark, "ensemble")
     written = write_model_output(built.withColumn("model_id", F.lit("hub-ensemble")), os.path.join(root, "model-output"))
-    ensemble.membership_document(ensemble.ensemble_members(members)).coalesce(1).write.mode("overwrite").json(
-        os.path.join(root, "ensemble-members")
-    )
+    _write_membership(ensemble.ensemble_members(members), os.path.join(root, "ensemble-members"))
     return written.select(*ensemble.ENSEMBLE_COLUMNS)
 
 
+def _write_membership(table: DataFrame, path: str) -> None:
+    """The nested membership document as JSON lines, one per target.
+
+    The document has one row per target, so it is written as a single file.
+    """
+    ensemble.membership_document(table).coalesce(1).write.mode("overwrite").json(path)
+
+
 def ensemble_mean_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return ensemble.aggregate_members(_members(spark, folder), "mean")
 
@@ -79,7 +85,13 @@ def approx_ensemble_median(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ensemble_members(spark: SparkSession, folder: str) -> DataFrame:
-    return ensemble.ensemble_members(_members(spark, folder))
+    """Member models per target, location and horizon; the nested document is written beside it."""
+    root = run_folder(spark, "ensemble_members")
+    table = ensemble.ensemble_members(_members(spark, folder))
+    table.write.mode("overwrite").parquet(os.path.join(root, "table"))
+    stored = spark.read.parquet(os.path.join(root, "table"))
+    _write_membership(stored, os.path.join(root, "document"))
+    return stored
 
 
 def ensemble_membership_document(spark: SparkSession, folder: str) -> DataFrame:
