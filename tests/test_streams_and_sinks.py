@@ -30,10 +30,10 @@ def test_forecast_intake_over_batches_and_restart(spark, data_dir, tmp_path):
     src = str(tmp_path / "src")
     os.makedirs(src)
     split(rows.where(F.col("origin_date") < "2025-05-01"), src, 2, "early")
-    first = stream_forecast_intake(spark, src, str(tmp_path / "store"), pattern="early-*.parquet")
+    first = stream_forecast_intake(spark, src, str(tmp_path / "store"), pattern="early-*.parquet", files_per_batch=1)
     assert first.count() > 0
     split(rows.where(~(F.col("origin_date") < "2025-05-01") | F.col("origin_date").isNull()), src, 3, "late")
-    done = stream_forecast_intake(spark, src, str(tmp_path / "store"), pattern="*.parquet")
+    done = stream_forecast_intake(spark, src, str(tmp_path / "store"), pattern="*.parquet", files_per_batch=1)
     assert_same(spark_rows(done), spark_rows(current_submissions(rows)))
 
 
@@ -42,8 +42,8 @@ def test_change_ledger_stream_equals_batch_merge(spark, data_dir, tmp_path):
     src = str(tmp_path / "src")
     os.makedirs(src)
     split(changes, src, 4, "changes")
-    got = stream_change_ledger(spark, src, str(tmp_path / "ledger"))
-    again = stream_change_ledger(spark, src, str(tmp_path / "ledger"))
+    got = stream_change_ledger(spark, src, str(tmp_path / "ledger"), files_per_batch=1)
+    again = stream_change_ledger(spark, src, str(tmp_path / "ledger"), files_per_batch=1)
     want = merge_ledger(None, route_changes(changes))
     assert_same(spark_rows(got), spark_rows(want))
     assert_same(spark_rows(again), spark_rows(want))
@@ -55,7 +55,7 @@ def test_truth_stream_and_ordered_upsert_equal_one_merge(spark, data_dir, tmp_pa
     os.makedirs(src)
     split(truth, src, 3, "truth")
     want = spark_rows(current_truth(truth))
-    assert_same(spark_rows(stream_truth_snapshots(spark, src, str(tmp_path / "stream"))), want)
+    assert_same(spark_rows(stream_truth_snapshots(spark, src, str(tmp_path / "stream"), files_per_batch=1)), want)
     root = str(tmp_path / "upsert")
     assert_same(spark_rows(upsert_snapshots_in_order(spark, truth, root)), want)
     assert_same(spark_rows(upsert_snapshots_in_order(spark, truth, root)), want)
