@@ -6,30 +6,27 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubcast.operators.submissions import current_submissions
+from hubcast.sources.submission_store import SubmissionStore
 from hubcast.streaming.common import run_available, stream_source
 
 
 def stream_forecast_intake(spark: SparkSession, source: str, root: str, pattern: str = "*.parquet",
         files_per_batch: int | None = None) -> DataFrame:
-    """Append streamed uploads to the store and return its current version of every file.
+    """Upsert streamed uploads into the store and return its current version of every file.
 
-    The store keeps every upload, partitioned by model and origin, through the
-    exactly-once file sink; reading it applies the newest-upload-per-file rule,
-    so an older upload arriving late changes nothing and a replayed batch only
-    adds exact repeats, which count once.
+    Each micro-batch is merged into the store partitioned by model and origin
+    (:class:`SubmissionStore`): a newer upload of a file replaces its rows and
+    an older upload arriving late changes nothing.  The upsert is idempotent,
+    so a batch replayed after a restart from the checkpoint leaves the store
+    as it was.
     """
-    store, checkpoint = os.path.join(root, "store"), os.path.join(root, "checkpoint")
+    store = SubmissionStore(spark, os.path.join(root, "store"))
     rows = stream_source(spark, source, pattern, files_per_batch)
-    run_available(
-        rows.writeStream.format("parquet")
-        .option("path", store)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("model_id", "origin_date")
-        .outputMode("append")
-    )
-    return read_store(spark, store, rows.columns)
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        store.upsert(batch)
 
-def read_store(spark: SparkSession, store: str, columns: list[str]) -> DataFrame:
-    return current_submissions(spark.read.parquet(store).select(*columns))
+    run_available(
+        rows.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint")).foreachBatch(upsert)
+    )
+    return store.read()
