@@ -289,3 +289,39 @@ def test_forecast_validation_counts_every_check(spark):
         ("b-m", "name", 1),
         ("b-m", "no_metadata", 1),
     ]
+
+
+PROJECTION = "file_path string, round_id string, scenario_id string, target string, location string, " \
+             "pop_group string, horizon int, target_end_date date, output_type string, output_type_id string, " \
+             "value double"
+
+
+def test_sample_quantiles_interpolate_between_order_statistics(spark):
+    from hubcast.operators import baseline
+
+    cell = ("f", "2025-05-28", "A", "inc hosp", "DE", "all", 1, d("2025-06-01"), "sample")
+    rows = [cell + (str(i), v) for i, v in enumerate([8.0, 1.0, 4.0, 2.0, None, float("nan")])]
+    rows.append(("f", "2025-05-28", "A", "inc hosp", "FR", "all", 1, d("2025-06-01"), "quantile", "0.5", 3.0))
+    got = {r.output_type_id: r.value for r in baseline.projection_quantiles(
+        spark.createDataFrame(rows, PROJECTION), exact=True).collect()}
+    assert len(got) == 23
+    assert math.isclose(got["0.250"], 1.75) and math.isclose(got["0.975"], 7.7)
+    assert math.isclose(got["0.500"], 3.0)
+
+
+def test_approximate_sample_quantiles_stay_within_rank_bound(spark):
+    from hubcast.functions.levels import STANDARD_LEVELS
+    from hubcast.operators import baseline
+
+    samples = [float((i * 7919) % 1000) for i in range(1000)]
+    rows = [("f", "r", "A", "t", "L", "all", 1, d("2025-06-01"), "sample", str(i), v) for i, v in enumerate(samples)]
+    got = baseline.projection_quantiles(spark.createDataFrame(rows, PROJECTION), exact=False).collect()
+    ordered = sorted(samples)
+    n = len(ordered)
+    by_level = {r.output_type_id: r.value for r in got}
+    for p in STANDARD_LEVELS:
+        v = by_level[f"{p:.3f}"]
+        ranks = [i + 1 for i, x in enumerate(ordered) if x == v]
+        assert ranks and min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
+    values = [by_level[f"{p:.3f}"] for p in STANDARD_LEVELS]
+    assert values == sorted(values)
