@@ -12,7 +12,7 @@ from hubcast.streaming.common import run_available, stream_source
 
 
 def stream_change_ledger(spark: SparkSession, source: str, root: str, pattern: str = "*.parquet",
-        files_per_batch: int | None = None) -> DataFrame:
+        files_per_batch: int | None = None, profile: str = "forecast") -> DataFrame:
     """Routed, de-duplicated ledger rows appended through the exactly-once file sink.
 
     Streaming ``dropDuplicates`` keeps one state row per (route, path), so a
@@ -21,7 +21,7 @@ def stream_change_ledger(spark: SparkSession, source: str, root: str, pattern: s
     """
     ledger_path, checkpoint = os.path.join(root, "ledger"), os.path.join(root, "checkpoint")
     rows = (
-        route_changes(stream_source(spark, source, pattern, files_per_batch))
+        route_changes(stream_source(spark, source, pattern, files_per_batch), profile)
         .where(F.col("route") != "discarded")
         .select(*LEDGER_COLUMNS)
         .dropDuplicates(["route", "path"])

@@ -126,3 +126,19 @@ def test_submission_store_upserts_newer_uploads_only(spark, data_dir, tmp_path):
     # An older upload arriving late, and the same batch again, change nothing.
     store.upsert(older)
     assert_same(spark_rows(store.upsert(newer)), want)
+
+
+def test_scenario_profile_reaches_stored_and_streamed_ledgers(spark, data_dir, tmp_path):
+    from hubcast.plans import ledger as ledger_jobs
+
+    folder = os.path.join(data_dir, "sf0.01")
+    changes = table(spark, folder, "repo_changes")
+    want = spark_rows(merge_ledger(None, route_changes(changes, "scenario")))
+    stored = ledger_jobs.change_ledger_job(spark, folder, profile="scenario")
+    assert not {r.route for r in stored.select("route").distinct().collect()} & {"baseline", "evaluation"}
+    assert_same(spark_rows(stored), want)
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    split(changes, src, 2, "changes")
+    streamed = stream_change_ledger(spark, src, str(tmp_path / "ledger"), files_per_batch=1, profile="scenario")
+    assert_same(spark_rows(streamed), want)
