@@ -24,18 +24,22 @@ def current_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def eligible_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast rows of models designated primary or secondary: the models an ensemble may use."""
     return submissions.eligible_forecasts(_forecasts(spark, folder), table(spark, folder, "model_metadata"))
 
 
 def latest_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast rows of the largest origin date present."""
     return submissions.latest_origin(_forecasts(spark, folder))
 
 
 def drop_extreme_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast rows without the model-location groups holding a missing or implausible value."""
     return submissions.drop_extreme_forecasts(_forecasts(spark, folder))
 
 
 def current_round(spark: SparkSession, folder: str, horizons=None) -> DataFrame:
+    """Forecast rows of the round the calendar flags latest, optionally of some horizons."""
     return rounds.current_round(_forecasts(spark, folder), table(spark, folder, "round_calendar"), horizons)
 
 
@@ -51,6 +55,7 @@ def advance_round(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def advance_rounds_until(spark: SparkSession, folder: str, until: str = "2025-07-30") -> DataFrame:
+    """The calendar rolled forward week by week until its latest origin reaches ``until``."""
     return rounds.advance_rounds_until(table(spark, folder, "round_calendar"), until)
 
 
@@ -77,10 +82,12 @@ def _write_membership(table: DataFrame, path: str) -> None:
 
 
 def ensemble_mean_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The ensemble that averages member values instead of taking their median."""
     return ensemble.aggregate_members(_members(spark, folder), "mean")
 
 
 def approx_ensemble_median(spark: SparkSession, folder: str) -> DataFrame:
+    """The median ensemble computed approximately, with a bounded rank error per group."""
     return ensemble.aggregate_members(_members(spark, folder), "approx_median")
 
 

@@ -16,6 +16,7 @@ from hubcast.sources.sinks import write_by_key, write_chunked
 
 
 def read_model_output(spark: SparkSession, folder: str) -> DataFrame:
+    """All forecast rows with team, model and round taken from each file's path."""
     return mo.with_path_columns(table(spark, folder, "model_output"))
 
 
@@ -26,25 +27,30 @@ def write_model_output(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_model_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """The metadata documents as a model registry with model_id, designation and parse status."""
     return model_registry(table(spark, folder, "model_metadata"))
 
 
 def write_chunked_export(spark: SparkSession, folder: str, max_records: int = 20000) -> DataFrame:
+    """Forecast rows exported as CSV parts of bounded size with headers; returns the manifest of parts."""
     return write_chunked(table(spark, folder, "model_output"), run_folder(spark, "export"), max_records)
 
 
 def write_by_location(spark: SparkSession, folder: str, isolate: str = "administered_doses") -> DataFrame:
+    """Scenario rows exported as one part per location, administered doses in parts of their own."""
     return write_by_key(table(spark, folder, "scenario_output"), run_folder(spark, "by_location"),
                         key="location", isolate=("target", isolate))
 
 
 def stream_forecast_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast rows streamed into the submission store; returns the store's current rows."""
     from hubcast.streaming.intake import stream_forecast_intake as run
 
     return run(spark, folder, run_folder(spark, "intake"), pattern="model_output.parquet")
 
 
 def stream_truth_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Truth snapshots streamed into the current value per key; returns the final current table."""
     from hubcast.streaming.truth import stream_truth_snapshots as run
 
     return run(spark, folder, run_folder(spark, "truth_stream"), pattern="target_truth.parquet")

@@ -13,8 +13,10 @@ _HERE = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
+    """The SQL statement of job ``name``."""
     return (_HERE / f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
+    """Names of the jobs that have a SQL statement."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

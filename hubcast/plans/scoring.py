@@ -18,23 +18,28 @@ def _inputs(spark: SparkSession, folder: str):
 
 
 def join_truth(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantile rows of current submissions paired with the observed truth of their target, location and date."""
     forecasts, truth = _inputs(spark, folder)
     return scoring.join_truth(forecasts, truth)
 
 
 def weighted_interval_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted interval score, its parts and the median's absolute error of every forecast unit."""
     return scoring.weighted_interval_score(join_truth(spark, folder))
 
 
 def scores_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit scores in the published long form: team and model split, one row per metric."""
     return scoring.scores_long(weighted_interval_score(spark, folder))
 
 
 def relative_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's score against the baseline model's in the same contest, as a log2 ratio."""
     return scoring.relative_skill(scores_long(spark, folder))
 
 
 def count_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct models competing in each contest."""
     return (
         scoring.count_models(relative_skill(spark, folder))
         .select(*scoring.CONTEST, "n_models")
@@ -43,12 +48,14 @@ def count_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank of each model within its contest, lowest score first."""
     return scoring.rank_models(relative_skill(spark, folder)).select(
         *scoring.TASK, "team_id", "model_id", "metric", "rank"
     )
 
 
 def rank_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's score scaled within its contest to between 0 and 1, 1 for the best."""
     return scoring.rank_score(relative_skill(spark, folder)).select(
         *scoring.TASK, "team_id", "model_id", "metric", "rank_score"
     )
@@ -90,9 +97,11 @@ def score_ensemble(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each model's central 50% and 95% intervals hold the truth, per target and horizon."""
     return scoring.interval_coverage(join_truth(spark, folder))
 
 
 def model_skill_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The leaderboard summarised per model, target and metric."""
     forecasts, truth = _inputs(spark, folder)
     return scoring.model_skill_summary(scoring.leaderboard(forecasts, truth))

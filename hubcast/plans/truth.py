@@ -56,11 +56,13 @@ def casecount_truth_job(spark: SparkSession, folder: str, as_of: str = AS_OF, we
 
 
 def detect_new_data(spark: SparkSession, folder: str, week_min: str = "2023-W30") -> DataFrame:
+    """Per target: does the case-count feed bring a latest week other than the published truth's?"""
     incoming = sv.casecount_incoming(table(spark, folder, "case_counts"))
     return sv.detect_new_data(incoming, table(spark, folder, "target_truth"), week_min)
 
 
 def harmonize_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's raw country names and codes mapped to hub locations, with row counts."""
     return sv.harmonize_locations(
         table(spark, folder, "surv_rates"), table(spark, folder, "virology_reports"),
         table(spark, folder, "case_counts"), table(spark, folder, "hub_locations"),
@@ -68,6 +70,7 @@ def harmonize_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def align_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct feed week label with the Sunday ending it under the ISO and Monday-based conventions."""
     texts = (
         table(spark, folder, "surv_rates").select(F.col("yearweek").alias("year_week"))
         .unionByName(table(spark, folder, "virology_reports").select(F.col("yearweek").alias("year_week")))
@@ -78,25 +81,30 @@ def align_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
 def indicator_by_age(spark: SparkSession, folder: str, indicator: str = "ILIconsultationrate",
                      pathogen: str | None = None, scale: bool = True) -> DataFrame:
+    """One indicator of the rate or severity feed for every age band, with hub codes and week end dates."""
     return sv.indicator_by_age(table(spark, folder, "surv_rates"), table(spark, folder, "hub_locations"),
                                indicator, pathogen, scale)
 
 
 def influenza_positivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Influenza test positivity per network, country and week."""
     return sv.positivity(table(spark, folder, "virology_reports"))
 
 
 def ili_plus(spark: SparkSession, folder: str) -> DataFrame:
+    """ILI rate times influenza positivity per country, week and age band."""
     return sv.ili_plus(table(spark, folder, "surv_rates"), table(spark, folder, "virology_reports"),
                        table(spark, folder, "hub_locations"))
 
 
 def population_by_age(spark: SparkSession, folder: str, year: int = 2024, factor: int = 1000) -> DataFrame:
+    """Population by age band for hub countries in one year, in persons."""
     return sv.population_by_age(table(spark, folder, "pop_estimates"), table(spark, folder, "hub_locations"),
                                 year, factor)
 
 
 def incidence_from_wide_counts(spark: SparkSession, folder: str, week_min: int = 202330) -> DataFrame:
+    """Incidence per 100,000 from the wide form of the case-count feed."""
     wide = sv.wide_counts(table(spark, folder, "case_counts"))
     return sv.incidence_from_wide_counts(wide, table(spark, folder, "hub_locations"), week_min)
 
@@ -109,6 +117,7 @@ def read_surveillance_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_truth_sources(spark: SparkSession, folder: str, sources=None, targets=None) -> DataFrame:
+    """The latest truth of every source stacked into one table with its source name."""
     return tr.merge_truth_sources(table(spark, folder, "target_truth"), sources, targets)
 
 
@@ -120,10 +129,12 @@ def publish_truth_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_truth_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """One current truth table maintained by merging snapshots in date order, resumably."""
     from hubcast.streaming.truth import upsert_snapshots_in_order
 
     return upsert_snapshots_in_order(spark, table(spark, folder, "target_truth"), run_folder(spark, "truth_upsert"))
 
 
 def truth_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How each published truth value was revised across snapshots."""
     return tr.truth_revision_history(table(spark, folder, "target_truth"))
