@@ -23,16 +23,22 @@ BASELINE_MODEL = "hubcore-flatline"
 CLAMP = 10.0
 
 
-def join_truth(forecasts: DataFrame, truth: DataFrame) -> DataFrame:
+def join_truth(forecasts: DataFrame, truth: DataFrame, keep=None) -> DataFrame:
     """Quantile rows of current submissions paired with their observed truth.
 
     ``forecasts`` is raw ``model_output``; ``truth`` is raw ``target_truth``.
     Median rows, unparseable levels and rows without truth are dropped.
+    ``keep`` optionally narrows the current rows (say, to one origin); it is
+    applied after each file's newest upload is found over all its rows, and
+    reaches the scan.
     """
+    wanted = F.col("output_type") == "quantile"
+    if keep is not None:
+        wanted = wanted & keep
     # Partitioned once by task: the unit aggregate and the contest windows
     # group by supersets of these keys, so neither shuffles again.
     rows = (
-        current_submissions(forecasts, cluster_by=TASK, keep=F.col("output_type") == "quantile")
+        current_submissions(forecasts, cluster_by=TASK, keep=wanted)
         .withColumn("level", level_number(F.col("output_type_id")))
         .where(F.col("level").isNotNull())
     )
@@ -154,9 +160,13 @@ LEADERBOARD_COLUMNS = TASK + [
 ]
 
 
-def leaderboard(forecasts: DataFrame, truth: DataFrame, baseline: str = BASELINE_MODEL) -> DataFrame:
-    """Join, score, reshape, compare, count and rank: the published score table."""
-    scores = weighted_interval_score(join_truth(forecasts, truth))
+def leaderboard(forecasts: DataFrame, truth: DataFrame, baseline: str = BASELINE_MODEL, keep=None) -> DataFrame:
+    """Join, score, reshape, compare, count and rank: the published score table.
+
+    ``keep`` narrows the scored rows as in :func:`join_truth`; contests never
+    span origins, so narrowing to whole origins leaves their rows unchanged.
+    """
+    scores = weighted_interval_score(join_truth(forecasts, truth, keep))
     return (
         scores_long(scores)
         .transform(lambda d: relative_skill(d, baseline))

@@ -80,7 +80,11 @@ def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_ensemble(spark: SparkSession, folder: str) -> DataFrame:
-    """Leaderboard rows of the hub ensemble scored next to the submitted models."""
+    """Leaderboard rows of the hub ensemble scored next to the submitted models.
+
+    The ensemble exists for one origin, and contests never span origins, so
+    only that origin's contests are scored.
+    """
     forecasts, truth = _inputs(spark, folder)
     metadata = table(spark, folder, "model_metadata")
     ensemble = build_ensemble(forecasts, metadata)
@@ -92,7 +96,8 @@ def score_ensemble(spark: SparkSession, folder: str) -> DataFrame:
         "origin_date", "target", "horizon", "target_end_date", "location",
         "output_type", "output_type_id", "value", "submitted_at",
     )
-    board = scoring.leaderboard(forecasts.unionByName(rows), truth)
+    origins = [r[0] for r in rows.select("origin_date").distinct().collect()]
+    board = scoring.leaderboard(forecasts.unionByName(rows), truth, keep=F.col("origin_date").isin(origins))
     return board.where((F.col("team_id") == "hub") & (F.col("model_id") == "ensemble"))
 
 
