@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,18 +47,54 @@ def with_path_columns(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def csv_layouts(spark: SparkSession, pattern: str) -> dict[tuple[str, ...], list[str]]:
+    """Files matching ``pattern`` grouped by the column names of their header line.
+
+    A file's header is the first line of its first split: rows of a split keep
+    the file's order, so the line with the smallest row id is the first one.
+    Only one line per file reaches the driver, grouped into the few distinct
+    layouts a hub's writers produce.
+    """
+    lines = spark.read.text(pattern).where(F.col("_metadata.file_block_start") == 0).select(
+        F.col("_metadata.file_path").alias("file_path"), "value", F.monotonically_increasing_id().alias("_id"),
+    )
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "_id").alias("header"))
+    grouped = headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for row in grouped:
+        names = tuple(c.strip().strip('"').lstrip("\ufeff") for c in (row["header"] or "").split(","))
+        layouts.setdefault(names, []).extend(row["files"])
+    return layouts
+
+
 def read_hub_folder(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
     """Scan ``root/<model_id>/<file>`` submissions, taking ``model_id`` from the folder.
 
-    CSV is read by header name, so files that order their columns differently
-    still line up.
+    Spark applies a CSV schema by position, and hub writers order columns
+    differently, so CSV files are grouped by header and each group is read
+    with a schema in its own order; the groups are united by name.  Columns a
+    layout lacks are NULL.  Parquet carries its column names and is read as is.
     """
-    reader = spark.read.schema(FORECAST_SCHEMA)
-    if fmt == "csv":
-        reader = reader.options(header=True, enforceSchema=False, ignoreLeadingWhiteSpace=False,
-                                ignoreTrailingWhiteSpace=False)
-    df = reader.format(fmt).load(f"{root.rstrip('/')}/*/*")
-    path = F.col("_metadata.file_path")
+    pattern = f"{root.rstrip('/')}/*/*"
+    if fmt != "csv":
+        return _with_model(spark.read.schema(FORECAST_SCHEMA).format(fmt).load(pattern))
+    types = {f.name: f.dataType for f in FORECAST_SCHEMA.fields}
+    parts = []
+    for names, files in csv_layouts(spark, pattern).items():
+        schema = T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in names])
+        df = spark.read.schema(schema).options(
+            header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(files)
+        parts.append(_with_model(df.select(
+            F.col("_metadata.file_path").alias("_path"),
+            *[(F.col(f"`{n}`") if n in names else F.lit(None).cast(types[n])).alias(n) for n in types],
+        ), path=F.col("_path")))
+    if not parts:
+        return _with_model(spark.createDataFrame([], FORECAST_SCHEMA), path=F.lit(None).cast("string"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _with_model(df: DataFrame, path=None) -> DataFrame:
+    path = F.col("_metadata.file_path") if path is None else path
     return df.select(
         F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1).alias("model_id"),
         path.alias("file_path"),

@@ -142,3 +142,21 @@ def test_scenario_profile_reaches_stored_and_streamed_ledgers(spark, data_dir, t
     split(changes, src, 2, "changes")
     streamed = stream_change_ledger(spark, src, str(tmp_path / "ledger"), files_per_batch=1, profile="scenario")
     assert_same(spark_rows(streamed), want)
+
+
+def test_hub_folder_lines_up_columns_by_header(spark, tmp_path):
+    from hubcast.sources.model_output import read_hub_folder
+
+    root = tmp_path / "model-output"
+    (root / "a-m").mkdir(parents=True)
+    (root / "b-m").mkdir()
+    (root / "a-m" / "2025-05-28-a-m.csv").write_text(
+        "origin_date,target,horizon,target_end_date,location,output_type,output_type_id,value\n"
+        "2025-05-28,ILI incidence,1,2025-06-01,DE,quantile,0.5,1.5\n")
+    # Another writer's order, a quoted header, and Namibia's code, which must not read as NULL.
+    (root / "b-m" / "2025-05-28-b-m.csv").write_text(
+        '"origin_date","target","target_end_date","horizon","location","output_type","output_type_id","value"\n'
+        "2025-05-28,ILI incidence,2025-06-01,1,NA,median,,2.5\n")
+    got = sorted((r.model_id, r.horizon, str(r.target_end_date), r.location, r.output_type_id, r.value)
+                 for r in read_hub_folder(spark, str(root)).collect())
+    assert got == [("a-m", 1, "2025-06-01", "DE", "0.5", 1.5), ("b-m", 1, "2025-06-01", "NA", None, 2.5)]
