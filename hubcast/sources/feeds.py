@@ -3,7 +3,8 @@
 Each feed is read with its header, columns are picked by name (case does not
 matter, so ``COUNTRY_CODE`` reads as ``country_code``) and cast with
 ``try_cast``, so a malformed value becomes NULL instead of failing the scan.
-Gzip files are decompressed by Spark from their extension.
+Gzip files are decompressed by Spark from their extension, so a compressed
+file must end in ``.gz``.  Text such as the location code ``NA`` stays text.
 """
 
 from __future__ import annotations
