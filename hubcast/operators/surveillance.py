@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubcast.functions.weeks import iso_week_sunday, isoyw_text, valid_iso_week
+from hubcast.functions.weeks import iso_week_sunday, isoyw_text, nearest_weekday, valid_iso_week
 from hubcast.operators.truth import nan_to_null, present
 from hubcast.sources.hub_tables import small
 
@@ -51,15 +51,24 @@ def harmonize_locations(rates: DataFrame, virology: DataFrame, counts: DataFrame
     return names.select(*cols).unionByName(codes.select(*cols))
 
 
-def align_weeks(week_texts: DataFrame) -> DataFrame:
-    """Each distinct ``year_week`` text with its ISO and Monday-based week-ending Sundays."""
+def align_weeks(week_texts: DataFrame, received_col: str | None = None) -> DataFrame:
+    """Each distinct ``year_week`` text with its ISO and Monday-based week-ending Sundays.
+
+    With ``received_col`` (the date a delivery arrived), each distinct pair
+    also gets ``snapshot_date``: the Friday nearest to the delivery, the
+    snapshot it is published under.
+    """
     from hubcast.functions.weeks import monday_week_sunday
 
-    weeks = week_texts.select("year_week").distinct()
+    keys = ["year_week"] if received_col is None else ["year_week", received_col]
+    weeks = week_texts.select(*keys).distinct()
+    extra = [] if received_col is None else [
+        F.col(received_col), nearest_weekday(F.col(received_col).cast("date")).alias("snapshot_date")]
     return weeks.select(
         "year_week",
         iso_week_sunday(F.col("year_week")).alias("iso_sunday"),
         monday_week_sunday(F.col("year_week")).alias("monday_sunday"),
+        *extra,
     )
 
 

@@ -325,3 +325,11 @@ def test_approximate_sample_quantiles_stay_within_rank_bound(spark):
         assert ranks and min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
     values = [by_level[f"{p:.3f}"] for p in STANDARD_LEVELS]
     assert values == sorted(values)
+
+
+def test_deliveries_map_to_the_nearest_friday(spark):
+    df = spark.createDataFrame([("2025-W22", d("2025-05-31")), ("2025-W22", d("2025-06-03")),
+                                ("2025-W23", d("2025-06-06"))], "year_week string, received date")
+    got = {(r.year_week, r.received): r.snapshot_date for r in surveillance.align_weeks(df, "received").collect()}
+    assert got == {("2025-W22", d("2025-05-31")): d("2025-05-30"), ("2025-W22", d("2025-06-03")): d("2025-06-06"),
+                   ("2025-W23", d("2025-06-06")): d("2025-06-06")}

@@ -93,6 +93,8 @@ def test_chunked_export_and_export_by_key(spark, data_dir, tmp_path):
     manifest = write_chunked(rows, str(tmp_path / "parts"), max_records=5000).collect()
     assert sum(r.n_rows for r in manifest) == rows.count()
     assert max(r.n_rows for r in manifest) <= 5000 and len({r.part_path for r in manifest}) == len(manifest)
+    blocks = write_chunked(rows, str(tmp_path / "blocks"), max_records=5000, fmt="parquet").collect()
+    assert sum(r.n_rows for r in blocks) == rows.count() and max(r.n_rows for r in blocks) <= 5000
     proj = table(spark, os.path.join(data_dir, "sf0.001"), "scenario_output")
     chunks = write_by_key(proj, str(tmp_path / "chunks"), isolate=("target", "administered_doses")).collect()
     assert sum(r.n_rows for r in chunks) == proj.count()
