@@ -132,9 +132,14 @@ def relative_skill(long: DataFrame, baseline: str = BASELINE_MODEL) -> DataFrame
     )
 
 
-def count_models(skill: DataFrame) -> DataFrame:
-    """``n_models``: distinct model abbreviations per contest."""
-    return skill.withColumn("n_models", F.size(F.collect_set("model_id").over(_contest())).cast("int"))
+def count_models(skill: DataFrame, by_team: bool = False) -> DataFrame:
+    """``n_models``: distinct model abbreviations per contest.
+
+    Two teams' models of the same abbreviation count once, as published; with
+    ``by_team`` each (team, model) pair counts, so a rank never exceeds it.
+    """
+    key = F.struct("team_id", "model_id") if by_team else F.col("model_id")
+    return skill.withColumn("n_models", F.size(F.collect_set(key).over(_contest())).cast("int"))
 
 
 def rank_models(skill: DataFrame) -> DataFrame:

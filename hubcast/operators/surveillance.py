@@ -139,9 +139,22 @@ def hospital_admissions(severity: DataFrame, locations: DataFrame, pathogen: str
     return _one_per_week(out)
 
 
+def week_end(text, convention: str = "iso"):
+    """Sunday ending a ``YYYY-Www`` week: ISO weeks, or ``monday`` for weeks counted from the first Monday."""
+    from hubcast.functions.weeks import monday_week_sunday
+
+    if convention not in ("iso", "monday"):
+        raise ValueError(f"unknown week convention {convention!r}")
+    return iso_week_sunday(text) if convention == "iso" else monday_week_sunday(text)
+
+
 def indicator_by_age(feed: DataFrame, locations: DataFrame, indicator: str = "ILIconsultationrate",
-                     pathogen: str | None = None, scale: bool = True) -> DataFrame:
-    """One indicator for every age band, with hub code and week end date; rows kept as they are."""
+                     pathogen: str | None = None, scale: bool = True, convention: str = "iso") -> DataFrame:
+    """One indicator for every age band, with hub code and week end date; rows kept as they are.
+
+    ``convention="monday"`` dates weeks the way scenario hubs have labelled
+    them (weeks from the first Monday of the year) instead of by ISO week.
+    """
     rows = feed.where(F.col("indicator") == indicator)
     if pathogen is not None:
         rows = rows.where((F.col("survtype") != "non-sentinel severity") | (F.col("pathogen") == pathogen))
@@ -154,7 +167,7 @@ def indicator_by_age(feed: DataFrame, locations: DataFrame, indicator: str = "IL
         ).otherwise(value)
     return rows.select(
         "survtype", "location_name", F.col("_iso2").alias("iso2_code"), "yearweek",
-        iso_week_sunday(F.col("yearweek")).alias("week_end_date"), "indicator", "age", value.alias("value"),
+        week_end(F.col("yearweek"), convention).alias("week_end_date"), "indicator", "age", value.alias("value"),
     )
 
 
@@ -234,11 +247,12 @@ def positivity(virology: DataFrame, pathogen: str = "Influenza", subtype: str =
     return per_key.withColumn("positivity", F.when(t != 0, d / t))
 
 
-def ili_plus(rates: DataFrame, virology: DataFrame, locations: DataFrame) -> DataFrame:
+def ili_plus(rates: DataFrame, virology: DataFrame, locations: DataFrame, convention: str = "iso") -> DataFrame:
     """ILI rate times influenza positivity for every age band.
 
     A country-week gets a positivity only when both networks report it; the
     listed countries use the non-sentinel value, the others the sentinel one.
+    ``convention`` dates the weeks as in :func:`indicator_by_age`.
     """
     pos = positivity(virology).select(
         "network", F.trim("countryname").alias("name"), "yearweek", "positivity"
@@ -252,7 +266,7 @@ def ili_plus(rates: DataFrame, virology: DataFrame, locations: DataFrame) -> Dat
     p = F.when(use_other, F.col("p_n")).otherwise(F.col("p_s"))
     return joined.select(
         "location_name", F.col("_iso2").alias("iso2_code"), r["yearweek"],
-        iso_week_sunday(r["yearweek"]).alias("week_end_date"), "age",
+        week_end(r["yearweek"], convention).alias("week_end_date"), "age",
         (F.col("value") * p).alias("value"),
         F.when(use_other, F.lit("non-sentinel")).otherwise(F.lit("sentinel")).alias("source"),
     )

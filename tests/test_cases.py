@@ -333,3 +333,20 @@ def test_deliveries_map_to_the_nearest_friday(spark):
     got = {(r.year_week, r.received): r.snapshot_date for r in surveillance.align_weeks(df, "received").collect()}
     assert got == {("2025-W22", d("2025-05-31")): d("2025-05-30"), ("2025-W22", d("2025-06-03")): d("2025-06-06"),
                    ("2025-W23", d("2025-06-06")): d("2025-06-06")}
+
+
+def test_week_end_conventions_differ_when_the_year_starts_midweek(spark):
+    df = spark.createDataFrame([("2025-W01",)], "w string")
+    row = df.select(surveillance.week_end(F.col("w"), "iso").alias("iso"),
+                    surveillance.week_end(F.col("w"), "monday").alias("monday")).first()
+    assert (row.iso, row.monday) == (d("2025-01-05"), d("2025-01-12"))
+
+
+def test_count_models_by_team(spark):
+    rows = [("a", "arima", 1.0), ("b", "arima", 2.0), ("b", "naive", 3.0)]
+    df = spark.createDataFrame(
+        [(d("2025-05-28"), "t", 1, d("2025-06-01"), "L", team, model, "WIS", v) for team, model, v in rows],
+        "origin_date date, target string, horizon int, target_end_date date, location string, team_id string, "
+        "model_id string, metric string, value_absolute double")
+    assert {r.n_models for r in scoring.count_models(df).collect()} == {2}
+    assert {r.n_models for r in scoring.count_models(df, by_team=True).collect()} == {3}
