@@ -350,3 +350,29 @@ def test_count_models_by_team(spark):
         "model_id string, metric string, value_absolute double")
     assert {r.n_models for r in scoring.count_models(df).collect()} == {2}
     assert {r.n_models for r in scoring.count_models(df, by_team=True).collect()} == {3}
+
+
+def test_casecount_truth_publishes_only_targets_with_a_new_week(spark, tmp_path):
+    from hubcast.plans import truth as truth_jobs
+
+    folder = tmp_path / "tables"
+    spark.createDataFrame([("Germany", "DE", "DEU"), ("England", "GB-ENG", "X09")],
+                          "location_name string, iso2_code string, iso3_code string"
+                          ).write.parquet(str(folder / "hub_locations.parquet"))
+    counts = [
+        # ILI reaches week 2025-W10 (new); ARI stops at 2025-W09, already published.
+        ("DEU", 202510, d("2025-03-03"), "All", "ILI", 50.0, 100000.0),
+        ("DEU", 202510, d("2025-03-03"), "All", "ILI", 70.0, 200000.0),  # a revised line: the larger count wins
+        ("X09", 202510, d("2025-03-03"), "All", "ILI", 10.0, 0.0),       # no coverage: dropped
+        ("DEU", 202509, d("2025-02-24"), "All", "ARI", 30.0, 100000.0),
+        ("DEU", 202509, d("2025-02-24"), "0-4", "ILI", 99.0, 100000.0),  # not all ages
+    ]
+    spark.createDataFrame(counts, "country_code string, isoyw int, iso_weekstartdate date, agegroup_code string, "
+                          "case_info string, reported_cases double, pop_cov double"
+                          ).write.parquet(str(folder / "case_counts.parquet"))
+    spark.createDataFrame([("ARI incidence", "DE", d("2025-03-02"), "2025-W09", 30.0, "casecount_feed", d("2025-03-07"))],
+                          "target string, location string, truth_date date, year_week string, value double, "
+                          "data_source string, snapshot_date date").write.parquet(str(folder / "target_truth.parquet"))
+    got = truth_jobs.casecount_truth_job(spark, str(folder), as_of="2025-03-11").collect()
+    assert [(r.target, r.location, r.truth_date, r.year_week, r.value, r.snapshot_date) for r in got] == [
+        ("ILI incidence", "DE", d("2025-03-09"), "2025-W10", 35.0, d("2025-03-14"))]

@@ -83,3 +83,21 @@ def test_leaderboard_does_not_depend_on_partitioning(spark, data_dir):
     other = spark_rows(scoring.leaderboard(forecasts.repartition(17, "location"), truth.coalesce(1)))
     assert len(one) > 0
     assert_same(one, other)
+
+
+def test_approximate_ensemble_median_stays_within_rank_bound(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    members = ensemble.member_rows(table(spark, folder, "model_output"), table(spark, folder, "model_metadata"))
+    keys = [*ensemble.TASK, "output_type", "level"]
+    groups = (
+        members.withColumn("level", F.trim("output_type_id").try_cast("double"))
+        .groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("values"))
+    )
+    approx = ensemble.aggregate_members(members, "approx_median").withColumn(
+        "level", F.col("output_type_id").try_cast("double"))
+    joined = approx.join(groups, [approx[k].eqNullSafe(groups[k]) for k in keys]).select("value", "values").collect()
+    assert len(joined) == approx.count() > 0
+    for r in joined:
+        n = len(r["values"])
+        ranks = [i + 1 for i, x in enumerate(r["values"]) if x == r["value"]]
+        assert ranks and min(abs(k - n / 2) for k in ranks) <= 0.01 * n + 1
