@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubcast.sources.hub_tables import small
@@ -13,11 +13,21 @@ ELIGIBLE_DESIGNATIONS = ("primary", "secondary")
 def newest_uploads(forecasts: DataFrame) -> DataFrame:
     """Rows of each file's newest upload, repeats not yet removed.
 
-    The newest ``submitted_at`` per ``file_path`` is a partial aggregate (one
-    row per file) joined back with a left semi join.
+    Uploads are (file, time) pairs, found by a partial aggregate; a window
+    over each file's few uploads marks the superseded ones.  Rows are then
+    dropped with an anti join against the superseded uploads, which are
+    resubmissions only and so usually few: after their count is checked they
+    are broadcast and the forecast rows are not shuffled at all.  With many
+    resubmissions the anti join shuffles instead.
     """
-    newest = forecasts.groupBy("file_path").agg(F.max("submitted_at").alias("submitted_at"))
-    return forecasts.join(newest, ["file_path", "submitted_at"], "left_semi").select(*forecasts.columns)
+    uploads = forecasts.select("file_path", "submitted_at").distinct()
+    latest = F.max("submitted_at").over(Window.partitionBy("file_path"))
+    superseded = (
+        uploads.withColumn("_latest", latest)
+        .where(F.col("submitted_at") < F.col("_latest"))
+        .select("file_path", "submitted_at")
+    )
+    return forecasts.join(small(superseded), ["file_path", "submitted_at"], "left_anti").select(*forecasts.columns)
 
 
 def current_submissions(forecasts: DataFrame, cluster_by: list[str] | None = None, keep=None) -> DataFrame:
