@@ -376,3 +376,23 @@ def test_casecount_truth_publishes_only_targets_with_a_new_week(spark, tmp_path)
     got = truth_jobs.casecount_truth_job(spark, str(folder), as_of="2025-03-11").collect()
     assert [(r.target, r.location, r.truth_date, r.year_week, r.value, r.snapshot_date) for r in got] == [
         ("ILI incidence", "DE", d("2025-03-09"), "2025-W10", 35.0, d("2025-03-14"))]
+
+
+def test_week_arithmetic_matches_python_calendar_for_forty_years(spark):
+    texts = [f"{y}-W{w:02d}" for y in range(2000, 2041) for w in range(0, 55)]
+    got = {r.w: (r.iso, r.valid, r.monday) for r in spark.createDataFrame([(t,) for t in texts], "w string").select(
+        "w", iso_week_sunday(F.col("w")).alias("iso"), valid_iso_week(F.col("w")).alias("valid"),
+        monday_week_sunday(F.col("w")).alias("monday")).collect()}
+    for text in texts:
+        year, week = int(text[:4]), int(text[6:])
+        try:
+            want_iso, want_valid = dt.date.fromisocalendar(year, week, 7), True
+        except ValueError:
+            want_iso, want_valid = None, False
+        iso, valid, monday = got[text]
+        assert valid == want_valid, text
+        if want_valid:
+            assert iso == want_iso, text
+        if 1 <= week <= 53:
+            first_monday = dt.datetime.strptime(f"{year}-W01-1", "%Y-W%W-%w").date()
+            assert monday == first_monday + dt.timedelta(days=7 * (week - 1) + 6), text
