@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hubcast.session import cut_lineage
 from hubcast.sources.hub_tables import small
 
 ELIGIBLE_DESIGNATIONS = ("primary", "secondary")
@@ -18,11 +19,12 @@ def newest_uploads(forecasts: DataFrame) -> DataFrame:
     dropped with an anti join against the superseded uploads, which are
     resubmissions only and so usually few: after their count is checked they
     are broadcast and the forecast rows are not shuffled at all.  With many
-    resubmissions the anti join shuffles instead.
+    resubmissions the anti join shuffles instead.  The superseded uploads are
+    checkpointed once, so their size check and the join share one scan.
     """
     uploads = forecasts.select("file_path", "submitted_at").distinct()
     latest = F.max("submitted_at").over(Window.partitionBy("file_path"))
-    superseded = (
+    superseded = cut_lineage(
         uploads.withColumn("_latest", latest)
         .where(F.col("submitted_at") < F.col("_latest"))
         .select("file_path", "submitted_at")
