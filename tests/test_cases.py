@@ -396,3 +396,21 @@ def test_week_arithmetic_matches_python_calendar_for_forty_years(spark):
         if 1 <= week <= 53:
             first_monday = dt.datetime.strptime(f"{year}-W01-1", "%Y-W%W-%w").date()
             assert monday == first_monday + dt.timedelta(days=7 * (week - 1) + 6), text
+
+
+def test_calendars_per_key_roll_forward_on_their_own(spark):
+    from hubcast.operators import rounds
+
+    def cal(hub, origin, latest):
+        return [(hub, d(origin), h, 3, latest, d(origin) + dt.timedelta(days=7 * h - 3)) for h in (1, 2)]
+
+    rows = cal("a", "2025-05-21", "False") + cal("a", "2025-05-28", " TRUE") + cal("b", "2025-06-11", "true")
+    df = spark.createDataFrame(rows, "hub string, origin_date date, horizon int, submission_round int, "
+                                     "is_latest string, target_end_date date")
+    latest = {(r.hub, r.origin_date) for r in rounds.advance_round(df, keys=["hub"]).collect() if r.is_latest == "True"}
+    assert latest == {("a", d("2025-06-04")), ("b", d("2025-06-18"))}
+    rolled = rounds.advance_rounds_until(df, "2025-06-25", keys=["hub"]).collect()
+    assert {(r.hub, r.origin_date) for r in rolled if r.is_latest == "True"} == {
+        ("a", d("2025-06-25")), ("b", d("2025-06-25"))}
+    assert sum(1 for r in rolled if r.hub == "a") == 2 * (2 + 4) and sum(1 for r in rolled if r.hub == "b") == 2 * 3
+    assert all(r.target_end_date == r.origin_date + dt.timedelta(days=7 * r.horizon - 3) for r in rolled)
