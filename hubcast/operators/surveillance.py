@@ -38,6 +38,28 @@ def with_location_by_name(df: DataFrame, locations: DataFrame, name_col: str = "
     return named.join(lk, named["location_name"] == lk["_name"], "left").drop("_name")
 
 
+def to_hub_locations(df: DataFrame, locations: DataFrame, column: str, on: str = "name", unmatched: str = "keep",
+                     out: str = "location", shown: int = 20) -> DataFrame:
+    """Add the hub location code of ``column``: a country name, trimmed (``on="name"``), or an ISO-3 code
+    (``on="iso3"``, where the UK nations' codes map to their own hub codes).
+
+    ``unmatched`` says what happens to rows whose key matches no hub location:
+    ``keep`` them with a NULL code, ``drop`` them, or raise an ``error`` that
+    lists up to ``shown`` of the unmatched keys.
+    """
+    if on not in ("name", "iso3") or unmatched not in ("keep", "drop", "error"):
+        raise ValueError(f"unknown option on={on!r} unmatched={unmatched!r}")
+    lookup = _by_name(locations) if on == "name" else _by_code(locations)
+    lookup_key = "_name" if on == "name" else "_iso3"
+    key = F.trim(F.col(column)) if on == "name" else F.col(column)
+    joined = df.join(lookup, key == lookup[lookup_key], "inner" if unmatched == "drop" else "left")
+    if unmatched == "error":
+        missing = [r[0] for r in joined.where(F.col("_iso2").isNull()).select(column).distinct().limit(shown).collect()]
+        if missing:
+            raise ValueError(f"{column} values without a hub location: {missing}")
+    return joined.drop(lookup_key).withColumnRenamed("_iso2", out)
+
+
 def harmonize_locations(rates: DataFrame, virology: DataFrame, counts: DataFrame, locations: DataFrame) -> DataFrame:
     """Per feed and distinct raw country key: the hub code it maps to and its row count."""
     def keyed(df, feed, col):

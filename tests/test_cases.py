@@ -414,3 +414,17 @@ def test_calendars_per_key_roll_forward_on_their_own(spark):
         ("a", d("2025-06-25")), ("b", d("2025-06-25"))}
     assert sum(1 for r in rolled if r.hub == "a") == 2 * (2 + 4) and sum(1 for r in rolled if r.hub == "b") == 2 * 3
     assert all(r.target_end_date == r.origin_date + dt.timedelta(days=7 * r.horizon - 3) for r in rolled)
+
+
+def test_unmatched_locations_are_kept_dropped_or_refused(spark):
+    locs = spark.createDataFrame([("Germany", "DE", "DEU"), ("England", "GB-ENG", "X09")], LOCS)
+    names = spark.createDataFrame([("Germany ",), ("Atlantis",)], "countryname string")
+    kept = {r.countryname: r.location for r in surveillance.to_hub_locations(names, locs, "countryname").collect()}
+    assert kept == {"Germany ": "DE", "Atlantis": None}
+    dropped = surveillance.to_hub_locations(names, locs, "countryname", unmatched="drop").collect()
+    assert [(r.countryname, r.location) for r in dropped] == [("Germany ", "DE")]
+    codes = spark.createDataFrame([("X09",), ("DEU",)], "country_code string")
+    got = {r.country_code: r.location for r in surveillance.to_hub_locations(codes, locs, "country_code", on="iso3").collect()}
+    assert got == {"X09": "GB-ENG", "DEU": "DE"}
+    with pytest.raises(ValueError, match="Atlantis"):
+        surveillance.to_hub_locations(names, locs, "countryname", unmatched="error")
