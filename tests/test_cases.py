@@ -428,3 +428,15 @@ def test_unmatched_locations_are_kept_dropped_or_refused(spark):
     assert got == {"X09": "GB-ENG", "DEU": "DE"}
     with pytest.raises(ValueError, match="Atlantis"):
         surveillance.to_hub_locations(names, locs, "countryname", unmatched="error")
+
+
+def test_submission_windows_from_a_table(spark):
+    rows = [("f1", d("2025-05-28"), dt.datetime(2025, 5, 27, 12)), ("f2", d("2025-05-28"), dt.datetime(2025, 5, 29, 1)),
+            ("f3", d("2025-05-28"), dt.datetime(2025, 5, 20, 23)), ("f4", d("2025-06-04"), dt.datetime(2025, 7, 1))]
+    uploads = spark.createDataFrame(rows, "file_path string, origin_date date, submitted_at timestamp")
+    windows = spark.createDataFrame([(d("2025-05-28"), dt.datetime(2025, 5, 21), dt.datetime(2025, 5, 28, 23, 59, 59))],
+                                    "origin_date date, opens timestamp, closes timestamp")
+    got = {r.file_path: r.late_days for r in validation.check_submission_window(uploads, windows=windows).collect()}
+    assert got == {"f2": 1, "f3": -1}
+    default = {r.file_path: r.late_days for r in validation.check_submission_window(uploads).collect()}
+    assert default == {"f2": 1, "f3": -1, "f4": 27}
