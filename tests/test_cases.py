@@ -440,3 +440,18 @@ def test_submission_windows_from_a_table(spark):
     assert got == {"f2": 1, "f3": -1}
     default = {r.file_path: r.late_days for r in validation.check_submission_window(uploads).collect()}
     assert default == {"f2": 1, "f3": -1, "f4": 27}
+
+
+def test_grid_over_other_columns_and_groups(spark):
+    rules = spark.createDataFrame(
+        [(0, "r", 0, "inc hosp", f, v, False) for f, v in [("pop_group", "a"), ("pop_group", "b"), ("horizon", "1")]],
+        "round_index int, round_value string, task_index int, target string, field string, value string, required boolean")
+    proj = spark.createDataFrame(
+        [("f", "r", "A", "inc hosp", loc, pg, 1, "q", None) for loc, pg in [("L1", "a"), ("L2", "b")]],
+        "file_path string, round_id string, scenario_id string, target string, location string, pop_group string, "
+        "horizon int, output_type_id string, value double")
+    by_location = validation.check_complete_grid(proj, rules, grid_cols=["pop_group"]).collect()
+    assert sorted((r.location, r.pop_group) for r in by_location) == [("L1", "b"), ("L2", "a")]
+    per_file = validation.check_complete_grid(proj, rules, group_cols=["file_path", "round_id", "target"],
+                                              grid_cols=["pop_group"]).collect()
+    assert per_file == []
