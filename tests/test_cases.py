@@ -455,3 +455,19 @@ def test_grid_over_other_columns_and_groups(spark):
     per_file = validation.check_complete_grid(proj, rules, group_cols=["file_path", "round_id", "target"],
                                               grid_cols=["pop_group"]).collect()
     assert per_file == []
+
+
+def test_failing_files_are_held_back_whole(spark, tmp_path):
+    from hubcast.plans.validation import hold_back_failing
+
+    up, old = dt.datetime(2025, 5, 27), dt.datetime(2025, 5, 20)
+    row = ("2025-05-28", "ILI incidence", 1, "2025-06-01", "DE", "quantile", "0.5")
+    rows = [("a-m", "a.csv", *row, 1.0, up), ("a-m", "a.csv", *row, 1.0, up), ("a-m", "a.csv", *row, 9.0, old),
+            ("b-m", "b.csv", *row, 2.0, up)]
+    forecasts = spark.createDataFrame(
+        [(m, f, d(o), t, h, d(e), loc, ot, oid, v, ts) for m, f, o, t, h, e, loc, ot, oid, v, ts in rows], FORECAST)
+    findings = spark.createDataFrame([("b.csv", "domain", 1)], "file_path string, check string, n_rows bigint")
+    hold_back_failing(forecasts, findings, str(tmp_path / "rows"))
+    back = spark.read.parquet(str(tmp_path / "rows"))
+    got = sorted((r.status, r.file_path, r.value) for r in back.collect())
+    assert got == [("accepted", "a.csv", 1.0), ("accepted", "a.csv", 1.0), ("quarantine", "b.csv", 2.0)]
