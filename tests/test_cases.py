@@ -467,7 +467,9 @@ def test_failing_files_are_held_back_whole(spark, tmp_path):
     forecasts = spark.createDataFrame(
         [(m, f, d(o), t, h, d(e), loc, ot, oid, v, ts) for m, f, o, t, h, e, loc, ot, oid, v, ts in rows], FORECAST)
     findings = spark.createDataFrame([("b.csv", "domain", 1)], "file_path string, check string, n_rows bigint")
-    hold_back_failing(forecasts, findings, str(tmp_path / "rows"))
+    from hubcast.operators.submissions import newest_uploads
+
+    hold_back_failing(newest_uploads(forecasts), findings, str(tmp_path / "rows"))
     back = spark.read.parquet(str(tmp_path / "rows"))
     got = sorted((r.status, r.file_path, r.value) for r in back.collect())
     assert got == [("accepted", "a.csv", 1.0), ("accepted", "a.csv", 1.0), ("quarantine", "b.csv", 2.0)]
