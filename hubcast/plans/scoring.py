@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hubcast.operators import scoring
 from hubcast.operators.ensemble import ensemble_forecast as build_ensemble
-from hubcast.session import run_folder
+from hubcast.session import cut_lineage, run_folder
 from hubcast.sources.hub_tables import table
 
 
@@ -96,6 +96,8 @@ def score_ensemble(spark: SparkSession, folder: str) -> DataFrame:
         "origin_date", "target", "horizon", "target_end_date", "location",
         "output_type", "output_type_id", "value", "submitted_at",
     )
+    # One round of ensemble rows, used three times below: computed once.
+    rows = cut_lineage(rows)
     origins = [r[0] for r in rows.select("origin_date").distinct().collect()]
     board = scoring.leaderboard(forecasts.unionByName(rows), truth, keep=F.col("origin_date").isin(origins))
     return board.where((F.col("team_id") == "hub") & (F.col("model_id") == "ensemble"))
