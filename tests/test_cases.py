@@ -473,3 +473,16 @@ def test_failing_files_are_held_back_whole(spark, tmp_path):
     back = spark.read.parquet(str(tmp_path / "rows"))
     got = sorted((r.status, r.file_path, r.value) for r in back.collect())
     assert got == [("accepted", "a.csv", 1.0), ("accepted", "a.csv", 1.0), ("quarantine", "b.csv", 2.0)]
+
+
+def test_rules_of_one_task_apply_to_every_target(spark):
+    rules = spark.createDataFrame(
+        [(0, "r", 0, "inc hosp", "pop_group", "a", False), (0, "r", 1, "inc death", "pop_group", "b", False)],
+        "round_index int, round_value string, task_index int, target string, field string, value string, required boolean")
+    proj = spark.createDataFrame(
+        [("f", "r", "A", t, "L", "a", 1, d("2025-06-01"), "q", "1", 1.0) for t in ("inc hosp", "inc death")],
+        PROJECTION)
+    own = validation.check_value_domains(proj, rules, fields=("pop_group",)).collect()
+    assert [(r.target, r.value) for r in own] == [("inc death", "a")]
+    first = validation.check_value_domains(proj, validation.rules_of_task(rules, proj, 0), fields=("pop_group",))
+    assert first.collect() == []
