@@ -1,8 +1,10 @@
 """Raw sources round-trip: feeds as CSV, round configurations as JSON, metadata as YAML."""
 
+import gzip
 import json
 import os
 
+import pytest
 import yaml
 from pyspark.sql import functions as F
 
@@ -108,3 +110,13 @@ def test_metadata_documents_read_back_as_registry_rows(spark, data_dir, tmp_path
     got = read_metadata_documents(spark, str(folder))
     broken = spark.createDataFrame([("broken-doc.yml", None, None, None, None)], got.schema)
     assert_same(spark_rows(got), spark_rows(metadata.select(*got.columns).unionByName(broken)))
+
+
+def test_gzip_content_named_csv_is_refused(spark, tmp_path):
+    path = tmp_path / "population.csv"
+    path.write_bytes(gzip.compress(b"ISO2_code,Time,AgeGrp,PopTotal\nFR,2024,0-4,1.0\n"))
+    with pytest.raises(ValueError, match="gzip"):
+        read_feed(spark, str(path), "pop_estimates")
+    renamed = tmp_path / "population.csv.gz"
+    renamed.write_bytes(path.read_bytes())
+    assert read_feed(spark, str(renamed), "pop_estimates").collect()[0].pop_total == 1.0
