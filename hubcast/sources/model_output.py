@@ -22,6 +22,8 @@ FORECAST_SCHEMA = T.StructType([
 ])
 
 WRITTEN_COLUMNS = ["model_id"] + FORECAST_SCHEMA.fieldNames()
+# Submission files read as CSV: plain or gzip.
+CSV_FILES = "*.{csv,csv.gz}"
 
 
 def with_path_columns(forecasts: DataFrame) -> DataFrame:
@@ -55,7 +57,8 @@ def csv_layouts(spark: SparkSession, pattern: str) -> dict[tuple[str, ...], list
     Only one line per file reaches the driver, grouped into the few distinct
     layouts a hub's writers produce.
     """
-    lines = spark.read.text(pattern).where(F.col("_metadata.file_block_start") == 0).select(
+    lines = spark.read.option("pathGlobFilter", CSV_FILES).text(pattern).where(
+        F.col("_metadata.file_block_start") == 0).select(
         F.col("_metadata.file_path").alias("file_path"), "value", F.monotonically_increasing_id().alias("_id"),
     )
     headers = lines.groupBy("file_path").agg(F.min_by("value", "_id").alias("header"))
@@ -67,27 +70,37 @@ def csv_layouts(spark: SparkSession, pattern: str) -> dict[tuple[str, ...], list
     return layouts
 
 
-def read_hub_folder(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
+def read_hub_folder(spark: SparkSession, root: str, fmt: str = "auto") -> DataFrame:
     """Scan ``root/<model_id>/<file>`` submissions, taking ``model_id`` from the folder.
 
-    Spark applies a CSV schema by position, and hub writers order columns
-    differently, so CSV files are grouped by header and each group is read
-    with a schema in its own order; the groups are united by name.  Columns a
-    layout lacks are NULL.  Parquet carries its column names and is read as is.
+    ``fmt`` is ``csv``, ``parquet`` or ``auto`` (both, as a hub accepts
+    either).  Spark applies a CSV schema by position, and hub writers order
+    columns differently, so CSV files are grouped by header and each group is
+    read with a schema in its own order; the groups are united by name.
+    Columns a layout lacks are NULL.  Parquet carries its column names; its
+    files must agree on column types, as a hub's schema has them, except that
+    ``horizon`` may be stored as a 32- or a 64-bit integer.
     """
+    if fmt not in ("csv", "parquet", "auto"):
+        raise ValueError(f"unknown format {fmt!r}")
     pattern = f"{root.rstrip('/')}/*/*"
-    if fmt != "csv":
-        return _with_model(spark.read.schema(FORECAST_SCHEMA).format(fmt).load(pattern))
-    types = {f.name: f.dataType for f in FORECAST_SCHEMA.fields}
     parts = []
-    for names, files in csv_layouts(spark, pattern).items():
-        schema = T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in names])
-        df = spark.read.schema(schema).options(
-            header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(files)
-        parts.append(_with_model(df.select(
-            F.col("_metadata.file_path").alias("_path"),
-            *[(F.col(f"`{n}`") if n in names else F.lit(None).cast(types[n])).alias(n) for n in types],
-        ), path=F.col("_path")))
+    if fmt in ("parquet", "auto"):
+        # Writers store horizon as 32- or 64-bit integers: read the wider type, keep the table's.
+        wide = T.StructType([T.StructField(f.name, T.LongType() if f.name == "horizon" else f.dataType)
+                             for f in FORECAST_SCHEMA.fields])
+        files = spark.read.schema(wide).option("pathGlobFilter", "*.parquet").parquet(pattern)
+        parts.append(_with_model(files.withColumn("horizon", F.col("horizon").cast("int"))))
+    if fmt in ("csv", "auto"):
+        types = {f.name: f.dataType for f in FORECAST_SCHEMA.fields}
+        for names, files in csv_layouts(spark, pattern).items():
+            schema = T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in names])
+            df = spark.read.schema(schema).options(
+                header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(files)
+            parts.append(_with_model(df.select(
+                F.col("_metadata.file_path").alias("_path"),
+                *[(F.col(f"`{n}`") if n in names else F.lit(None).cast(types[n])).alias(n) for n in types],
+            ), path=F.col("_path")))
     if not parts:
         return _with_model(spark.createDataFrame([], FORECAST_SCHEMA), path=F.lit(None).cast("string"))
     return reduce(DataFrame.unionByName, parts)

@@ -1,5 +1,6 @@
 """Streams over split inputs and restarts; sinks round-trip and replace only what they write."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -162,3 +163,28 @@ def test_hub_folder_lines_up_columns_by_header(spark, tmp_path):
     got = sorted((r.model_id, r.horizon, str(r.target_end_date), r.location, r.output_type_id, r.value)
                  for r in read_hub_folder(spark, str(root)).collect())
     assert got == [("a-m", 1, "2025-06-01", "DE", "0.5", 1.5), ("b-m", 1, "2025-06-01", "NA", None, 2.5)]
+
+
+def test_hub_folder_reads_csv_and_parquet_submissions_together(spark, tmp_path):
+    import pandas as pd
+
+    from hubcast.sources.model_output import read_hub_folder
+
+    root = tmp_path / "model-output"
+    (root / "a-m").mkdir(parents=True)
+    (root / "c-m").mkdir()
+    (root / "a-m" / "2025-05-28-a-m.csv").write_text(
+        "origin_date,target,horizon,target_end_date,location,output_type,output_type_id,value\n"
+        "2025-05-28,ILI incidence,1,2025-06-01,DE,quantile,0.5,1.5\n")
+    pd.DataFrame({"origin_date": [dt.date(2025, 5, 28)], "target": ["ILI incidence"], "horizon": [2],
+                  "target_end_date": [dt.date(2025, 6, 8)], "location": ["FR"], "output_type": ["median"],
+                  "output_type_id": pd.Series([None], dtype="string"), "value": [3.5]}).to_parquet(root / "c-m" / "2025-05-28-c-m.parquet")
+    # Another writer's file with a 32-bit horizon.
+    (root / "d-m").mkdir()
+    spark.createDataFrame([(dt.date(2025, 5, 28), "ILI incidence", 3, dt.date(2025, 6, 15), "ES", "quantile", "0.5", 4.5)],
+                          "origin_date date, target string, horizon int, target_end_date date, location string, "
+                          "output_type string, output_type_id string, value double").toPandas().astype(
+        {"horizon": "int32"}).to_parquet(root / "d-m" / "2025-05-28-d-m.parquet")
+    got = sorted((r.model_id, r.horizon, r.location, r.value) for r in read_hub_folder(spark, str(root)).collect())
+    assert got == [("a-m", 1, "DE", 1.5), ("c-m", 2, "FR", 3.5), ("d-m", 3, "ES", 4.5)]
+    assert sorted(r.model_id for r in read_hub_folder(spark, str(root), fmt="parquet").collect()) == ["c-m", "d-m"]
