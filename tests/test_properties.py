@@ -101,3 +101,14 @@ def test_approximate_ensemble_median_stays_within_rank_bound(spark, data_dir):
         n = len(r["values"])
         ranks = [i + 1 for i, x in enumerate(r["values"]) if x == r["value"]]
         assert ranks and min(abs(k - n / 2) for k in ranks) <= 0.01 * n + 1
+
+
+def test_baseline_does_not_depend_on_partitioning(spark, data_dir):
+    from hubcast.operators import baseline
+
+    folder = os.path.join(data_dir, "odd")
+    truth_rows, calendar = table(spark, folder, "target_truth"), table(spark, folder, "round_calendar")
+    one = spark_rows(baseline.baseline_forecast(truth_rows.repartition(3), calendar, nsamples=2000))
+    other = spark_rows(baseline.baseline_forecast(truth_rows.repartition(13, "location"), calendar, nsamples=2000))
+    assert len(one) > 0
+    assert one == other
