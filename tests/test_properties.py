@@ -112,3 +112,20 @@ def test_baseline_does_not_depend_on_partitioning(spark, data_dir):
     other = spark_rows(baseline.baseline_forecast(truth_rows.repartition(13, "location"), calendar, nsamples=2000))
     assert len(one) > 0
     assert one == other
+
+
+def test_sample_quantiles_equal_numpy_linear_quantiles(spark):
+    from hubcast.operators import baseline
+
+    rng = np.random.default_rng(23)
+    cells = {f"L{i}": rng.gamma(2.0, 50.0, size=int(rng.integers(1, 120))) for i in range(30)}
+    rows = [("f", "r", "A", "inc hosp", loc, "all", 1, dt.date(2025, 6, 1), "sample", str(k), float(v))
+            for loc, values in cells.items() for k, v in enumerate(values)]
+    schema = ("file_path string, round_id string, scenario_id string, target string, location string, "
+              "pop_group string, horizon int, target_end_date date, output_type string, output_type_id string, "
+              "value double")
+    got = baseline.projection_quantiles(spark.createDataFrame(rows, schema), exact=True).collect()
+    assert len(got) == 30 * len(STANDARD_LEVELS)
+    for r in got:
+        want = float(np.quantile(cells[r.location], float(r.output_type_id)))
+        assert math.isclose(r.value, want, rel_tol=1e-9, abs_tol=1e-9), (r.location, r.output_type_id)
