@@ -129,3 +129,21 @@ def test_sample_quantiles_equal_numpy_linear_quantiles(spark):
     for r in got:
         want = float(np.quantile(cells[r.location], float(r.output_type_id)))
         assert math.isclose(r.value, want, rel_tol=1e-9, abs_tol=1e-9), (r.location, r.output_type_id)
+
+
+def test_baseline_quantiles_are_ordered_and_not_negative(spark, data_dir):
+    from hubcast.operators import baseline
+
+    folder = os.path.join(data_dir, "sf0.01")
+    rows = baseline.baseline_forecast(table(spark, folder, "target_truth"), table(spark, folder, "round_calendar"),
+                                      nsamples=5000).collect()
+    series = {}
+    for r in rows:
+        assert r.value >= 0
+        if r.output_type == "quantile":
+            series.setdefault((r.target, r.location, r.horizon), []).append((float(r.output_type_id), r.value))
+    assert series
+    for points in series.values():
+        assert len(points) == len(STANDARD_LEVELS)
+        values = [v for _, v in sorted(points)]
+        assert values == sorted(values)
