@@ -42,6 +42,7 @@ def read_feed(spark: SparkSession, path: str, feed: str, network: str | None = N
     keys can keep their earliest line.
     """
     columns = FEEDS[feed]
+    _refuse_hidden_gzip(spark, path)
     # Padding is kept: names with stray spaces are normalised by the operators that match them.
     raw = spark.read.options(header=True, inferSchema=False, mode="PERMISSIVE", ignoreLeadingWhiteSpace=False,
                              ignoreTrailingWhiteSpace=False).csv(path)

@@ -115,7 +115,7 @@ def test_metadata_documents_read_back_as_registry_rows(spark, data_dir, tmp_path
 def test_gzip_content_named_csv_is_refused(spark, tmp_path):
     path = tmp_path / "population.csv"
     path.write_bytes(gzip.compress(b"ISO2_code,Time,AgeGrp,PopTotal\nFR,2024,0-4,1.0\n"))
-    with pytest.raises(ValueError, match="gzip"):
+    with pytest.raises(ValueError, match="is gzip-compressed; name it with a .gz extension"):
         read_feed(spark, str(path), "pop_estimates")
     renamed = tmp_path / "population.csv.gz"
     renamed.write_bytes(path.read_bytes())
