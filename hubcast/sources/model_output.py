@@ -30,21 +30,29 @@ def with_path_columns(forecasts: DataFrame) -> DataFrame:
     """Team, model and round from ``model-output/<team>-<model>/<round>-...``; typed level.
 
     ``path_matches`` tells whether the folder and file name agree with the
-    row's ``model_id`` and ``origin_date``.
+    row's ``model_id`` and ``origin_date``.  The folder and the file name's
+    head are extracted once per row in a first projection; the columns
+    derived from them reuse those values instead of repeating the extraction.
     """
-    folder = path_folder(F.col("file_path"))
-    team, model = split_first_dash(folder)
-    head = F.substring(file_name(F.col("file_path")), 1, 10)
-    file_round = F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
+    parts = forecasts.select(
+        "*",
+        path_folder(F.col("file_path")).alias("_folder"),
+        F.substring(file_name(F.col("file_path")), 1, 10).alias("_head"),
+    )
+    head = F.col("_head")
+    parts = parts.select(
+        "*", F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd")).alias("file_round"))
+    team, model = split_first_dash(F.col("_folder"))
     level = F.trim("output_type_id").try_cast("decimal(9,6)")
-    return forecasts.select(
+    return parts.select(
         team.alias("team"),
         model.alias("model"),
-        file_round.alias("file_round"),
+        "file_round",
         "origin_date", "target", "horizon", "target_end_date", "location", "output_type",
         level.alias("level"),
         "value",
-        F.coalesce((folder == F.col("model_id")) & (file_round == F.col("origin_date")), F.lit(False))
+        F.coalesce((F.col("_folder") == F.col("model_id")) & (F.col("file_round") == F.col("origin_date")),
+                   F.lit(False))
         .alias("path_matches"),
     )
 
