@@ -335,14 +335,15 @@ def casecount_incoming(counts: DataFrame) -> DataFrame:
 
 def feed_quality(rates: DataFrame, locations: DataFrame) -> DataFrame:
     """Every feed row with the first reason it cannot be used (NULL when usable)."""
-    rows = with_location_by_name(rates, locations)
+    # The week's validity is tested once per row; the reason and the end date reuse it.
+    rows = with_location_by_name(rates, locations).withColumn("_valid", valid_iso_week(F.col("yearweek")))
     reason = (
-        F.when(~valid_iso_week(F.col("yearweek")), F.lit("bad_week"))
+        F.when(~F.col("_valid"), F.lit("bad_week"))
         .when(~present(F.col("value")), F.lit("no_value"))
         .when(F.col("_iso2").isNull(), F.lit("unknown_country"))
     )
     return rows.select(
         "survtype", "countryname", F.col("_iso2").alias("location"), "yearweek",
-        F.when(valid_iso_week(F.col("yearweek")), iso_week_sunday(F.col("yearweek"))).alias("week_end_date"),
+        F.when(F.col("_valid"), iso_week_sunday(F.col("yearweek"))).alias("week_end_date"),
         "indicator", "age", "value", "pathogen", reason.alias("reason"),
     )
