@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hubcast.functions.levels import STANDARD_LEVELS
-from hubcast.operators import ensemble, scoring
+from hubcast.operators import ensemble, ledger, scoring
 from hubcast.sources.hub_tables import table
 
 from compare import assert_same, spark_rows
@@ -147,3 +147,13 @@ def test_baseline_quantiles_are_ordered_and_not_negative(spark, data_dir):
         assert len(points) == len(STANDARD_LEVELS)
         values = [v for _, v in sorted(points)]
         assert values == sorted(values)
+
+
+def test_ledger_merge_is_idempotent_and_order_free(spark, data_dir):
+    changes = table(spark, os.path.join(data_dir, "odd"), "repo_changes")
+    routed = ledger.route_changes(changes)
+    once = ledger.merge_ledger(None, routed)
+    assert_same(spark_rows(ledger.merge_ledger(once, routed)), spark_rows(once))
+    early, late = routed.where(F.col("event_id") % 2 == 0), routed.where(F.col("event_id") % 2 == 1)
+    late_first = ledger.merge_ledger(ledger.merge_ledger(None, late), early)
+    assert_same(spark_rows(late_first), spark_rows(once))
