@@ -80,10 +80,10 @@ def align_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def indicator_by_age(spark: SparkSession, folder: str, indicator: str = "ILIconsultationrate",
-                     pathogen: str | None = None, scale: bool = True) -> DataFrame:
+                     pathogen: str | None = None, scale: bool = True, convention: str = "iso") -> DataFrame:
     """One indicator of the rate or severity feed for every age band, with hub codes and week end dates."""
     return sv.indicator_by_age(table(spark, folder, "surv_rates"), table(spark, folder, "hub_locations"),
-                               indicator, pathogen, scale)
+                               indicator, pathogen, scale, convention)
 
 
 def influenza_positivity(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,10 +91,10 @@ def influenza_positivity(spark: SparkSession, folder: str) -> DataFrame:
     return sv.positivity(table(spark, folder, "virology_reports"))
 
 
-def ili_plus(spark: SparkSession, folder: str) -> DataFrame:
+def ili_plus(spark: SparkSession, folder: str, convention: str = "iso") -> DataFrame:
     """ILI rate times influenza positivity per country, week and age band."""
     return sv.ili_plus(table(spark, folder, "surv_rates"), table(spark, folder, "virology_reports"),
-                       table(spark, folder, "hub_locations"))
+                       table(spark, folder, "hub_locations"), convention)
 
 
 def population_by_age(spark: SparkSession, folder: str, year: int = 2024, factor: int = 1000) -> DataFrame:
