@@ -60,7 +60,7 @@ def pair_counts(docs: DataFrame, text: str = "text", min_count: int = 2) -> Data
 
 def _positions(grams: np.ndarray, level: int, bits: int) -> np.ndarray:
     """Bits of each n-gram (rows) for one level, within its segment of ``bits`` bits."""
-    mixed = (grams ^ (np.uint64(level) * _LEVEL)) * _SPREAD
+    mixed = (grams ^ np.array([level], np.uint64) * _LEVEL) * _SPREAD
     mixed ^= mixed >> np.uint64(32)
     step = (mixed * _LEVEL) >> np.uint64(33) | np.uint64(1)
     return ((mixed >> np.uint64(7)) + np.arange(PROBES, dtype=np.uint64)[:, None] * step) % np.uint64(bits)
@@ -149,22 +149,29 @@ def score(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str =
         at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
         return np.where(keys[at] == found, values[at], 0)
 
+    measures = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
+
+    def scored(texts: pa.Array) -> pa.Array:
+        each = [tokens(body.as_py()) for body in texts]
+        found, sizes = np.concatenate(each), np.array(list(map(len, each)))
+        starts = np.cumsum(sizes) - sizes
+        exact = look_up(found)
+        single = (exact + 1) / (total + distinct + 1)
+        context = np.maximum(counts.value.counts(found[:-1]), exact[:-1])
+        pairs = np.minimum(counts.value.counts(shingle_hashes(found, 2)), context)
+        chance = single.copy()
+        chance[1:] = (pairs + prior * single[1:]) / (context + prior)
+        chance[starts] = single[starts]  # nothing comes before the first token
+        rare = exact == 0
+        summed = lambda values: np.add.reduceat(values, starts)
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(summed(rare.astype(np.int64)))), pa.int32()), pa.array(found[rare].view(np.int64)))
+        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(summed((~rare).astype(np.int64))), pa.array(summed(np.where(rare, 0.0, np.log10(exact + 1.0)))),
+                                           pa.array(summed(np.log10(chance))), lists], fields=list(measures))
+
     @F.arrow_udf("n_tokens long, n_known long, base double, score double, rare array<long>")
     def partial(texts: pa.Array) -> pa.Array:
-        rows = []
-        for body in texts:
-            found = tokens(body.as_py())
-            exact = look_up(found)
-            single = (exact + 1) / (total + distinct + 1)
-            context = np.maximum(counts.value.counts(found[:-1]), exact[:-1])
-            pairs = np.minimum(counts.value.counts(shingle_hashes(found, 2)), context)
-            chance = single.copy()
-            chance[1:] = (pairs + prior * single[1:]) / (context + prior)
-            rare = found[exact == 0]
-            rows.append((len(found), int((exact > 0).sum()), float(np.log10(exact[exact > 0] + 1.0).sum()), float(np.log10(chance).sum()), rare.view(np.int64)))
-        names = ["n_tokens", "n_known", "base", "score", "rare"]
-        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
-        return pa.StructArray.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names)
+        parts = [scored(piece.column(0)) for piece in in_pieces([pa.RecordBatch.from_arrays([texts], ["text"])], "text")]
+        return pa.concat_arrays(parts) if parts else pa.array([], measures)
 
     # The checkpoint fixes the row numbers that bring each text's rare words back to it.
     rows = cut_lineage(docs.select(F.col(key).alias("key"), partial(text).alias("part")).withColumn("row", F.monotonically_increasing_id()))

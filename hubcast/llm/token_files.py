@@ -53,7 +53,7 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: str):
         encode = Tokenizer.from_str(tokenizer).encode
-        self.words = WordTable(lambda word: np.array(encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes(), 700_000)
+        self.words = WordTable(lambda word: np.array(encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes(), 1_000_000)
 
     def encode(self, text: str | None) -> bytes:
         raw = (text or "").encode()
