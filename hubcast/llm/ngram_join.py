@@ -70,10 +70,9 @@ def _ngrams(docs: DataFrame, text: str, size: int) -> DataFrame:
             if found:
                 sizes = np.array([len(x) for x in found.values()])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(list(found.values())).view(np.int64)), pa.array(np.repeat(np.array(list(found), np.int64), sizes)),
-                    pa.array(np.repeat(sizes, sizes), pa.int32())], ["ngram", "set_id", "n"])
+                    pa.array(np.concatenate(list(found.values())).view(np.int64)), pa.array(np.repeat(np.array(list(found), np.int64), sizes))], ["ngram", "set_id"])
 
-    return docs.select(F.col(text).alias("text")).mapInArrow(rows, "ngram long, set_id long, n int")
+    return docs.select(F.col(text).alias("text")).mapInArrow(rows, "ngram long, set_id long")
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -96,7 +95,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("shared") >= percent * (F.col("a_n") + F.col("b_n") - F.col("shared"))).select("a", "b")
 
 
-def _similar_sets(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+def _similar_sets(docs: DataFrame, rows: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of every set that is similar to a different one."""
     same = Window.partitionBy("ngram")
     shared = (_ngrams(docs, text, size)
@@ -104,11 +103,14 @@ def _similar_sets(docs: DataFrame, text: str, size: int, percent: int) -> DataFr
               .where("low < high"))
     # N-grams of one set only come first in its order and match nothing, so a set
     # is a candidate if its prefix reaches beyond them.
-    sets = (shared.groupBy("set_id", "n").agg(F.sort_array(F.collect_set(F.struct("seen", "ngram"))).alias("ranked"))
+    # One number holds both: how often an n-gram was seen, to a power of two, and then 58 bits of its hash.
+    rarity = F.shiftleft(F.ceil(F.log2("seen")), 58).bitwiseOR(F.shiftrightunsigned("ngram", 6))
+    sizes = rows.where("set_id is not null").groupBy("set_id").agg(F.first("n").alias("n"))
+    sets = (shared.groupBy("set_id").agg(F.sort_array(F.collect_set(rarity)).alias("ranked")).join(sizes, "set_id")
             .withColumn("own", F.col("n") - F.size("ranked"))
             .withColumn("prefix", F.col("n") - F.ceil(percent * F.col("n") / F.lit(100)) + 1 - F.col("own"))
             .where("prefix > 0")
-            .select("set_id", "n", "own", "prefix", F.col("ranked.ngram").alias("ngrams")))
+            .select("set_id", "n", "own", "prefix", F.col("ranked").alias("ngrams")))
     sets = cut_lineage(sets.withColumn("signature", _signature("ngrams")))
 
     prefixes = sets.select("set_id", "n", "own", "signature", F.posexplode(F.slice("ngrams", F.lit(1), F.col("prefix").cast("int"))).alias("at", "ngram"))
@@ -144,7 +146,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     cent of the n-grams that either has.
     """
     rows = cut_lineage(_documents(docs, key, text, words))
-    groups = _similar_sets(docs, text, words, percent)
+    groups = _similar_sets(docs, rows, text, words, percent)
     grouped = rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     first = grouped.where("component is not null").groupBy("component").agg(F.min("key").alias("first"))
     return grouped.join(first, "component", "left").select(
