@@ -18,19 +18,14 @@ def current_origins(calendar: DataFrame) -> DataFrame:
     return calendar.where(is_true_text(F.col("is_latest"))).select("origin_date").distinct()
 
 
-def current_round(df: DataFrame, calendar: DataFrame, horizons=None, max_listed: int = 1000) -> DataFrame:
+def current_round(df: DataFrame, calendar: DataFrame, horizons=None) -> DataFrame:
     """Rows of ``df`` whose ``origin_date`` is the current round; optionally some horizons.
 
     The calendar is a fixed-size dimension and flags one round, so its current
     origins are listed and applied as a literal filter that reaches the scan
-    of ``df``.  Should the calendar ever flag more than ``max_listed`` origins,
-    a semi join with them is used instead.
+    of ``df``.
     """
-    origins = [r[0] for r in current_origins(calendar).limit(max_listed + 1).collect()]
-    if len(origins) <= max_listed:
-        out = df.where(F.col("origin_date").isin(origins))
-    else:
-        out = df.join(small(current_origins(calendar)), "origin_date", "left_semi")
+    out = df.where(F.col("origin_date").isin([row[0] for row in current_origins(calendar).collect()]))
     if horizons is not None:
         out = out.where(F.col("horizon").isin(list(horizons)))
     return out.select(*df.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hubcast.functions.levels import level_number
 from hubcast.operators.submissions import current_submissions
-from hubcast.operators.truth import evaluation_truth
+from hubcast.operators.truth import evaluation_truth, nan_to_null
 
 TASK = ["origin_date", "target", "horizon", "target_end_date", "location"]
 UNIT = ["model_id"] + TASK
@@ -112,21 +112,23 @@ def _contest() -> Window:
 def relative_skill(long: DataFrame, baseline: str = BASELINE_MODEL) -> DataFrame:
     """``log2(b / x)`` against the baseline's score ``b`` in the same contest.
 
-    Zero scores give +10 or -10; rows without a baseline, with a NULL score or
-    with 0/0 are dropped.  Finite ratios are not clamped.
+    A zero or infinite score on one side gives +10 or -10; rows without a baseline,
+    with a NULL score or with 0/0 are dropped.  Finite ratios are not clamped.
     """
     team, model = baseline.split("-", 1)
     is_base = (F.col("team_id") == team) & (F.col("model_id") == model)
     b = F.max(F.when(is_base, F.col("value_absolute"))).over(_contest())
-    x = F.col("value_absolute")
+    x, infinite = F.col("value_absolute"), F.lit(float("inf"))
     rel = (
-        F.when((F.col("b") > 0) & (x > 0), F.log2(F.col("b") / x))
+        F.when((x == infinite) & (F.col("b") < infinite), F.lit(-CLAMP))
+        .when((F.col("b") == infinite) & (x < infinite), F.lit(CLAMP))
+        .when((F.col("b") > 0) & (x > 0), F.log2(F.col("b") / x))
         .when((F.col("b") > 0) & (x == 0), F.lit(CLAMP))
         .when((F.col("b") == 0) & (x > 0), F.lit(-CLAMP))
     )
     return (
         long.withColumn("b", b)
-        .withColumn("value_relative", rel)
+        .withColumn("value_relative", nan_to_null(rel))
         .where(F.col("value_relative").isNotNull())
         .drop("b")
     )
@@ -193,8 +195,8 @@ def interval_coverage(joined: DataFrame, widths=(50, 95)) -> DataFrame:
         lo = round((100 - w) * 5_000)  # lower level (1 - w/100)/2 in millionths
         hi = 1_000_000 - lo
         bound_aggs += [
-            F.max(F.when(micro == lo, F.col("value"))).alias(f"lo_{w}"),
-            F.max(F.when(micro == hi, F.col("value"))).alias(f"hi_{w}"),
+            F.max(F.when(micro == lo, nan_to_null(F.col("value")))).alias(f"lo_{w}"),
+            F.max(F.when(micro == hi, nan_to_null(F.col("value")))).alias(f"hi_{w}"),
         ]
         per_width.append(
             F.struct(F.lit(w).alias("width"), F.col(f"lo_{w}").alias("lower"), F.col(f"hi_{w}").alias("upper"))

@@ -276,9 +276,8 @@ def ili_plus(rates: DataFrame, virology: DataFrame, locations: DataFrame, conven
     listed countries use the non-sentinel value, the others the sentinel one.
     ``convention`` dates the weeks as in :func:`indicator_by_age`.
     """
-    pos = positivity(virology).select(
-        "network", F.trim("countryname").alias("name"), "yearweek", "positivity"
-    )
+    # Trimmed before grouping: a country under two spellings has one positivity per week.
+    pos = positivity(virology.withColumn("countryname", F.trim("countryname"))).withColumnRenamed("countryname", "name")
     sentinel = pos.where(F.col("network") == "sentinel").select("name", "yearweek", F.col("positivity").alias("p_s"))
     other = pos.where(F.col("network") == "non-sentinel").select("name", "yearweek", F.col("positivity").alias("p_n"))
     both = sentinel.join(other, ["name", "yearweek"], "inner")

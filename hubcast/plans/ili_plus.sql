@@ -4,12 +4,12 @@ WITH pos AS (
            CASE WHEN tests IS NULL OR detections IS NULL OR isnan(tests) OR isnan(detections) OR tests = 0 THEN NULL
                 ELSE detections / tests END AS positivity
     FROM (
-        SELECT network, countryname, yearweek,
+        SELECT network, trim(countryname) AS countryname, yearweek,
                arg_min_null(value, line_no) FILTER (WHERE indicator = 'tests') AS tests,
                arg_min_null(value, line_no) FILTER (WHERE indicator = 'detections') AS detections
         FROM virology_reports
         WHERE pathogen = 'Influenza' AND pathogensubtype = 'total' AND indicator IN ('tests', 'detections')
-        GROUP BY ALL)
+        GROUP BY network, trim(countryname), yearweek)
 ),
 s AS (SELECT trim(countryname) AS name, yearweek, positivity AS p_s FROM pos WHERE network = 'sentinel'),
 n AS (SELECT trim(countryname) AS name, yearweek, positivity AS p_n FROM pos WHERE network = 'non-sentinel'),

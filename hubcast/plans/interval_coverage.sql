@@ -24,8 +24,8 @@ WITH newest AS (
     JOIN tr ON fc.target = tr.target AND fc.location = tr.location AND fc.target_end_date = tr.truth_date
 ), b AS (
     SELECT model_id, origin_date, target, horizon, target_end_date, location, max(truth) AS truth,
-           max(CASE WHEN round(level, 6) = 0.25 THEN value END) AS lo50, max(CASE WHEN round(level, 6) = 0.75 THEN value END) AS hi50,
-           max(CASE WHEN round(level, 6) = 0.025 THEN value END) AS lo95, max(CASE WHEN round(level, 6) = 0.975 THEN value END) AS hi95
+           max(CASE WHEN round(level, 6) = 0.25 AND NOT isnan(value) THEN value END) AS lo50, max(CASE WHEN round(level, 6) = 0.75 AND NOT isnan(value) THEN value END) AS hi50,
+           max(CASE WHEN round(level, 6) = 0.025 AND NOT isnan(value) THEN value END) AS lo95, max(CASE WHEN round(level, 6) = 0.975 AND NOT isnan(value) THEN value END) AS hi95
     FROM j GROUP BY ALL
 ), w AS (
     SELECT model_id, target, horizon, 50 AS width, lo50 AS lo, hi50 AS hi, truth FROM b

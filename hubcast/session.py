@@ -59,25 +59,3 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
-def files_below(spark: SparkSession, path: str) -> list[str]:
-    """Paths of the data files at ``path`` (a file, a folder or a glob), skipping hidden and marker files."""
-    fs, p = _fs(spark, path)
-    statuses = fs.globStatus(p) or []
-    found = []
-    for status in statuses:
-        children = fs.listStatus(status.getPath()) if status.isDirectory() else [status]
-        found += [str(c.getPath()) for c in children
-                  if c.isFile() and not c.getPath().getName().startswith(("_", "."))]
-    return found
-
-
-def starts_with_gzip_magic(spark: SparkSession, path: str) -> bool:
-    """Whether the file at ``path`` begins with the two bytes of a gzip stream."""
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        return stream.read() == 0x1F and stream.read() == 0x8B
-    finally:
-        stream.close()

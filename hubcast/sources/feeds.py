@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hubcast.session import cut_lineage, files_below, starts_with_gzip_magic
+from hubcast.session import cut_lineage
 
 # Columns of each feed table and their types.
 FEEDS: dict[str, dict[str, str]] = {
@@ -65,15 +65,14 @@ def read_feed(spark: SparkSession, path: str, feed: str, network: str | None = N
     return numbered.select(F.lit(network).alias("network"), "line_no", *columns)
 
 
-def _refuse_hidden_gzip(spark: SparkSession, path: str, checked: int = 100) -> None:
+def _refuse_hidden_gzip(spark: SparkSession, path: str) -> None:
     """Fail on gzip content in a file not named ``.gz``: Spark would read its bytes as text.
 
-    Feeds are a few files each; the first ``checked`` files are opened for
-    their first two bytes.
+    Such content starts with the control character 0x1F, which no feed's text holds.
     """
-    for name in files_below(spark, path)[:checked]:
-        if not name.endswith(".gz") and starts_with_gzip_magic(spark, name):
-            raise ValueError(f"{name} is gzip-compressed; name it with a .gz extension")
+    hidden = spark.read.text(path).where(F.col("value").startswith("\x1f")).select("_metadata.file_path").first()
+    if hidden:
+        raise ValueError(f"{hidden[0]} is gzip-compressed; name it with a .gz extension")
 
 
 def with_line_numbers(raw: DataFrame, picked: list) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 
 TRUTH_STORE_COLUMNS = ["target", "location", "truth_date", "year_week", "value"]
+# Given when reading, so that names in partition folders keep their type.
+TRUTH_STORE_SCHEMA = "target string, location string, truth_date date, year_week string, value double, data_source string, snapshot_date date"
 
 
 def publish_snapshot(df: DataFrame, root: str) -> DataFrame:
@@ -68,13 +70,11 @@ def _newest_partitions(df: DataFrame, stored: DataFrame) -> "F.Column":
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(path).select(
-        *TRUTH_STORE_COLUMNS, "data_source", F.col("snapshot_date").cast("date")
-    )
+    return spark.read.schema(TRUTH_STORE_SCHEMA).option("basePath", path).parquet(path).select(*TRUTH_STORE_COLUMNS, "data_source", "snapshot_date")
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*TRUTH_STORE_COLUMNS, "data_source", F.col("snapshot_date").cast("date"))
+    return spark.read.schema(TRUTH_STORE_SCHEMA).parquet(path).select(*TRUTH_STORE_COLUMNS, "data_source", "snapshot_date")
 
 
 def write_chunked(df: DataFrame, path: str, max_records: int = 20000, fmt: str = "csv") -> DataFrame:
@@ -110,5 +110,6 @@ def write_by_key(df: DataFrame, path: str, key: str = "location", isolate: tuple
         .partitionBy("chunk")
         .parquet(path)
     )
-    back = df.sparkSession.read.parquet(path)
-    return back.groupBy(F.col("chunk").cast("string").alias("chunk")).agg(F.count("*").alias("n_rows"))
+    # With its type given, a key such as 01 is read back as written.
+    back = df.sparkSession.read.schema("chunk string").parquet(path)
+    return back.groupBy("chunk").agg(F.count("*").alias("n_rows"))
