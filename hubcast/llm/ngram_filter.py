@@ -157,7 +157,8 @@ def score(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str =
         starts = np.cumsum(sizes) - sizes
         exact = look_up(found)
         single = (exact + 1) / (total + distinct + 1)
-        context = np.maximum(counts.value.counts(found[:-1]), exact[:-1])
+        context = exact[:-1].astype(np.float64)
+        context[context == 0] = counts.value.counts(found[:-1][context == 0])
         pairs = np.minimum(counts.value.counts(shingle_hashes(found, 2)), context)
         chance = single.copy()
         chance[1:] = (pairs + prior * single[1:]) / (context + prior)
