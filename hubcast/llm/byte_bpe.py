@@ -9,12 +9,14 @@ the ids stand for.
 from __future__ import annotations
 
 import re
+from array import array
 from base64 import b64decode
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -68,8 +70,16 @@ class BytePairEncoder:
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         self.ranks = read_ranks(rank_file)
         self.split = regex.compile(pattern).findall
-        self.pieces = WordTable(lambda piece: np.array(merge_by_rank(piece.encode(), self.ranks), np.int32).tobytes(), 200_000)
-        self.after_space = WordTable(lambda rest: self.pieces.join(self.split(" " + rest)))
+        self.pieces = WordTable(self._piece, 200_000)
+        self.after_space = WordTable(self._after_space)
+
+    def _piece(self, piece: str) -> bytes:
+        return array("i", merge_by_rank(piece.encode(), self.ranks)).tobytes()
+
+    def _after_space(self, rest: str) -> bytes:
+        if rest.isascii() and rest.isalpha():  # one piece in any case
+            return self._piece(" " + rest)
+        return self.pieces.join(self.split(" " + rest))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as 32-bit integers; none for a null or empty text."""
@@ -87,8 +97,24 @@ def _encoder(rank_file: bytes, pattern: str) -> BytePairEncoder:
 
 
 @lru_cache(maxsize=2)
-def _bytes_by_id(rank_file: bytes) -> dict[int, bytes]:
-    return {rank: piece for piece, rank in read_ranks(rank_file).items()}
+def _bytes_by_id(rank_file: bytes) -> pa.LargeBinaryArray:
+    by_id = {rank: piece for piece, rank in read_ranks(rank_file).items()}
+    return pa.array([by_id.get(i) for i in range(max(by_id, default=-1) + 1)], pa.large_binary())
+
+
+def join_pieces(lists: pa.ListArray, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+    """The pieces that each list of ids names, one after the other; null for a null list."""
+    if not len(lists):
+        return pa.array([], pa.large_binary())
+    # Taken pieces lie next to each other, so only the borders between lists are left to find.
+    taken = pieces.take(lists.flatten())
+    if taken.null_count:
+        raise ValueError("an id without a piece")
+    ends = np.cumsum(np.append(0, lists.value_lengths().fill_null(0).to_numpy()))
+    _, borders, data = taken.buffers()
+    borders = np.frombuffer(borders, np.int64, len(taken) + 1, taken.offset * 8)[ends] if len(taken) else np.zeros(len(ends), np.int64)
+    joined = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(borders.tobytes()), data])
+    return pc.if_else(lists.is_valid(), joined, None) if lists.null_count else joined
 
 
 def token_ids(spark: SparkSession, text: str | Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
@@ -109,7 +135,6 @@ def decoded_bytes(spark: SparkSession, ids: str | Column, rank_file: bytes) -> C
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        pieces = _bytes_by_id(shared.value)
-        return pa.array([None if x is None else b"".join(map(pieces.__getitem__, x)) for x in lists.to_pylist()], pa.binary())
+        return join_pieces(lists, _bytes_by_id(shared.value)).cast(pa.binary())
 
     return decode(ids)

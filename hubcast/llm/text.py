@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -74,7 +75,7 @@ def in_pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8
     """Slices of the batches whose texts in ``column`` hold about ``max_bytes`` together, or one longer text."""
     for batch in batches:
         sizes = batch.column(column).cast(pa.binary()).fill_null(b"")
-        ends = np.cumsum(pa.compute.binary_length(sizes).to_numpy(zero_copy_only=False), dtype=np.int64)
+        ends = np.cumsum(pc.binary_length(sizes).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
