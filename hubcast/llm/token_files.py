@@ -12,6 +12,7 @@ first; rows that share an id are ordered by text.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -53,7 +54,7 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: str):
         encode = Tokenizer.from_str(tokenizer).encode
-        self.words = WordTable(lambda word: np.array(encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes(), 1_000_000)
+        self.words = WordTable(lambda word: array("I", encode(word.decode(), add_special_tokens=False).ids).tobytes(), 1_000_000)
 
     def encode(self, text: str | None) -> bytes:
         raw = (text or "").encode()
