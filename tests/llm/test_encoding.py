@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -61,3 +62,14 @@ def test_token_files_hold_every_document_in_order(spark, documents, tmp_path):
         start += len(want)
     token_files.write_token_files(docs.limit(0), str(tmp_path / "none"), WORDS, end_id=2)
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_decoding_joins_the_pieces_of_each_list():
+    pieces = pa.array([b"a", b"bc", None, b""], pa.large_binary())
+    lists = pa.array([[0, 1], None, [], [3], [1, 1, 0]], pa.list_(pa.int32()))
+    joined = [b"abc", None, b"", b"", b"bcbca"]
+    assert byte_bpe.join_pieces(lists, pieces).to_pylist() == joined
+    assert byte_bpe.join_pieces(lists[1:4], pieces).to_pylist() == joined[1:4]
+    assert byte_bpe.join_pieces(lists[:0], pieces).to_pylist() == []
+    with pytest.raises(ValueError):
+        byte_bpe.join_pieces(pa.array([[2]], pa.list_(pa.int32())), pieces)
