@@ -9,6 +9,7 @@ the ids stand for.
 from __future__ import annotations
 
 import re
+import string
 from array import array
 from base64 import b64decode
 from functools import lru_cache
@@ -67,11 +68,11 @@ def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class BytePairEncoder:
     """Encodes texts by the ranks of a rank file; remembers frequent pieces."""
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, rank_file: bytes):
         self.ranks = read_ranks(rank_file)
-        self.split = regex.compile(pattern).findall
+        self.split = regex.compile(SPLIT_PATTERN).findall
         self.pieces = WordTable(self._piece, 200_000)
-        self.after_space = WordTable(self._after_space)
+        self.after_space = WordTable(self._after_space, 1_000_000)
 
     def _piece(self, piece: str) -> bytes:
         return array("i", merge_by_rank(piece.encode(), self.ranks)).tobytes()
@@ -79,6 +80,9 @@ class BytePairEncoder:
     def _after_space(self, rest: str) -> bytes:
         if rest.isascii() and rest.isalpha():  # one piece in any case
             return self._piece(" " + rest)
+        stem = rest.rstrip(string.punctuation)
+        if len(stem) < len(rest) and stem.isalpha():
+            return self.after_space[stem] + self.pieces[rest[len(stem):]]
         return self.pieces.join(self.split(" " + rest))
 
     def encode(self, text: str | None) -> bytes:
@@ -92,8 +96,8 @@ class BytePairEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(rank_file: bytes, pattern: str) -> BytePairEncoder:
-    return BytePairEncoder(rank_file, pattern)
+def _encoder(rank_file: bytes) -> BytePairEncoder:
+    return BytePairEncoder(rank_file)
 
 
 @lru_cache(maxsize=2)
@@ -117,13 +121,13 @@ def join_pieces(lists: pa.ListArray, pieces: pa.LargeBinaryArray) -> pa.LargeBin
     return pc.if_else(lists.is_valid(), joined, None) if lists.null_count else joined
 
 
-def token_ids(spark: SparkSession, text: str | Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+def token_ids(spark: SparkSession, text: str | Column, rank_file: bytes) -> Column:
     """Ids of each text as an array of integers; an empty array for a null or empty text."""
     shared = spark.sparkContext.broadcast(rank_file)  # a vocabulary file: a few MB at most
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(shared.value, pattern)
+        encoder = _encoder(shared.value)
         return id_lists([encoder.encode(text.as_py()) for text in texts])
 
     return encode(text)

@@ -6,6 +6,7 @@ as UTF-8 bytes, so lower-casing them changes the letters A to Z only.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+PUNCTUATION = string.punctuation.encode()
 
 
 class WordTable(dict):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from hubcast.llm.text import WordTable
+from hubcast.llm.text import PUNCTUATION, WordTable
 from hubcast.sources.hub_tables import small
 
 # Byte counts of the four values that a control byte describes.
@@ -50,11 +50,19 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 class _WordEncoder:
-    """Ids of texts by a tokenizer that drops white space, so words can be encoded one by one."""
+    """Ids of texts by a tokenizer that lower-cases, drops white space and splits letters from punctuation, so words can be encoded one by one."""
 
     def __init__(self, tokenizer: str):
-        encode = Tokenizer.from_str(tokenizer).encode
-        self.words = WordTable(lambda word: array("I", encode(word.decode(), add_special_tokens=False).ids).tobytes(), 1_000_000)
+        self.whole = Tokenizer.from_str(tokenizer)
+        self.letters = Tokenizer(self.whole.model)  # lower-case ASCII letters need no preparation
+        self.words = WordTable(self._word, 1_000_000)
+
+    def _word(self, word: bytes) -> bytes:
+        stem = word.rstrip(PUNCTUATION)
+        if len(stem) < len(word) and stem.decode().isalpha():
+            return self.words[stem] + self.words[word[len(stem):]]
+        tokenizer = self.letters if word.isalpha() and word.islower() else self.whole
+        return array("I", tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         raw = (text or "").encode()
@@ -82,6 +90,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
                       block_ids: int = 1_000_000) -> None:
     """Encode ``docs`` with the tokenizer in the JSON text ``tokenizer`` and write its ids below ``path``.
 
+    The tokenizer must lower-case, drop white space and split letters from punctuation.
     ``end_id`` follows the ids of each document.  A block closes with the
     document that takes it past ``block_ids`` ids.
     """

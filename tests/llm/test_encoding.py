@@ -44,6 +44,16 @@ def test_any_text_splits_as_in_the_library(library, text):
     assert np.frombuffer(_encoder.encode(text), np.int32).tolist() == library.encode_ordinary(text)
 
 
+_word_encoder = token_files._WordEncoder(WORDS)
+_tokenizer = Tokenizer.from_str(WORDS)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.text(alphabet=st.one_of(st.sampled_from(" \n\tabS1'!.,;<|>é\u0301"), st.characters(exclude_categories=["Cs"])), max_size=60))
+def test_word_by_word_ids_equal_those_of_the_whole_text(text):
+    assert np.frombuffer(_word_encoder.encode(text), "<u4").tolist() == _tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @given(st.lists(st.integers(0, 2**32 - 1)))
 def test_packed_values_come_back(values):
     values = np.array(values, np.uint32)
