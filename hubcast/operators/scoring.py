@@ -23,14 +23,14 @@ BASELINE_MODEL = "hubcore-flatline"
 CLAMP = 10.0
 
 
-def join_truth(forecasts: DataFrame, truth: DataFrame, keep=None) -> DataFrame:
+def join_truth(forecasts: DataFrame, truth: DataFrame, keep=None, sources=None) -> DataFrame:
     """Quantile rows of current submissions paired with their observed truth.
 
     ``forecasts`` is raw ``model_output``; ``truth`` is raw ``target_truth``.
     Median rows, unparseable levels and rows without truth are dropped.
     ``keep`` optionally narrows the current rows (say, to one origin); it is
     applied after each file's newest upload is found over all its rows, and
-    reaches the scan.
+    reaches the scan.  ``sources`` names the truth source, or several, of each target.
     """
     wanted = F.col("output_type") == "quantile"
     if keep is not None:
@@ -42,7 +42,7 @@ def join_truth(forecasts: DataFrame, truth: DataFrame, keep=None) -> DataFrame:
         .withColumn("level", level_number(F.col("output_type_id")))
         .where(F.col("level").isNotNull())
     )
-    observed = evaluation_truth(truth).select(
+    observed = evaluation_truth(truth, sources).select(
         "target", "location", F.col("truth_date").alias("target_end_date"), F.col("value").alias("truth")
     )
     return rows.join(observed, ["target", "location", "target_end_date"], "inner").select(
@@ -167,13 +167,13 @@ LEADERBOARD_COLUMNS = TASK + [
 ]
 
 
-def leaderboard(forecasts: DataFrame, truth: DataFrame, baseline: str = BASELINE_MODEL, keep=None) -> DataFrame:
+def leaderboard(forecasts: DataFrame, truth: DataFrame, baseline: str = BASELINE_MODEL, keep=None, sources=None) -> DataFrame:
     """Join, score, reshape, compare, count and rank: the published score table.
 
-    ``keep`` narrows the scored rows as in :func:`join_truth`; contests never
+    ``keep`` and ``sources`` narrow the scored rows and pick the truth as in :func:`join_truth`; contests never
     span origins, so narrowing to whole origins leaves their rows unchanged.
     """
-    scores = weighted_interval_score(join_truth(forecasts, truth, keep))
+    scores = weighted_interval_score(join_truth(forecasts, truth, keep, sources))
     return (
         scores_long(scores)
         .transform(lambda d: relative_skill(d, baseline))

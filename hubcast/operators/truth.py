@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hubcast.session import cut_lineage
+
 # Which source a target is evaluated against.
 EVALUATION_SOURCES = {
     "ILI incidence": "sentinel_feed",
@@ -24,24 +28,30 @@ def nan_to_null(value) -> "F.Column":
     return F.when(~F.isnan(value), value)
 
 
-def latest_snapshots(truth: DataFrame) -> DataFrame:
+def latest_snapshots(truth: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Rows of the newest snapshot per (data_source, target): each source's latest file.
 
-    The newest date is a partial aggregate joined back with a left semi join.
+    With ``as_of``, the newest one that existed on that day, or the oldest one if all are
+    younger: the values with the fewest later revisions.  The dates are found first and
+    reach the scan as a filter, so older snapshots are not read.
     """
-    newest = truth.groupBy(*SNAPSHOT_KEY).agg(F.max("snapshot_date").alias("snapshot_date"))
-    return truth.join(newest, SNAPSHOT_KEY + ["snapshot_date"], "left_semi")
+    day = F.col("snapshot_date")
+    chosen = F.max(day) if as_of is None else F.coalesce(F.max(F.when(day <= F.lit(as_of), day)), F.min(day))
+    chosen = cut_lineage(truth.groupBy(*SNAPSHOT_KEY).agg(chosen.alias("snapshot_date")))
+    dates = [row[0] for row in chosen.select("snapshot_date").distinct().collect()]
+    return truth.where(day.isin(dates)).join(chosen, SNAPSHOT_KEY + ["snapshot_date"], "left_semi")
 
 
-def evaluation_truth(truth: DataFrame, sources: dict[str, str] | None = None) -> DataFrame:
+def evaluation_truth(truth: DataFrame, sources: dict[str, str | list[str]] | None = None) -> DataFrame:
     """One observed value per (target, location, truth_date) for scoring and the baseline.
 
-    Each target is read from its evaluation source's latest snapshot; NULL and
-    NaN values are dropped and a key with differing values keeps the largest.
+    Each target is read from the latest snapshot of its evaluation source, or of each of
+    several; NULL and NaN values are dropped and a key with differing values keeps the largest.
     """
-    sources = sources or EVALUATION_SOURCES
-    pairs = F.create_map(*[F.lit(x) for kv in sources.items() for x in kv])
-    picked = truth.where(F.col("data_source") == pairs[F.col("target")])
+    wanted = F.lit(False)
+    for target, names in (sources or EVALUATION_SOURCES).items():
+        wanted |= (F.col("target") == target) & F.col("data_source").isin(names)
+    picked = truth.where(wanted)
     return (
         latest_snapshots(picked)
         .where(present(F.col("value")))

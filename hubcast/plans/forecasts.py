@@ -33,9 +33,9 @@ def latest_origin(spark: SparkSession, folder: str) -> DataFrame:
     return submissions.latest_origin(_forecasts(spark, folder))
 
 
-def drop_extreme_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+def drop_extreme_forecasts(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Forecast rows without the model-location groups holding a missing or implausible value."""
-    return submissions.drop_extreme_forecasts(_forecasts(spark, folder))
+    return submissions.drop_extreme_forecasts(_forecasts(spark, folder), **options)
 
 
 def current_round(spark: SparkSession, folder: str, horizons=None) -> DataFrame:

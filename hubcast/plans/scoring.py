@@ -33,9 +33,9 @@ def scores_long(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.scores_long(weighted_interval_score(spark, folder))
 
 
-def relative_skill(spark: SparkSession, folder: str) -> DataFrame:
+def relative_skill(spark: SparkSession, folder: str, baseline: str = scoring.BASELINE_MODEL) -> DataFrame:
     """Each model's score against the baseline model's in the same contest, as a log2 ratio."""
-    return scoring.relative_skill(scores_long(spark, folder))
+    return scoring.relative_skill(scores_long(spark, folder), baseline)
 
 
 def count_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,10 +72,13 @@ def publish_scores(board: DataFrame, root: str) -> DataFrame:
     return written
 
 
-def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Score table of every model, written as latest table and dated snapshot."""
+def leaderboard(spark: SparkSession, folder: str, baseline: str = scoring.BASELINE_MODEL, sources=None) -> DataFrame:
+    """Score table of every model, written as latest table and dated snapshot.
+
+    ``sources`` names the truth source, or several, of each target.
+    """
     forecasts, truth = _inputs(spark, folder)
-    board = scoring.leaderboard(forecasts, truth)
+    board = scoring.leaderboard(forecasts, truth, baseline, sources=sources)
     return publish_scores(board, run_folder(spark, "leaderboard"))
 
 

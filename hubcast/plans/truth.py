@@ -86,9 +86,9 @@ def indicator_by_age(spark: SparkSession, folder: str, indicator: str = "ILIcons
                                indicator, pathogen, scale, convention)
 
 
-def influenza_positivity(spark: SparkSession, folder: str) -> DataFrame:
-    """Influenza test positivity per network, country and week."""
-    return sv.positivity(table(spark, folder, "virology_reports"))
+def influenza_positivity(spark: SparkSession, folder: str, pathogen: str = "Influenza", subtype: str = "total") -> DataFrame:
+    """Test positivity per network, country and week; of influenza unless another pathogen is named."""
+    return sv.positivity(table(spark, folder, "virology_reports"), pathogen, subtype)
 
 
 def ili_plus(spark: SparkSession, folder: str, convention: str = "iso") -> DataFrame:
