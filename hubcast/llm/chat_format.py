@@ -52,10 +52,12 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         before, left = left, paths.where("up is not null").count()
         if left in (0, before):  # done, or only circles are left
             break
-        levels.append(paths.where("up is not null").select("conversation", "message", "up"))
-        paths = cut_lineage(paths.alias("a").join(paths.alias("p"), at("p", "up"), "left").select(
+        open_paths = paths.where("up is not null")  # the others have reached their root
+        levels.append(open_paths.select("conversation", "message", "up"))
+        longer = open_paths.alias("a").join(paths.alias("p"), at("p", "up"), "left").select(
             "a.conversation", "a.message", "p.up", (F.col("a.score") + F.coalesce("p.score", F.lit(0.0))).alias("score"),
-            (F.col("a.depth") + F.coalesce("p.depth", F.lit(0))).alias("depth")))
+            (F.col("a.depth") + F.coalesce("p.depth", F.lit(0))).alias("depth"))
+        paths = cut_lineage(paths.where("up is null").union(longer))
     whole = paths.where("up is null")
     leaves = whole.alias("a").join(parents.alias("p"), at("p", "message"), "left_anti")
     ranked = leaves.withColumn("branch", F.row_number().over(Window.partitionBy("conversation").orderBy(F.desc(F.col("score") / F.col("depth")), "message")))
