@@ -1,11 +1,12 @@
 """Scores of texts under a bigram model whose counts live in a log-frequency Bloom filter.
 
 Exact counts of all training words give a plain add-one score.  The model itself keeps
-counts in one bit array of fixed size: an n-gram seen c times is entered with the
-levels 1 to 1 + log2(c), and a reader asks for level after level until one is
-missing, which gives the count to within a factor of two.  The array is split into segments
-by hash; each task fills the segments it holds from the most frequent n-gram down until
-they are half full, so the array keeps its size and its error rate on any corpus.
+counts in bit arrays: an n-gram seen c times is entered with the levels 1 to 1 + log2(c), and
+a reader asks for level after level until one is missing, which gives the count to within a
+factor of two.  Every word and pair is entered, those seen once too.  The filter is split into
+segments by hash, and each is as long as its own n-grams need to fill half of it, so the
+filter grows with the corpus and its error rate stays: one in 16 n-grams that were never seen passes for
+seen.  A filter too large for a task's memory is read in parts, one after the other.
 
 Words are told apart by 64-bit hashes.  Each text ends with one end token, which is all
 that a null or empty text has.
@@ -16,10 +17,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,89 +40,121 @@ def tokens(text: str | None) -> np.ndarray:
     return np.concatenate([word_hashes(lower_words(text)), _END])
 
 
-def _counted(docs: DataFrame, text: str, grams) -> DataFrame:
-    """How often each hash that ``grams`` makes of a text's tokens occurs; counted per task first."""
+def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``gram`` (hash of a token) and ``n`` over all ``docs``; counted per task first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "text", 24_000_000):
-            values, counts = np.unique(np.concatenate([grams(tokens(body.as_py())) for body in batch.column("text")]), return_counts=True)
+            values, counts = np.unique(np.concatenate([tokens(body.as_py()) for body in batch.column("text")]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts, pa.int64())], ["gram", "n"])
 
-    return docs.select(F.col(text).alias("text")).mapInArrow(count, "gram long, n long")
+    return docs.select(F.col(text).alias("text")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``gram`` (hash of a token) and ``n`` over all ``docs``."""
-    return _counted(docs, text, lambda x: x).groupBy("gram").agg(F.sum("n").alias("n"))
+def _owners(grams: np.ndarray) -> np.ndarray:
+    """Segment of each n-gram."""
+    return (grams & np.uint64(SEGMENTS - 1)).astype(np.int64)
+
 
+def _packed_counts(docs: DataFrame, text: str) -> DataFrame:
+    """Words and pairs of adjacent words by ``segment``: rows of many ``grams`` (64-bit hashes) and how often each was seen (``n``, 32-bit)."""
+    def packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+        offsets = (np.append(0, ends) * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
-def pair_counts(docs: DataFrame, text: str = "text", min_count: int = 2) -> DataFrame:
-    """``gram`` (hash of two adjacent tokens) and ``n`` for the pairs seen ``min_count`` times or more."""
-    pairs = _counted(docs, text, lambda x: shingle_hashes(x, 2))
-    return pairs.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches, "text", 24_000_000):
+            each = [tokens(body.as_py()) for body in batch.column("text")]
+            grams, counts = np.unique(np.concatenate([*each, *[shingle_hashes(found, 2) for found in each]]), return_counts=True)
+            order = np.argsort(_owners(grams).astype(np.uint16), kind="stable")
+            sizes = np.bincount(_owners(grams), minlength=SEGMENTS)
+            used = np.flatnonzero(sizes)
+            ends = np.cumsum(sizes[used])
+            yield pa.RecordBatch.from_arrays([pa.array(used), packed(grams[order], ends), packed(counts[order].astype(np.int32), ends)], ["segment", "grams", "n"])
 
+    return docs.select(F.col(text).alias("text")).mapInArrow(count, "segment long, grams binary, n binary")
 
-def _positions(grams: np.ndarray, level: int, bits: int) -> np.ndarray:
-    """Bits of each n-gram (rows) for one level, within its segment of ``bits`` bits."""
+
+def _positions(grams: np.ndarray, level: int, bits: int | np.ndarray) -> np.ndarray:
+    """Bits of each n-gram (columns) for one level, within its segment of ``bits`` bits."""
     mixed = (grams ^ np.array([level], np.uint64) * _LEVEL) * _SPREAD
     mixed ^= mixed >> np.uint64(32)
     step = (mixed * _LEVEL) >> np.uint64(33) | np.uint64(1)
-    return ((mixed >> np.uint64(7)) + np.arange(PROBES, dtype=np.uint64)[:, None] * step) % np.uint64(bits)
+    return ((mixed >> np.uint64(7)) + np.arange(PROBES, dtype=np.uint64)[:, None] * step) % np.asarray(bits, np.uint64)
+
+
+def _filled(grams: np.ndarray, counts: np.ndarray) -> bytes:
+    """A segment that its n-grams fill by half; one that is named several times counts as the sum."""
+    grams, at = np.unique(grams, return_inverse=True)
+    levels = 1 + np.log2(np.bincount(at, counts)).astype(np.int64)
+    bits = np.zeros(8 * math.ceil(levels.sum() * PROBES / math.log(2) / 8), bool)
+    for level in range(1, int(levels.max()) + 1):
+        bits[_positions(grams[levels >= level], level, len(bits))] = True
+    return np.packbits(bits, bitorder="little").tobytes()
 
 
 @dataclass(frozen=True)
-class CountFilter:
-    """``bits``: a row of bytes per segment."""
+class FilterPart:
+    """Some segments in a row: ``bits`` holds their bytes, and segment i of them has those from ``edges[i]`` to ``edges[i + 1]``."""
 
     bits: np.ndarray
+    edges: np.ndarray
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Approximate count of each n-gram; 0 for one that was never entered."""
-        flat, width = self.bits.reshape(-1), self.bits.shape[1]
-        start = (grams % np.uint64(SEGMENTS)) * np.uint64(width)
+    def counts(self, grams: np.ndarray, segments: np.ndarray) -> np.ndarray:
+        """Approximate count of each n-gram, given its segment's place in this part; 0 for one that was never entered."""
+        start, width = self.edges[segments].astype(np.uint64), 8 * np.diff(self.edges)[segments].astype(np.uint64)
         levels = np.zeros(len(grams), np.int64)
         left = np.arange(len(grams))
         level = 1
         while len(left):
-            at = _positions(grams[left], level, width * 8)
+            at = _positions(grams[left], level, width[left])
             there = np.ones(len(left), bool)
             for row in at:
-                there &= (flat[start[left] + (row >> np.uint64(3))] >> (row & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                there &= (self.bits[start[left] + (row >> np.uint64(3))] >> (row & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             left = left[there]
             levels[left] = level
             level += 1
         return np.where(levels > 0, 0.75 * 2.0**levels - 0.5, 0.0)  # the middle of 2^(level-1) .. 2^level - 1
 
 
-def build_filter(counts: DataFrame, size: int = 1 << 25) -> CountFilter:
-    """A filter of ``size`` bytes with the n-grams of ``counts``; that size is all that reaches the driver."""
-    width = size // SEGMENTS
+@dataclass(frozen=True)
+class CountFilter:
+    """``parts``: a broadcast ``FilterPart`` for every ``step`` segments."""
 
-    def packed(segment: int, bits: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([segment], pa.int64()), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["segment", "bits"])
+    parts: list[Broadcast]
+    step: int
 
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        """Approximate count of each n-gram; 0 for one that was never entered."""
+        owners = _owners(grams)
+        found = np.zeros(len(grams))
+        for i, part in enumerate(self.parts):
+            mine = np.flatnonzero(owners // self.step == i)
+            found[mine] = part.value.counts(grams[mine], owners[mine] - i * self.step)
+            if len(self.parts) > 1:
+                vars(part).pop("_value", None)  # a broadcast keeps what it has read; the next use reads this part again
+        return found
+
+
+def build_filter(docs: DataFrame, text: str = "text", size: int = 1 << 25) -> CountFilter:
+    """A filter with every word and pair of ``docs``, in parts of about ``size`` bytes, which pass through the driver one by one."""
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment, bits = None, np.zeros(width * 8, bool)
-        for batch in batches:
-            grams, counts, owners = (batch.column(i).to_numpy() for i in range(3))
-            for part in np.split(np.arange(len(owners)), np.flatnonzero(np.diff(owners)) + 1):
-                if len(part) and owners[part[0]] != segment:
-                    if segment is not None:
-                        yield packed(segment, bits)
-                    segment, bits = int(owners[part[0]]), np.zeros(width * 8, bool)
-                if not len(part) or bits.mean() >= 0.5:
-                    continue
-                levels = 1 + np.log2(counts[part]).astype(np.int64)
-                for level in range(1, int(levels.max()) + 1):
-                    bits[_positions(grams[part][levels >= level].view(np.uint64), level, width * 8)] = True
-        if segment is not None:
-            yield packed(segment, bits)
-
-    owner = F.col("gram").bitwiseAND(F.lit(SEGMENTS - 1)).alias("segment")
-    rows = counts.select("gram", "n", owner).repartition("segment").sortWithinPartitions("segment", F.desc("n")).mapInArrow(fill, "segment long, bits binary").toArrow()
-    bits = np.zeros((SEGMENTS, width), np.uint8)
-    for segment, data in zip(rows.column("segment").to_pylist(), rows.column("bits")):
-        bits[segment] = np.frombuffer(data.as_py(), np.uint8)
-    return CountFilter(bits)
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)))
+        for segment, same in groupby(rows, lambda row: row[0]):
+            _, grams, counts = zip(*same)
+            bits = _filled(*[np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in column]) for column, kind in ((grams, np.uint64), (counts, np.int32))])
+            yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([bits], pa.binary())], ["segment", "bits"])
+
+    filled = cut_lineage(_packed_counts(docs, text).repartition("segment").sortWithinPartitions("segment").mapInArrow(fill, "segment long, bits binary"))
+    total = filled.agg(F.coalesce(F.sum(F.octet_length("bits")), F.lit(0))).first()[0]
+    step = math.ceil(SEGMENTS / max(1, math.ceil(total / size)))
+    parts = []
+    for first in range(0, SEGMENTS, step):
+        rows = filled.where(F.col("segment").between(first, first + step - 1)).toArrow()
+        found = dict(zip(rows.column("segment").to_pylist(), rows.column("bits").to_pylist()))
+        segments = [found.get(first + i, b"\0") for i in range(step)]
+        part = FilterPart(np.frombuffer(b"".join(segments), np.uint8), np.cumsum([0, *map(len, segments)]))
+        parts.append(docs.sparkSession.sparkContext.broadcast(part))
+    return CountFilter(parts, step)
 
 
 def score(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", frequent: int = 300_000, prior: float = 3000.0,
@@ -129,8 +164,8 @@ def score(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str =
     Both scores are log10 probabilities of the whole text.  ``base_score`` takes each
     token by its exact count in ``training``, plus one.  ``score`` mixes the pair
     counts of the filter with that, which weighs as much as ``prior`` sightings.  Exact counts of the
-    ``frequent`` most frequent words travel to the tasks; texts send only their other
-    words to be joined with the rest.
+    ``frequent`` most frequent words travel to the tasks; ``score`` takes those of other words from the
+    filter where they come first in a pair, and for ``base_score`` texts send them to be joined with the rest.  A task holds about ``size`` bytes of the filter at once.
     """
     spark = docs.sparkSession
     words = cut_lineage(word_counts(training, text))
@@ -139,7 +174,7 @@ def score(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str =
     grams = top.column("gram").to_numpy().view(np.uint64)
     order = np.argsort(grams)
     known = spark.sparkContext.broadcast((grams[order], top.column("n").to_numpy()[order]))  # at most ``frequent`` pairs of numbers
-    counts = spark.sparkContext.broadcast(build_filter(words.union(pair_counts(training, text)), size))  # ``size`` bytes
+    model = build_filter(training, text, size)
     floor = math.log10(total + distinct + 1)
 
     def look_up(found: np.ndarray) -> np.ndarray:
@@ -156,14 +191,16 @@ def score(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str =
         found, sizes = np.concatenate(each), np.array(list(map(len, each)))
         starts = np.cumsum(sizes) - sizes
         exact = look_up(found)
+        rare = exact == 0
+        asked = model.counts(np.concatenate([found[rare], shingle_hashes(found, 2)]))
+        seen = exact.astype(np.float64)
+        seen[rare] = asked[:rare.sum()]
         single = (exact + 1) / (total + distinct + 1)
-        context = exact[:-1].astype(np.float64)
-        context[context == 0] = counts.value.counts(found[:-1][context == 0])
-        pairs = np.minimum(counts.value.counts(shingle_hashes(found, 2)), context)
+        context = seen[:-1]
+        pairs = np.minimum(asked[rare.sum():], context)
         chance = single.copy()
         chance[1:] = (pairs + prior * single[1:]) / (context + prior)
         chance[starts] = single[starts]  # nothing comes before the first token
-        rare = exact == 0
         summed = lambda values: np.add.reduceat(values, starts)
         lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(summed(rare.astype(np.int64)))), pa.int32()), pa.array(found[rare].view(np.int64)))
         return pa.StructArray.from_arrays([pa.array(sizes), pa.array(summed((~rare).astype(np.int64))), pa.array(summed(np.where(rare, 0.0, np.log10(exact + 1.0)))),

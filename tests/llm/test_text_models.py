@@ -61,6 +61,20 @@ def test_base_score_is_exact_and_the_model_knows_its_pairs(spark, documents):
     assert ngram_filter.score(ordered.limit(0), training).count() == 0
 
 
+def test_filter_grows_with_its_ngrams_and_holds_all(documents):
+    texts = [" ".join(f"w{i}" for i in range(start, start + 5000)) for start in range(0, 40_000, 5000)]
+    model = ngram_filter.build_filter(documents([*texts, texts[0]]), size=1 << 14)
+    held = sum(len(part.value.bits) for part in model.parts)
+    assert len(model.parts) > 3 and max(len(part.value.bits) for part in model.parts) < 1 << 15
+    for i, text in enumerate(texts):
+        found = ngram_filter.tokens(text)
+        assert (model.counts(np.concatenate([found[:-1], ngram_filter.shingle_hashes(found, 2)])) >= (1 if i else 2)).all()
+    fresh = ngram_filter.tokens(" ".join(f"x{i}" for i in range(20_000)))
+    assert (model.counts(fresh) > 0).mean() < 0.08
+    half = ngram_filter.build_filter(documents(texts[:4]), size=1 << 14)
+    assert 1.7 < held / sum(len(part.value.bits) for part in half.parts) < 2.5
+
+
 # All addresses and numbers below are made up for the test.
 def test_personal_data(spark, documents):
     texts = [None, "", "mail a.b@c-d.example.org, @x.y or a@b", "ip 1.2.3.4 and 1.2.3.256 and 10.0.0.1.5", "card 4111 1111 1111 1111 or 4111111111111112",
