@@ -165,7 +165,7 @@ def score(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str =
     token by its exact count in ``training``, plus one.  ``score`` mixes the pair
     counts of the filter with that, which weighs as much as ``prior`` sightings.  Exact counts of the
     ``frequent`` most frequent words travel to the tasks; ``score`` takes those of other words from the
-    filter where they come first in a pair, and for ``base_score`` texts send them to be joined with the rest.  A task holds about ``size`` bytes of the filter at once.
+    filter, and for ``base_score`` texts send them to be joined with the rest.  A task holds about ``size`` bytes of the filter at once.
     """
     spark = docs.sparkSession
     words = cut_lineage(word_counts(training, text))
@@ -195,7 +195,7 @@ def score(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str =
         asked = model.counts(np.concatenate([found[rare], shingle_hashes(found, 2)]))
         seen = exact.astype(np.float64)
         seen[rare] = asked[:rare.sum()]
-        single = (exact + 1) / (total + distinct + 1)
+        single = (seen + 1) / (total + distinct + 1)
         context = seen[:-1]
         pairs = np.minimum(asked[rare.sum():], context)
         chance = single.copy()

@@ -75,6 +75,13 @@ def test_filter_grows_with_its_ngrams_and_holds_all(documents):
     assert 1.7 < held / sum(len(part.value.bits) for part in half.parts) < 2.5
 
 
+def test_model_knows_words_beyond_the_most_frequent(documents):
+    training = documents(["often " * 200 + "seldom " * 60 + "once"])
+    for size in (1 << 20, 8):
+        got = {row.doc_id: row.score for row in ngram_filter.score(documents(["often", "seldom", "unseen"]), training, frequent=1, size=size).collect()}
+        assert got[0] > got[1] > got[2] + 1
+
+
 # All addresses and numbers below are made up for the test.
 def test_personal_data(spark, documents):
     texts = [None, "", "mail a.b@c-d.example.org, @x.y or a@b", "ip 1.2.3.4 and 1.2.3.256 and 10.0.0.1.5", "card 4111 1111 1111 1111 or 4111111111111112",
