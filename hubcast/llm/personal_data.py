@@ -4,7 +4,8 @@ Patterns find the well-formed ones.  The same number or address often occurs aga
 form that no pattern accepts, such as a phone number without its country code.  A skip-chain
 conditional random field finds those: the candidates of a text form a chain, distant
 candidates with the same digits or letters are linked as well, and messages along all links settle on
-consistent labels.  Labels found by pattern are fixed, and the field adds to them.
+consistent labels.  Labels found by pattern are fixed, and the field adds to them.  Each repeat is
+also linked to an occurrence that a pattern found, so their number does not matter.
 
 Offsets count code points.  A null text has no personal data.
 """
@@ -138,13 +139,19 @@ class Field:
         chances = np.array([sum((self.clues.get(clue, np.zeros(_NONE + 1)) for clue in enumerate(node.clues)), np.zeros(_NONE + 1)) for node in nodes])
         chances = np.clip(chances - chances[:, _NONE:], -3.0, 3.0)
         chances[:, _NONE] = self.doubt
+        sure = {node.same: i for i, node in reversed([*enumerate(nodes)]) if node.label is not None}
         last: dict[str, int] = {}
         links = []
         for i, node in enumerate(nodes):
+            if i and nodes[i - 1].same != node.same:
+                links.append((i - 1, i, self.next))
+            if i == sure.get(node.same):
+                continue
+            if node.label is None and node.same in sure:
+                # A link to a fixed label always says the same, so it needs no messages.
+                chances[i, nodes[sure[node.same]].label] += self.repeat
             if node.same in last:
                 links.append((last[node.same], i, self.repeat))
-            if i and last.get(node.same) != i - 1:
-                links.append((i - 1, i, self.next))
             last[node.same] = i
         ends = np.array([link[:2] for link in links], np.int64).reshape(-1, 2)
         labels = infer(chances, fixed, ends, np.array([link[2] for link in links]))

@@ -97,6 +97,16 @@ def test_personal_data(spark, documents):
 
 def test_quality_rules(spark, documents):
     vocabulary = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+@pytest.mark.parametrize("repeats", [1, 2, 10, 100, 400])
+@pytest.mark.parametrize("clue", [0.0, -1.5, 3.0])
+def test_every_repeat_of_a_number_is_found(repeats, clue):
+    clues = {(1, "call"): np.array([0.0, 0.0, 0.0, clue, 0.0])}
+    for before in {0, repeats // 2, repeats}:
+        text = "call 212 555-0100 or 887 555 0000 12, " * before + "call +1 (212) 555-0100, " + "call 212 555-0100, " * (repeats - before)
+        added = personal_data.Field(clues).added(text, personal_data.well_formed(text))
+        assert [text[start:end] for _, start, end in added] == ["212 555-0100"] * repeats
+
+
     junk = "".join(chr(RANDOM.randint(0x13000, 0x13400)) + " " * (i % 5 == 0) for i in range(600))
     texts = [None, "", "a b c\na b c\n \n \nx #|", "too few", "same words " * 40, junk, *[" ".join(str(RANDOM.choice(ENGLISH)) + RANDOM.choice("abcdefgh") for _ in range(150)) for _ in range(40)]]
     measured = documents(texts).select("doc_id", fertility.measures(spark, "text", vocabulary).alias("x")).select("doc_id", "x.*")
