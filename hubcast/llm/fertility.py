@@ -3,7 +3,10 @@
 Texts in a language and spelling that the vocabulary knows need few tokens, hardly
 fall back to single bytes, and use their tokens evenly.  Measures far outside the
 band that most texts of the same script keep are signs of junk.  The bands come from
-all texts.  Two plain rules come first: too few words, and too many words that repeat
+all distinct texts, and end at a fixed distance from the median, which junk moves little as long as
+most texts are sound.  Scripts with few texts, and those without a name here, have no
+median to trust and are held to fixed limits; that rejects texts that the vocabulary can mostly spell in bytes only.
+Two plain rules come first: too few words, and too many words that repeat
 in three-word windows.
 
 A null text has no words and fails the first rule.
@@ -25,6 +28,9 @@ from hubcast.llm.text import WHITE_SPACE, WordTable, shingle_hashes, word_hashes
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
+# Farthest that a band may reach below and above the median, and the limits of scripts without a band.
+REACH = {"chars_per_token": (1.5, 3.0), "byte_share": (1.0, 0.2), "token_entropy": (0.3, 1.0)}
+LIMITS = {"chars_per_token": (0.3, 12.0), "byte_share": (0.0, 0.5), "token_entropy": (0.3, 1.0)}
 
 
 class _Pieces:
@@ -102,17 +108,22 @@ def measures(spark: SparkSession, text: str | Column, vocabulary: bytes) -> Colu
     return measured(text)
 
 
-def bands(measured: DataFrame, width: float = 4.0) -> DataFrame:
+def bands(measured: DataFrame, width: float = 4.0, min_texts: int = 20) -> DataFrame:
     """By script: the lowest and highest value of each measure that is still usual.
 
     A band reaches ``width`` times the distance from the median to the outer
-    deciles beyond the median, on either side.
+    deciles beyond the median, on either side, but no farther than ``REACH``.  Texts with
+    the same counts and measures are copies and count once.  ``LIMITS`` hold for scripts of fewer than ``min_texts`` texts
+    and for ``other``.
     """
-    middle = measured.groupBy("script").agg(*[F.percentile_approx(name, [0.1, 0.5, 0.9], 1000).alias(name) for name in MEASURES])
+    distinct = measured.select("script", *COUNTS, "n_tokens", *MEASURES).distinct()
+    middle = distinct.groupBy("script").agg(F.count("*").alias("texts"), *[F.percentile_approx(name, [0.1, 0.5, 0.9], 1000).alias(name) for name in MEASURES])
     low, mid, high = (lambda name, i=i: F.element_at(name, i) for i in (1, 2, 3))
+    trusted = (F.col("texts") >= min_texts) & (F.col("script") != NAMES[0])
     return middle.select("script", *[
-        (mid(name) + width * (edge(name) - mid(name)) + sign * F.lit(0.02)).alias(f"{name}_{side}")
-        for name in MEASURES for side, edge, sign in (("low", low, -1), ("high", high, 1))])
+        F.when(trusted, mid(name) + sign * F.least(width * F.abs(edge(name) - mid(name)) + 0.02, F.lit(REACH[name][i])))
+        .otherwise(LIMITS[name][i]).alias(f"{name}_{side}")
+        for name in MEASURES for i, (side, edge, sign) in enumerate((("low", low, -1), ("high", high, 1)))])
 
 
 def verdicts(measured: DataFrame, width: float = 4.0, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:

@@ -95,8 +95,6 @@ def test_personal_data(spark, documents):
     assert rows[0].masked is None and rows[4].masked == "card [CARD] or 4111111111111112"
 
 
-def test_quality_rules(spark, documents):
-    vocabulary = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
 @pytest.mark.parametrize("repeats", [1, 2, 10, 100, 400])
 @pytest.mark.parametrize("clue", [0.0, -1.5, 3.0])
 def test_every_repeat_of_a_number_is_found(repeats, clue):
@@ -109,9 +107,23 @@ def test_every_repeat_of_a_number_is_found(repeats, clue):
 
     junk = "".join(chr(RANDOM.randint(0x13000, 0x13400)) + " " * (i % 5 == 0) for i in range(600))
     texts = [None, "", "a b c\na b c\n \n \nx #|", "too few", "same words " * 40, junk, *[" ".join(str(RANDOM.choice(ENGLISH)) + RANDOM.choice("abcdefgh") for _ in range(150)) for _ in range(40)]]
+def test_quality_rules(spark, documents):
+    vocabulary = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     measured = documents(texts).select("doc_id", fertility.measures(spark, "text", vocabulary).alias("x")).select("doc_id", "x.*")
     got = {row.doc_id: row for row in fertility.verdicts(measured).collect()}
     assert [got[2][name] for name in fertility.COUNTS] == [8, 9, 2, 1, 6]
     assert [got[i].base_failed for i in range(6)] == [True] * 5 + [False]
     assert all(got[i].kept for i in range(6, len(texts)))
     assert len(got) == len(texts)
+    assert not got[5].kept
+
+
+@pytest.mark.parametrize("copies", [True, False])
+def test_junk_is_rejected_when_a_third_of_the_texts_is_junk(spark, documents, copies):
+    vocabulary = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    sound = lambda: " ".join(RANDOM.choice(ENGLISH) + RANDOM.choice("abcdefgh") for _ in range(150))
+    # Corrupted on purpose: a character that no vocabulary has after every other word.
+    junk = lambda: " ".join(word + chr(RANDOM.randint(0x13000, 0x13400)) * (i % 2) for i, word in enumerate(sound().split()))
+    spoilt = [junk()] * 30 if copies else [junk() for _ in range(30)]
+    measured = documents([sound() for _ in range(60)] + spoilt).select("doc_id", fertility.measures(spark, "text", vocabulary).alias("x")).select("doc_id", "x.*")
+    assert {row.doc_id for row in fertility.verdicts(measured).where("kept").collect()} == set(range(60))
