@@ -88,10 +88,11 @@ def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
     """For rows of scores by label, the sequence of labels with the highest sum, less ``penalty`` per switch."""
     total = scores.sum(0)
     best = int(total.argmax())
-    # No stretch can pay for a switch away from the best single label if none gains more than the penalty.
+    # A sequence has at least half as many switches as stretches away from the best single label, so
+    # none beats that label if no stretch gains more than half the penalty.
     gains = np.cumsum(scores - scores[:, best:best + 1], axis=0, dtype=np.float64)
     lowest = np.minimum.accumulate(np.concatenate([np.zeros((1, gains.shape[1])), gains[:-1]]), axis=0)
-    if (gains - lowest).max() <= penalty:
+    if (gains - lowest).max() <= penalty / 2:
         return np.full(len(scores), best)
     came = np.empty(scores.shape, np.int32)
     stay, now = np.arange(scores.shape[1]), np.zeros(scores.shape[1])

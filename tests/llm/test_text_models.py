@@ -36,11 +36,13 @@ def test_languages_and_their_spans(spark, documents):
 
 
 def test_best_labels_equal_the_best_of_all_sequences():
-    scores = np.random.default_rng(5).normal(0, 4, (6, 3))
-    value = lambda labels, penalty: scores[np.arange(6), labels].sum() - penalty * np.count_nonzero(np.diff(labels))
-    for penalty in (0.5, 3.0, 20.0):
-        best = max(value(np.array(np.unravel_index(i, (3,) * 6)), penalty) for i in range(3**6))
-        assert math.isclose(value(languages.best_labels(scores, penalty), penalty), best)
+    drawn = np.random.default_rng(5).normal(0, 4, (6, 3))
+    # Each half has a label that gains 20 over the third, which is the best single one.
+    halves = np.array([[20.0, -40.0, 0.0]] + [[0.0, 0.0, 0.0]] * 4 + [[-40.0, 20.0, 0.0]])
+    value = lambda scores, labels, penalty: scores[np.arange(6), labels].sum() - penalty * np.count_nonzero(np.diff(labels))
+    for scores, penalty in ((drawn, 0.5), (drawn, 3.0), (drawn, 20.0), (halves, 25.0)):
+        best = max(value(scores, np.array(np.unravel_index(i, (3,) * 6)), penalty) for i in range(3**6))
+        assert math.isclose(value(scores, languages.best_labels(scores, penalty), penalty), best)
 
 
 def test_base_score_is_exact_and_the_model_knows_its_pairs(spark, documents):
