@@ -17,11 +17,14 @@ from hubcast.llm.queries import contaminated, tokenizer_file
 from hubcast.session import run_folder
 from hubcast.sources.hub_tables import table
 
+# Texts in a learned language rarely fall below -1.6, those in others lie below -2.6.
+LEAST_FIT = -2.0
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without a letter and those where no language covers 40 % of the letters."""
+    """Drops texts without a letter, in a language or script that was not learned, and those where no language covers 40 % of the letters."""
     found = languages.language(spark, "text", languages.train(docs))
-    kept = docs.withColumn("_found", found).where((F.col("_found.lang") != languages.UNKNOWN) & (F.col("_found.score") >= 0.4))
+    kept = docs.withColumn("_found", found).where((F.col("_found.score") >= 0.4) & (F.col("_found.fit") >= LEAST_FIT))
     return kept.drop("_found")
 
 

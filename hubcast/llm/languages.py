@@ -5,7 +5,10 @@ that script.  Letter trigrams then score the word for each candidate, and the be
 sequence of labels over all words of the text, where each switch of language costs
 a fixed penalty, gives the spans.  A text's language is that of most of its letters.
 
-A text that is null or has no letter is ``und`` with score 0.
+Each text also has a fit: how probable its letters are in the languages found, compared with the
+texts that these were learned from.  A text in a language that was not learned gets the nearest one, with a low fit.
+
+A text that is null, has no letter, or has only letters of scripts that no learned language uses, is ``und`` with score 0 and no fit.
 """
 
 from __future__ import annotations
@@ -24,16 +27,18 @@ from hubcast.llm.text import in_pieces
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 _RULED_OUT = -1e6
+_DOUBT = 10  # letters that each text is taken to have besides, with the usual probability: a few odd letters prove little
 _STEP = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``scores``: log probability of each trigram bucket (rows) in each language; ``allowed``: script by language."""
+    """``scores``: log probability of each trigram bucket (rows) in each language; ``allowed``: script by language; ``usual``: mean score in the texts learned from."""
 
     names: list[str]
     scores: np.ndarray
     allowed: np.ndarray
+    usual: np.ndarray
 
 
 def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,7 +63,7 @@ def train(labelled: DataFrame, max_per_language: int = 2000, text: str = "text",
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     names = sorted(sizes)
     if not names:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros((len(NAMES), 0), bool))
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros((len(NAMES), 0), bool), np.zeros(0))
     share = F.element_at(F.create_map(*[F.lit(x) for name in names for x in (name, min(1.0, max_per_language / sizes[name]))]), F.col("lang"))
     picked = labelled.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < share * (1 << 20)).select("text", "lang")
 
@@ -81,7 +86,8 @@ def train(labelled: DataFrame, max_per_language: int = 2000, text: str = "text",
     counts = np.zeros((BUCKETS + len(NAMES), len(names)))
     counts[totals.column("at").to_numpy(), np.searchsorted(names, totals.column("lang").to_pylist())] = totals.column("n").to_numpy()
     grams, words = counts[:BUCKETS] + 0.1, counts[BUCKETS:]
-    return LanguageModel(names, np.log(grams / grams.sum(0)).astype(np.float32), words > 0.001 * words.sum(0))
+    scores = np.log(grams / grams.sum(0))
+    return LanguageModel(names, scores.astype(np.float32), words > 0.001 * words.sum(0), (grams * scores).sum(0) / grams.sum(0))
 
 
 def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
@@ -109,36 +115,41 @@ def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
     return labels
 
 
-def label_text(text: str | None, model: LanguageModel, penalty: float) -> tuple[str, float, list[dict]]:
-    """Language, share of letters in that language, and spans in code points."""
+def label_text(text: str | None, model: LanguageModel, penalty: float) -> tuple[str, float, float | None, list[dict]]:
+    """Language, share of letters in that language, fit, and spans in code points."""
     if not text or not model.names:
-        return UNKNOWN, 0.0, []
+        return UNKNOWN, 0.0, None, []
     lowered = text.lower()
     buckets, starts, ends, kinds = _words(lowered if len(lowered) == len(text) else "".join(c.lower()[0] for c in text))
-    if not len(starts):
-        return UNKNOWN, 0.0, []
-    # A word's trigrams end at its letters and at the boundary after it.
-    scores = np.add.reduceat(model.scores[buckets], np.stack([starts, ends + 1], 1).reshape(-1)[:-1], axis=0)[::2]
     allowed = model.allowed[kinds]
-    scores = np.where(allowed, scores, np.where(allowed.any(1, keepdims=True), np.float32(_RULED_OUT), np.float32(0)))
+    if not allowed.any():
+        return UNKNOWN, 0.0, None, []
+    # A word's trigrams end at its letters and at the boundary after it.
+    found = np.add.reduceat(model.scores[buckets], np.stack([starts, ends + 1], 1).reshape(-1)[:-1], axis=0)[::2]
+    scores = np.where(allowed, found, np.where(allowed.any(1, keepdims=True), np.float32(_RULED_OUT), np.float32(0)))
     labels = best_labels(scores, penalty)
+    length = ends - starts + 1
+    fit = (found[np.arange(len(labels)), labels] - length * model.usual[labels]).sum() / (length.sum() + _DOUBT)
     sizes = np.bincount(labels, ends - starts, len(model.names))
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(labels)) + 1, [len(labels)]])
     spans = [{"lang": model.names[labels[a]], "start": int(starts[a]), "end": int(ends[b - 1])} for a, b in zip(cuts, cuts[1:])]
     best = int(sizes.argmax())
-    return model.names[best], float(sizes[best] / sizes.sum()), spans
+    return model.names[best], float(sizes[best] / sizes.sum()), float(fit), spans
 
 
 def language(spark: SparkSession, text: str | Column, model: LanguageModel, penalty: float = 25.0) -> Column:
-    """A struct per text: ``lang``, ``score`` (share of its letters in that language) and ``spans`` by language."""
+    """A struct per text: ``lang``, ``score`` (share of its letters in that language), ``fit`` and ``spans`` by language.
+
+    ``fit`` is the mean log probability per letter, less that of the texts learned from: about 0 for a text in a learned language.
+    """
     shared = spark.sparkContext.broadcast(model)  # trigram buckets times languages: fixed by the model
 
-    @F.arrow_udf("lang string, score double, spans array<struct<lang string, start int, end int>>")
+    @F.arrow_udf("lang string, score double, fit double, spans array<struct<lang string, start int, end int>>")
     def label(texts: pa.Array) -> pa.Array:
         found = [label_text(body.as_py(), shared.value, penalty) for body in texts]
         span = pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-        langs, scores, spans = zip(*found) if found else ((), (), ())
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, pa.list_(span))],
-                                          ["lang", "score", "spans"])
+        langs, scores, fits, spans = zip(*found) if found else ((), (), (), ())
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(fits, pa.float64()), pa.array(spans, pa.list_(span))],
+                                          ["lang", "score", "fit", "spans"])
 
     return label(text)
