@@ -21,3 +21,18 @@ def test_texts_in_no_learned_language_are_dropped(spark, documents):
     docs = spark.createDataFrame(rows, documents([]).schema)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id").collect()
     assert sorted(row.doc_id for row in kept) == [*range(60), 66]
+
+
+def test_repeated_and_null_ids_are_decided_row_by_row(spark, documents, tmp_path):
+    a, b, c, d, item = (said(ENGLISH, 80) for _ in range(5))
+    rows = [(7, a), (7, a), (7, b), (3, b), (None, c), (None, c), (None, a), (5, item), (5, d), (None, item + " garden"), (None, None)]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(rows)
+    for number, stage in enumerate((corpus_pipeline.keep_known_languages, corpus_pipeline.keep_one_of_similar, corpus_pipeline.drop_contaminated)):
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / str(number)))
+        docs = spark.read.parquet(str(tmp_path / str(number)))
+        if number == 1:
+            texts = sorted((row.doc_id or 0, row.text) for row in docs.collect())
+            assert texts == sorted([(7, a), (3, b), (0, c), (5, item), (5, d)])
+    assert sorted((row.doc_id or 0, row.text) for row in docs.collect()) == sorted([(7, a), (3, b), (0, c), (5, d)])
+    assert set(corpus_pipeline.mask_personal_data(spark, docs, "").columns) == set(docs.columns)
