@@ -12,7 +12,7 @@ import re
 import string
 from array import array
 from base64 import b64decode
-from functools import lru_cache
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from hubcast.llm.text import WordTable, id_lists
+from hubcast.llm.text import WordTable, held, id_lists
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -71,8 +71,8 @@ class BytePairEncoder:
     def __init__(self, rank_file: bytes):
         self.ranks = read_ranks(rank_file)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.pieces = WordTable(self._piece, 200_000)
-        self.after_space = WordTable(self._after_space, 1_000_000)
+        self.pieces = WordTable(self._piece, 32_000_000)
+        self.after_space = WordTable(self._after_space, 96_000_000)
 
     def _piece(self, piece: str) -> bytes:
         return array("i", merge_by_rank(piece.encode(), self.ranks)).tobytes()
@@ -94,16 +94,11 @@ class BytePairEncoder:
         first, *rest = text.split(" ")
         return self.pieces.join(self.split(first)) + self.after_space.join(rest)
 
-
-@lru_cache(maxsize=2)
-def _encoder(rank_file: bytes) -> BytePairEncoder:
-    return BytePairEncoder(rank_file)
-
-
-@lru_cache(maxsize=2)
-def _bytes_by_id(rank_file: bytes) -> pa.LargeBinaryArray:
-    by_id = {rank: piece for piece, rank in read_ranks(rank_file).items()}
-    return pa.array([by_id.get(i) for i in range(max(by_id, default=-1) + 1)], pa.large_binary())
+    @cached_property
+    def bytes_by_id(self) -> pa.LargeBinaryArray:
+        """What each id stands for; null for one that the rank file lacks."""
+        by_id = {rank: piece for piece, rank in self.ranks.items()}
+        return pa.array([by_id.get(i) for i in range(max(by_id, default=-1) + 1)], pa.large_binary())
 
 
 def join_pieces(lists: pa.ListArray, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
@@ -127,7 +122,7 @@ def token_ids(spark: SparkSession, text: str | Column, rank_file: bytes) -> Colu
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(shared.value)
+        encoder = held(BytePairEncoder, shared.value)
         return id_lists([encoder.encode(text.as_py()) for text in texts])
 
     return encode(text)
@@ -139,6 +134,6 @@ def decoded_bytes(spark: SparkSession, ids: str | Column, rank_file: bytes) -> C
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        return join_pieces(lists, _bytes_by_id(shared.value)).cast(pa.binary())
+        return join_pieces(lists, held(BytePairEncoder, shared.value).bytes_by_id).cast(pa.binary())
 
     return decode(ids)

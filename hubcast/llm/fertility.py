@@ -14,8 +14,6 @@ A null text has no words and fails the first rule.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from hubcast.llm.scripts import NAMES, code_points, letters, scripts
-from hubcast.llm.text import WHITE_SPACE, WordTable, shingle_hashes, word_hashes
+from hubcast.llm.text import WHITE_SPACE, WordTable, held, shingle_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -42,11 +40,6 @@ class _Pieces:
         self.words = WordTable(lambda word: np.array(model.encode(word.decode()), np.int32).tobytes())
 
 
-@lru_cache(maxsize=2)
-def _pieces(vocabulary: bytes) -> _Pieces:
-    return _Pieces(vocabulary)
-
-
 def repeated_words(hashes: np.ndarray, size: int = 3) -> int:
     """Words inside a window of ``size`` words that occurs more than once."""
     windows = shingle_hashes(hashes, size)
@@ -102,7 +95,7 @@ def measures(spark: SparkSession, text: str | Column, vocabulary: bytes) -> Colu
 
     @F.arrow_udf(ddl)
     def measured(texts: pa.Array) -> pa.Array:
-        pieces = _pieces(shared.value)
+        pieces = held(_Pieces, shared.value)
         return pa.array([measure(body.as_py(), pieces) for body in texts], pa.struct(kinds))
 
     return measured(text)

@@ -20,36 +20,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hubcast.llm.components import connected_components
-from hubcast.llm.text import in_pieces, lower_words, shingle_hashes, word_hashes
+from hubcast.llm.text import in_pieces, ngram_set, set_id
 from hubcast.session import cut_lineage
 
 _SIGNATURE_WORDS = 8
 
 
-def ngram_set(text: str | None, size: int) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct ``size``-word n-grams of ``text``."""
-    hashes = word_hashes(lower_words(text))
-    if 0 < len(hashes) < size:
-        return np.array([xxhash.xxh3_64_intdigest(hashes.tobytes())], np.uint64)
-    return np.unique(shingle_hashes(hashes, size))
-
-
-def _set_id(ngrams: np.ndarray) -> int | None:
-    return xxhash.xxh3_64_intdigest(ngrams.tobytes()) - (1 << 63) if len(ngrams) else None
-
-
 def _documents(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     """Key, ``n`` (size of the set) and ``set_id`` (null for an empty set) of each row."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [ngram_set(body.as_py(), size) for body in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, found), pa.int64()), pa.array(map(_set_id, found), pa.int64())],
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, found), pa.int64()), pa.array(map(set_id, found), pa.int64())],
                                              ["key", "n", "set_id"])
 
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType), T.StructField("n", T.LongType()), T.StructField("set_id", T.LongType())])
@@ -64,7 +51,7 @@ def _ngrams(docs: DataFrame, text: str, size: int) -> DataFrame:
             found = {}
             for body in batch.column("text"):
                 ngrams = ngram_set(body.as_py(), size)
-                if len(ngrams) and (name := _set_id(ngrams)) not in seen:
+                if len(ngrams) and (name := set_id(ngrams)) not in seen:
                     seen.add(name)
                     found[name] = ngrams
             if found:
@@ -88,7 +75,7 @@ def _needed(percent: int, a: Column, b: Column) -> Column:
     return F.ceil(percent * (a + b) / F.lit(100 + percent))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of sets that are similar enough."""
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("n").alias(f"{name}_n"), F.col("ngrams").alias(f"{name}_ngrams"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("shared", F.size(F.array_intersect("a_ngrams", "b_ngrams")))
@@ -119,7 +106,7 @@ def _similar_sets(docs: DataFrame, rows: DataFrame, text: str, size: int, percen
     pairs = (prefixes.withColumn("centre", centre).where("centre.id != set_id")
              .where(100 * F.least("n", "centre.size") >= percent * F.greatest("n", "centre.size"))
              .select(F.col("centre.id").alias("a"), F.col("set_id").alias("b")).distinct())
-    links = cut_lineage(_verified(pairs, sets, percent))
+    links = cut_lineage(verified(pairs, sets, percent))
 
     # Second pass: sets of different groups under the same prefix n-gram.
     groups = connected_components(links)
@@ -127,18 +114,32 @@ def _similar_sets(docs: DataFrame, rows: DataFrame, text: str, size: int, percen
                .select("*", F.min("component").over(same).alias("low"), F.max("component").over(same).alias("high")).where("low < high")
                .select("ngram", "set_id", "component", "n", "own", "at",
                        *[F.element_at("signature", i + 1).alias(f"s{i}") for i in range(_SIGNATURE_WORDS)]))
-    a, b = grouped.alias("a"), grouped.alias("b")
+    # Of two similar sets, at least one has few n-grams of its own; texts that only share a template have many each, and are not compared at all.
+    grouped = grouped.withColumn("open", (100 + percent) * F.col("own") <= (100 - percent) * F.col("n"))
+    a, b = grouped.where("open").alias("a"), grouped.alias("b")
     n_a, n_b = F.col("a.n"), F.col("b.n")
     needed = _needed(percent, n_a, n_b)
     differ = F.col("a.own") + F.col("b.own") + sum(F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(_SIGNATURE_WORDS))
-    pairs = a.join(b, (F.col("a.ngram") == F.col("b.ngram")) & (F.col("a.component") < F.col("b.component"))
+    pairs = a.join(b, (F.col("a.ngram") == F.col("b.ngram")) & (F.col("a.component") != F.col("b.component")) & (~F.col("b.open") | (F.col("a.component") < F.col("b.component")))
                    & (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))  # length
                    & (F.least("a.at", "b.at") + F.least(n_a - F.col("a.own") - F.col("a.at"), n_b - F.col("b.own") - F.col("b.at")) >= needed)  # position
                    & (n_a + n_b - differ >= 2 * needed))  # suffix
-    more = _verified(pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct(), sets, percent)
+    more = verified(pairs.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct(), sets, percent)
     return connected_components(links.union(more))
 
 
+def grouped_keys(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``key``, ``n_shingles`` and ``component_id`` (the smallest key of its group) of ``rows`` (``key``, ``n``, ``set_id``), given the component of each set.
+
+    A row of an empty set, or one that is similar to no other, is a group of its own or of its copies.
+    """
+    by_set = rows.where("set_id is not null").groupBy("set_id").agg(F.min("key").alias("first"))
+    named = by_set.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    first = named.groupBy("component").agg(F.min("first").alias("first"))
+    firsts = named.select("set_id", "component").join(first, "component").select("set_id", "first")
+    return rows.join(firsts, "set_id", "left").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("first", "key").alias("component_id"))
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
     """One row per row of ``docs``: its key, ``n_shingles`` and ``component_id``, the smallest key in its group.
 
@@ -147,7 +148,4 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     """
     rows = cut_lineage(_documents(docs, key, text, words))
     groups = _similar_sets(docs, rows, text, words, percent)
-    grouped = rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    first = grouped.where("component is not null").groupBy("component").agg(F.min("key").alias("first"))
-    return grouped.join(first, "component", "left").select(
-        F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("first", "key").alias("component_id"))
+    return grouped_keys(rows, groups, key)

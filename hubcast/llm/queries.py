@@ -13,7 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubcast.llm import byte_bpe, chat_format, decontamination, fertility, languages, ngram_filter, ngram_join, personal_data, sharding, token_files
+from hubcast.llm import (alignment, byte_bpe, chat_format, decontamination, fertility, languages, minmax, ngram_filter, ngram_join, personal_data, phrases, sharding,
+                         token_files)
 from hubcast.session import cut_lineage, run_folder
 from hubcast.sources.hub_tables import table
 
@@ -127,3 +128,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     measured = fertility.measures(spark, "text", tokenizer_file("piece_bpe_32k.model"))
     return fertility.verdicts(cut_lineage(docs.select("doc_id", measured.alias("x")).select("doc_id", "x.*"))).select(
         "doc_id", *fertility.COUNTS, "base_failed", "kept", "script", "n_tokens", *fertility.MEASURES)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words go together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to; the document with the smallest id of each is kept."""
+    return minmax.near_duplicates(table(spark, folder, "documents")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary overlap in every document."""
+    return alignment.alignments(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))

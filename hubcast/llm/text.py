@@ -7,7 +7,9 @@ as UTF-8 bytes, so lower-casing them changes the letters A to Z only.
 from __future__ import annotations
 
 import string
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +21,21 @@ PUNCTUATION = string.punctuation.encode()
 
 
 class WordTable(dict):
-    """Bytes that ``make`` computes once per distinct key, kept for up to ``limit`` keys.
+    """Bytes that ``make`` computes once per distinct key, kept until they fill about ``room`` bytes of memory.
 
     Python workers serve many tasks, so frequent words are computed once per
-    worker; keys beyond the limit are computed again each time they occur.
+    worker; keys that come when the table is full are computed again each time they occur.
     """
 
-    def __init__(self, make: Callable[[object], bytes], limit: int = 500_000):
+    def __init__(self, make: Callable[[object], bytes], room: int = 64_000_000):
         super().__init__()
         self.make = make
-        self.limit = limit
+        self.room = room
 
     def __missing__(self, key):
         value = self.make(key)
-        if len(self) < self.limit:
+        if self.room > 0:
+            self.room -= sys.getsizeof(key) + sys.getsizeof(value) + 80  # with its share of the table
             self[key] = value
         return value
 
@@ -41,6 +44,15 @@ class WordTable(dict):
         return b"".join(map(self.__getitem__, keys))
 
 
+@lru_cache(maxsize=1)
+def held(make: Callable, *given):
+    """``make(*given)``, kept by the worker until another operator asks for something else.
+
+    A worker thus holds the tables of one operator at a time, however many it serves in its life.
+    """
+    return make(*given)
+
+
 def lower_words(text: str | None) -> list[bytes]:
     """Words of ``text`` with A to Z in lower case; none for a null text."""
     return text.encode().lower().split() if text else []
@@ -67,6 +79,19 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def ngram_set(text: str | None, size: int) -> np.ndarray:
+    """Sorted 64-bit hashes of the distinct ``size``-word n-grams of ``text``; a text of fewer words is one n-gram."""
+    hashes = word_hashes(lower_words(text))
+    if 0 < len(hashes) < size:
+        return np.array([xxhash.xxh3_64_intdigest(hashes.tobytes())], np.uint64)
+    return np.unique(shingle_hashes(hashes, size))
+
+
+def set_id(ngrams: np.ndarray) -> int | None:
+    """A number for a set of n-grams; null for an empty one."""
+    return xxhash.xxh3_64_intdigest(ngrams.tobytes()) - (1 << 63) if len(ngrams) else None
+
+
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
     """An Arrow list of 32-bit integers for each element of ``encoded``."""
     offsets = np.cumsum([0, *map(len, encoded)]) // 4

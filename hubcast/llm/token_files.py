@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from hubcast.llm.text import PUNCTUATION, WordTable
+from hubcast.llm.text import PUNCTUATION, WordTable, held
 from hubcast.sources.hub_tables import small
 
 # Byte counts of the four values that a control byte describes.
@@ -55,7 +54,7 @@ class _WordEncoder:
     def __init__(self, tokenizer: str):
         self.whole = Tokenizer.from_str(tokenizer)
         self.letters = Tokenizer(self.whole.model)  # lower-case ASCII letters need no preparation
-        self.words = WordTable(self._word, 1_000_000)
+        self.words = WordTable(self._word, 128_000_000)
 
     def _word(self, word: bytes) -> bytes:
         stem = word.rstrip(PUNCTUATION)
@@ -70,11 +69,6 @@ class _WordEncoder:
         return self.words.join((raw if b"<|" in raw else raw.lower()).replace(b"\n", b" ").split(b" "))
 
 
-@lru_cache(maxsize=2)
-def _word_encoder(tokenizer: str) -> _WordEncoder:
-    return _WordEncoder(tokenizer)
-
-
 def _block(shard: int, block: int, keys: list, encoded: list[bytes]) -> dict:
     ids = np.frombuffer(b"".join(encoded), "<u4")
     counts = np.bincount(ids)
@@ -103,7 +97,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     end = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, number = _word_encoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, shard, number = held(_WordEncoder, shared.value), TaskContext.get().partitionId(), 0
         keys, encoded, size, arrow = [], [], 0, None
         for batch in batches:
             arrow = arrow or pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int64()), ("keys", pa.list_(batch.schema.field(0).type)),

@@ -6,6 +6,7 @@ import pytest
 
 from hubcast.llm.components import connected_components
 from hubcast.llm.decontamination import benchmark_hits
+from hubcast.llm.minmax import near_duplicates
 from hubcast.llm.ngram_join import similar_groups
 
 RANDOM = random.Random(7)
@@ -23,15 +24,15 @@ def edited(words, edits):
     return " ".join(words)
 
 
-def brute_groups(texts):
+def brute_groups(texts, size=5, percent=75):
     sets = []
     for text in texts:
         words = (text or "").encode().lower().split()
-        sets.append({tuple(words)} if 0 < len(words) < 5 else {tuple(words[i:i + 5]) for i in range(len(words) - 4)})
+        sets.append({tuple(words)} if 0 < len(words) < size else {tuple(words[i:i + size]) for i in range(len(words) - size + 1)})
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 75 * len(a | b) and group[i] != group[j]:
+            if a and b and 100 * len(a & b) >= percent * len(a | b) and group[i] != group[j]:
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if x == old else x for x in group]
     return [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
@@ -45,8 +46,26 @@ def test_groups_equal_brute_force(spark, documents):
     assert sorted(map(tuple, got)) == brute_groups(texts)
 
 
-def test_groups_of_an_empty_table(documents):
-    assert similar_groups(documents([])).count() == 0
+def test_min_max_groups_equal_brute_force(documents):
+    base, other = text_of(120), text_of(60)
+    texts = [None, "", " \n", "one", "One", "one two", "one two three", *[edited(base, n % 12) for n in range(80)], *[edited(other, n % 7) for n in range(30)],
+             " ".join(base[:98]), " ".join(base[:90]), *[" ".join(text_of(50)) for _ in range(20)], "x " * 50_000, "x " * 40, edited(base, 1), *[" ".join(other)] * 30]
+    got = near_duplicates(documents(texts).withColumnRenamed("lang", "component_id").withColumnRenamed("source", "set_id")).collect()
+    assert sorted(map(tuple, got)) == brute_groups(texts, 2, 80)
+
+
+@pytest.mark.parametrize("groups", [similar_groups, near_duplicates])
+def test_groups_of_an_empty_table(documents, groups):
+    assert groups(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("groups, own", [(similar_groups, 12), (near_duplicates, 18)])
+def test_texts_of_one_template_are_not_compared_with_each_other(spark, documents, groups, own):
+    # Each text shares most of its words with all others, but too few to be similar to any.
+    base = text_of(100)
+    texts = [" ".join(base + [f"own{i}x{j}" for j in range(own + 8)]) for i in range(3000)]
+    got = groups(documents(texts)).collect()
+    assert all(row.component_id == row.doc_id for row in got)
 
 
 @pytest.mark.parametrize("edges", [[], [(i, i + 1) for i in range(40)], [(0, i) for i in range(1, 30)], [(5, 3), (3, 5), (9, 9), (8, 2), (2, 3)]])
