@@ -4,8 +4,8 @@ Texts in a language and spelling that the vocabulary knows need few tokens, hard
 fall back to single bytes, and use their tokens evenly.  Measures far outside the
 band that most texts of the same script keep are signs of junk.  The bands come from
 all distinct texts, and end at a fixed distance from the median, which junk moves little as long as
-most texts are sound.  Scripts with few texts, and those without a name here, have no
-median to trust and are held to fixed limits; that rejects texts that the vocabulary can mostly spell in bytes only.
+most texts are sound.  The fewer texts a script has, the nearer its band lies to fixed limits, which alone hold for scripts without a
+name here; they reject texts that the vocabulary can mostly spell in bytes only.
 Two plain rules come first: too few words, and too many words that repeat
 in three-word windows.
 
@@ -101,21 +101,19 @@ def measures(spark: SparkSession, text: str | Column, vocabulary: bytes) -> Colu
     return measured(text)
 
 
-def bands(measured: DataFrame, width: float = 4.0, min_texts: int = 20) -> DataFrame:
+def bands(measured: DataFrame, width: float = 4.0, doubt: float = 5.0) -> DataFrame:
     """By script: the lowest and highest value of each measure that is still usual.
 
     A band reaches ``width`` times the distance from the median to the outer
     deciles beyond the median, on either side, but no farther than ``REACH``.  Texts with
-    the same counts and measures are copies and count once.  ``LIMITS`` hold for scripts of fewer than ``min_texts`` texts
-    and for ``other``.
+    the same counts and measures are copies and count once.  ``LIMITS`` weigh as much as ``doubt`` texts, and are all that holds for ``other``.
     """
     distinct = measured.select("script", *COUNTS, "n_tokens", *MEASURES).distinct()
     middle = distinct.groupBy("script").agg(F.count("*").alias("texts"), *[F.percentile_approx(name, [0.1, 0.5, 0.9], 1000).alias(name) for name in MEASURES])
     low, mid, high = (lambda name, i=i: F.element_at(name, i) for i in (1, 2, 3))
-    trusted = (F.col("texts") >= min_texts) & (F.col("script") != NAMES[0])
+    trust = F.when(F.col("script") == NAMES[0], 0.0).otherwise(F.col("texts") / (F.col("texts") + doubt))
     return middle.select("script", *[
-        F.when(trusted, mid(name) + sign * F.least(width * F.abs(edge(name) - mid(name)) + 0.02, F.lit(REACH[name][i])))
-        .otherwise(LIMITS[name][i]).alias(f"{name}_{side}")
+        (trust * (mid(name) + sign * F.least(width * F.abs(edge(name) - mid(name)) + 0.02, F.lit(REACH[name][i]))) + (1 - trust) * F.lit(LIMITS[name][i])).alias(f"{name}_{side}")
         for name in MEASURES for i, (side, edge, sign) in enumerate((("low", low, -1), ("high", high, 1)))])
 
 

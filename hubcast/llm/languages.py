@@ -8,7 +8,8 @@ a fixed penalty, gives the spans.  A text's language is that of most of its lett
 Each text also has a fit: how probable its letters are in the languages found, compared with the
 texts that these were learned from.  A text in a language that was not learned gets the nearest one, with a low fit.
 
-A text that is null, has no letter, or has only letters of scripts that no learned language uses, is ``und`` with score 0 and no fit.
+A text that is null or has no letter is ``und`` with score 0 and no fit.  One with letters only of scripts that no learned language uses gets
+the nearest language, also with score 0 and no fit.  Very long texts are scored in slices.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from hubcast.llm.text import in_pieces
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 _RULED_OUT = -1e6
+_SLICE = 20_000  # words
 _DOUBT = 10  # letters that each text is taken to have besides, with the usual probability: a few odd letters prove little
 _STEP = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
 
@@ -115,17 +117,25 @@ def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
     return labels
 
 
+def _word_scores(scores: np.ndarray, buckets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Score of each word in each language; a slice of words at a time, as this takes a number per letter and language."""
+    first = starts[0]
+    return np.add.reduceat(scores[buckets[first:ends[-1] + 1]], np.stack([starts, ends + 1], 1).reshape(-1)[:-1] - first, axis=0)[::2]
+
+
 def label_text(text: str | None, model: LanguageModel, penalty: float) -> tuple[str, float, float | None, list[dict]]:
     """Language, share of letters in that language, fit, and spans in code points."""
     if not text or not model.names:
         return UNKNOWN, 0.0, None, []
     lowered = text.lower()
     buckets, starts, ends, kinds = _words(lowered if len(lowered) == len(text) else "".join(c.lower()[0] for c in text))
-    allowed = model.allowed[kinds]
-    if not allowed.any():
+    if not len(starts):
         return UNKNOWN, 0.0, None, []
+    allowed = model.allowed[kinds]
     # A word's trigrams end at its letters and at the boundary after it.
-    found = np.add.reduceat(model.scores[buckets], np.stack([starts, ends + 1], 1).reshape(-1)[:-1], axis=0)[::2]
+    found = np.concatenate([_word_scores(model.scores, buckets, starts[i:i + _SLICE], ends[i:i + _SLICE]) for i in range(0, len(starts), _SLICE)])
+    if not allowed.any():
+        return model.names[int(found.sum(0).argmax())], 0.0, None, []
     scores = np.where(allowed, found, np.where(allowed.any(1, keepdims=True), np.float32(_RULED_OUT), np.float32(0)))
     labels = best_labels(scores, penalty)
     length = ends - starts + 1

@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import merge
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,9 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_CANDIDATE = re.compile(r"(?<![^\s@])[^\s@]++@[^\s@]++|(?<!\w)[0-9](?:[ ().-]*[0-9])++(?!\w)")
+_ADDRESS = re.compile(r"(?<![^\s@])[^\s@]++@[^\s@]++")
+_NUMBER = re.compile(r"(?<!\w)[0-9](?:[ ().-]*+[0-9])++")
+_LETTER = re.compile(r"\w")
 _WORD_BEFORE = re.compile(r"([^\W\d_]{1,20})[^\w\n]{0,3}\Z")
 
 Span = tuple[int, int, int]  # kind, start, end
@@ -75,11 +78,24 @@ class Candidate:
     label: int | None
 
 
+def _stretches(text: str) -> Iterator[re.Match]:
+    """Addresses and numbers in order; of two that overlap, the first.
+
+    A number is matched once to its end and then dropped if a letter follows, so that no part of it is tried again.
+    """
+    numbers = (match for match in _NUMBER.finditer(text) if not _LETTER.match(text, match.end()))
+    end = 0
+    for match in merge(_ADDRESS.finditer(text), numbers, key=lambda match: match.start()):
+        if match.start() >= end:
+            end = match.end()
+            yield match
+
+
 def candidates(text: str, known: list[Span]) -> list[Candidate]:
     """Addresses and numbers of 7 to 19 digits in ``text``, in order."""
     known = sorted(known, key=lambda span: span[1])
     found, at = [], 0
-    for match in _CANDIDATE.finditer(text):
+    for match in _stretches(text):
         start, end = match.span()
         digits = _digits(match[0])
         if "@" not in match[0] and not 7 <= len(digits) <= 19:
@@ -93,17 +109,17 @@ def candidates(text: str, known: list[Span]) -> list[Candidate]:
     return found
 
 
-def infer(chances: np.ndarray, fixed: np.ndarray, links: np.ndarray, strengths: np.ndarray, rounds: int = 30) -> np.ndarray:
+def infer(chances: np.ndarray, fixed: np.ndarray, links: np.ndarray, strengths: np.ndarray) -> np.ndarray:
     """Labels by max-product messages: ``chances`` are log scores by label, ``fixed`` a known label or -1.
 
-    A link adds its strength if both ends carry the same label.
+    A link adds its strength if both ends carry the same label.  Messages pass until they settle, or have had time to cross the whole text.
     """
     chances = np.where((fixed[:, None] >= 0) & (np.arange(chances.shape[1]) != fixed[:, None]), -1e3, chances)
     source, target = np.concatenate([links, links[:, ::-1]]).T
     strength = np.concatenate([strengths, strengths])[:, None]
     back = np.roll(np.arange(len(source)), len(links))
     messages = np.zeros((len(source), chances.shape[1]))
-    for _ in range(rounds):
+    for _ in range(30 + len(chances)):
         beliefs = chances.copy()
         np.add.at(beliefs, target, messages)
         out = beliefs[source] - messages[back]

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -31,6 +32,7 @@ def test_languages_and_their_spans(spark, documents):
     got = [row.x for row in documents(texts).select("doc_id", languages.language(spark, "text", model).alias("x")).orderBy("doc_id").collect()]
     assert [x.lang for x in got[:7]] == ["en", "de", "ru", "en", "und", "und", "und"]
     assert all(0 <= x.score <= 1 for x in got)
+    assert got[7].lang in ("en", "de", "ru") and got[7].score == 0 and got[7].fit is None
     assert [span.lang for span in got[3].spans] == ["en", "de"]
     assert abs(got[3].spans[1].start - mixed.index(". ") - 2) < 12
 
@@ -107,6 +109,24 @@ def test_every_repeat_of_a_number_is_found(repeats, clue):
         assert [text[start:end] for _, start, end in added] == ["212 555-0100"] * repeats
 
 
+def test_long_lines_of_numbers_take_time_in_proportion():
+    # A number that ends in a letter is no candidate; it must not be tried again from each of its digits.
+    line = "1 2 3 4 5 6 7 8 9 0 " * 50_000 + "12x 5550 100 200 and mail a@b.example"
+    started = time.perf_counter()
+    found = personal_data.candidates(line, [])
+    assert time.perf_counter() - started < 2
+    assert [line[node.start:node.end] for node in found] == ["5550 100 200", "a@b.example"]
+
+
+def test_a_text_is_judged_alike_however_many_there_are(spark, documents):
+    vocabulary = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    texts = [" ".join(RANDOM.choice(ENGLISH) + RANDOM.choice("abcdefgh") for _ in range(150)) for _ in range(40)]
+    measured = documents(texts).select("doc_id", fertility.measures(spark, "text", vocabulary).alias("x")).select("doc_id", "x.*").cache()
+    edges = [fertility.bands(measured.where(F.col("doc_id") < n)).first() for n in (18, 19, 20, 21)]
+    steps = [max(abs(a[name] - b[name]) for name in edges[0].asDict() if name != "script") for a, b in zip(edges, edges[1:])]
+    assert max(steps) < 0.3  # no jump at any number of texts
+
+
 def test_quality_rules(spark, documents):
     vocabulary = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     junk = "".join(chr(RANDOM.randint(0x13000, 0x13400)) + " " * (i % 5 == 0) for i in range(600))
