@@ -4,7 +4,7 @@ Language identification drops texts in no known language, the n-gram join keeps
 document of each group of similar ones, decontamination drops documents with benchmark
 passages, personal data is masked, and what is left is encoded.
 
-Ids of documents may repeat or be null, so the first stage numbers the rows (``row_id``).  The
+Ids of documents may repeat or be null, so the first stage numbers the rows (``_row_id``).  The
 table it writes fixes these numbers, and later stages keep or drop rows by them.
 """
 
@@ -27,22 +27,22 @@ LEAST_FIT = -2.0
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without a letter, in a language or script that was not learned, and those where no language covers 40 % of the letters."""
     found = languages.language(spark, "text", languages.train(docs))
-    kept = docs.withColumn("row_id", F.monotonically_increasing_id()).withColumn("_found", found).where((F.col("_found.score") >= 0.4) & (F.col("_found.fit") >= LEAST_FIT))
+    kept = docs.withColumn("_row_id", F.monotonically_increasing_id()).withColumn("_found", found).where((F.col("_found.score") >= 0.4) & (F.col("_found.fit") >= LEAST_FIT))
     return kept.drop("_found")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each group of similar ones: that with the smallest id, and of several such rows the first; null ids come last."""
-    ranked = docs.withColumn("_rank", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id"))
+    ranked = docs.withColumn("_rank", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row_id"))
     groups = ngram_join.similar_groups(ranked, "_rank")
-    copies = groups.where("_rank.row_id != component_id.row_id").select("_rank.row_id")
-    return docs.join(copies, "row_id", "left_anti").select(docs.columns)
+    copies = groups.where("_rank._row_id != component_id._row_id").select("_rank._row_id")
+    return docs.join(copies, "_row_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more is benchmark passages."""
-    hits = decontamination.benchmark_hits(docs, table(spark, sf_dir, "benchmark"), "row_id")
-    return docs.join(hits.where(contaminated()).select("row_id"), "row_id", "left_anti").select(docs.columns)
+    hits = decontamination.benchmark_hits(docs, table(spark, sf_dir, "benchmark"), "_row_id")
+    return docs.join(hits.where(contaminated()).select("_row_id"), "_row_id", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
