@@ -27,6 +27,7 @@ from hubcast.llm.components import connected_components
 from hubcast.llm.ngram_join import grouped_keys, verified
 from hubcast.llm.text import in_pieces, ngram_set, set_id, shingle_hashes
 from hubcast.session import cut_lineage
+from hubcast.sources.hub_tables import small
 
 _SLICE = 4096
 
@@ -42,17 +43,17 @@ def signatures(ngrams: np.ndarray, permutations: np.ndarray) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, key: str, text: str, size: int, bands: int, rows: int) -> DataFrame:
-    """``key``, ``n`` and ``set_id`` of each row; the first row of each set in a task also has ``bands`` and ``ngrams``."""
+    """``key``, ``n`` and ``set_id`` of each row; the first row of each set in a task also has ``bands``."""
     drawn = np.random.default_rng(12).integers(0, 2**32, (bands * rows // 2, 2), np.uint32) | np.array([1, 0], np.uint32)
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType), T.StructField("n", T.LongType()), T.StructField("set_id", T.LongType()),
-                           T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("ngrams", T.ArrayType(T.LongType()))])
+                           T.StructField("bands", T.ArrayType(T.LongType()))])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in in_pieces(batches, "text"):
             found = [ngram_set(body.as_py(), size) for body in batch.column("text")]
             names = [set_id(ngrams) for ngrams in found]
-            agreed, ngrams = [None] * len(found), [None] * len(found)
+            agreed = [None] * len(found)
             for i, name in enumerate(names):
                 if name is not None and name not in seen:
                     seen.add(name)
@@ -60,23 +61,40 @@ def _sets(docs: DataFrame, key: str, text: str, size: int, bands: int, rows: int
                     # The number of the band goes in as well, so equal values of two bands do not meet.
                     values = np.append(values, np.arange(bands, dtype=np.uint64)[:, None], 1)
                     agreed[i] = np.concatenate([shingle_hashes(band, rows + 1) for band in values]).view(np.int64)
-                    ngrams[i] = found[i].view(np.int64)
-            longs = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(map(len, found), pa.int64()), pa.array(names, pa.int64()), pa.array(agreed, longs), pa.array(ngrams, longs)],
-                                             ["key", "n", "set_id", "bands", "ngrams"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(map(len, found), pa.int64()), pa.array(names, pa.int64()), pa.array(agreed, pa.list_(pa.int64()))],
+                                             ["key", "n", "set_id", "bands"])
 
     return stored(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(sets, schema), "minmax")
 
 
-def _similar_sets(rows: DataFrame, percent: int) -> DataFrame:
+def _whole_sets(docs: DataFrame, text: str, size: int, known: DataFrame) -> DataFrame:
+    """``set_id``, ``n`` and ``ngrams`` of the ``known`` sets.
+
+    They are hashed anew rather than kept from the first pass: most texts resemble no other, and their sets take more room than the texts.
+    """
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in in_pieces(batches, "text", 2_000_000):
+            found = {}
+            for body in batch.column("text"):
+                ngrams = ngram_set(body.as_py(), size)
+                if len(ngrams) and (name := set_id(ngrams)) not in seen:
+                    seen.add(name)
+                    found[name] = ngrams.view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(map(len, found.values()), pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))], ["set_id", "n", "ngrams"])
+
+    every = docs.select(F.col(text).alias("text")).mapInArrow(sets, "set_id long, n long, ngrams array<long>")
+    return cut_lineage(every.join(small(known, 1_000_000), "set_id", "left_semi").groupBy("set_id").agg(F.first("n").alias("n"), F.first("ngrams").alias("ngrams")))
+
+
+def _similar_sets(docs: DataFrame, rows: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of every set that is similar to a different one."""
     banded = rows.where("bands is not null").select("set_id", "n", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("size")).where("low < high").select("band", "size")
     members = cut_lineage(banded.join(shared, "band").distinct())
     # A text that many others were made from agrees with more of them than they do with each other.
     known = members.groupBy("set_id").agg(F.sum("size").alias("met"))
-    candidates = rows.where("ngrams is not null").join(known, "set_id").groupBy("set_id").agg(F.first("n").alias("n"), F.first("ngrams").alias("ngrams"))
-    sets = cut_lineage(candidates)
+    sets = _whole_sets(docs, text, size, known.select("set_id"))
     centres = members.join(known, "set_id").groupBy("band").agg(F.max(F.struct("met", "set_id", "n")).alias("centre"))
     near = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
     pairs = (members.join(centres, "band").where("centre.set_id != set_id").where(near(F.col("n"), F.col("centre.n")))
@@ -106,4 +124,4 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     per band mean fewer vain comparisons, and need more bands to find the same pairs.
     """
     found = _sets(docs, key, text, words, bands, rows)
-    return grouped_keys(found.select("key", "n", "set_id"), _similar_sets(found, percent), key)
+    return grouped_keys(found.select("key", "n", "set_id"), _similar_sets(docs, found, text, words, percent), key)
