@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hubcast.functions.levels import level_number
 from hubcast.operators.submissions import current_submissions
 from hubcast.operators.truth import evaluation_truth, nan_to_null
+from hubcast.session import cut_lineage
 
 TASK = ["origin_date", "target", "horizon", "target_end_date", "location"]
 UNIT = ["model_id"] + TASK
@@ -37,17 +38,14 @@ def join_truth(forecasts: DataFrame, truth: DataFrame, keep=None, sources=None)
         wanted = wanted & keep
     # Partitioned once by task: the unit aggregate and the contest windows
     # group by supersets of these keys, so neither shuffles again.
-    rows = (
-        current_submissions(forecasts, cluster_by=TASK, keep=wanted)
-        .withColumn("level", level_number(F.col("output_type_id")))
-        .where(F.col("level").isNotNull())
-    )
-    observed = evaluation_truth(truth, sources).select(
-        "target", "location", F.col("truth_date").alias("target_end_date"), F.col("value").alias("truth")
-    )
-    return rows.join(observed, ["target", "location", "target_end_date"], "inner").select(
-        *UNIT, "level", "value", "truth"
-    )
+    return with_truth(current_submissions(forecasts, cluster_by=TASK, keep=wanted), evaluation_truth(truth, sources))
+
+
+def with_truth(rows: DataFrame, observed: DataFrame) -> DataFrame:
+    """Quantile ``rows`` with a readable level, each with the ``observed`` value of its target, location and end date."""
+    rows = rows.withColumn("level", level_number(F.col("output_type_id"))).where(F.col("level").isNotNull())
+    observed = observed.select("target", "location", F.col("truth_date").alias("target_end_date"), F.col("value").alias("truth"))
+    return rows.join(observed, ["target", "location", "target_end_date"], "inner").select(*UNIT, "level", "value", "truth")
 
 
 def weighted_interval_score(joined: DataFrame) -> DataFrame:
@@ -173,7 +171,11 @@ def leaderboard(forecasts: DataFrame, truth: DataFrame, baseline: str = BASELINE
     ``keep`` and ``sources`` narrow the scored rows and pick the truth as in :func:`join_truth`; contests never
     span origins, so narrowing to whole origins leaves their rows unchanged.
     """
-    scores = weighted_interval_score(join_truth(forecasts, truth, keep, sources))
+    return score_table(weighted_interval_score(join_truth(forecasts, truth, keep, sources)), baseline)
+
+
+def score_table(scores: DataFrame, baseline: str = BASELINE_MODEL) -> DataFrame:
+    """Unit scores reshaped, compared with the baseline, counted and ranked."""
     return (
         scores_long(scores)
         .transform(lambda d: relative_skill(d, baseline))
@@ -184,6 +186,43 @@ def leaderboard(forecasts: DataFrame, truth: DataFrame, baseline: str = BASELINE
     )
 
 
+def multi_source_leaderboard(forecasts: DataFrame, truth: DataFrame, sources: list[str], baseline: str = BASELINE_MODEL) -> DataFrame:
+    """The score table against truth of several sources in order of preference; ``data_source`` names the one that was used."""
+    observed = cut_lineage(evaluation_truth(truth, sources))
+    rows = current_submissions(forecasts, cluster_by=TASK, keep=F.col("output_type") == "quantile")
+    used = observed.select("target", "location", F.col("truth_date").alias("target_end_date"), "data_source")
+    board = score_table(weighted_interval_score(with_truth(rows, observed)), baseline)
+    return board.join(used, ["target", "location", "target_end_date"]).select(*TASK, "team_id", "model_id", "metric", "data_source", *LEADERBOARD_COLUMNS[-5:])
+
+
+def pairwise_skill(scores: DataFrame, baseline: str = BASELINE_MODEL) -> DataFrame:
+    """How each model compares with all others, every pair scored only on the units that both forecast.
+
+    ``scores`` holds ``interval_score`` per unit.  Per target, the ratio of two models' summed scores over their shared units compares
+    them, and ``theta`` is the geometric mean of a model's ratios, that to itself included; below 1 is better.  Pairs with a sum of 0 do not
+    count.  ``relative_theta`` is in the unit of the baseline.  Pairs are formed inside a unit, of which each model has one
+    score at most, and summed before they leave the task.
+    """
+    score = F.col("interval_score")
+    finite = scores.where(score.isNotNull() & ~F.isnan(score) & (F.abs(score) < float("inf")))
+    met = finite.groupBy(*TASK).agg(F.collect_list(F.struct("model_id", score.alias("score"))).alias("scored"))
+    pairs = (
+        met.select("target", F.explode("scored").alias("a"), "scored")
+        .select("target", "a", F.explode("scored").alias("b"))
+        .groupBy("target", F.col("a.model_id").alias("model_id"), F.col("b.model_id").alias("other"))
+        .agg(F.sum("a.score").alias("ours"), F.sum("b.score").alias("theirs"), F.count("*").alias("n"))
+    )
+    itself = F.col("other") == F.col("model_id")
+    ratio = F.when(itself, 0.0).when((F.col("ours") != 0) & (F.col("theirs") != 0), F.log(F.col("ours") / F.col("theirs")))
+    theta = pairs.withColumn("ratio", ratio).groupBy("target", "model_id").agg(
+        F.max(F.when(itself, F.col("n"))).alias("n_units"),
+        (F.count("ratio") - 1).cast("int").alias("n_opponents"),
+        F.exp(F.avg("ratio")).alias("theta"),
+    )
+    base = F.max(F.when(F.col("model_id") == baseline, F.col("theta"))).over(Window.partitionBy("target"))  # one row per model
+    return theta.withColumn("relative_theta", F.col("theta") / base)
+
+
 def interval_coverage(joined: DataFrame, widths=(50, 95)) -> DataFrame:
     """Share of units whose central ``w``% interval contains the truth.
 

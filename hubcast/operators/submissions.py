@@ -101,17 +101,16 @@ def plausible_value(value, cap: float) -> "F.Column":
     return F.coalesce((~F.isnan(value)) & (value <= F.lit(cap)), F.lit(False))
 
 
-def drop_extreme_forecasts(forecasts: DataFrame, cap: float = 30000.0) -> DataFrame:
-    """Drop whole (model, location) groups holding a missing, NaN or above-cap value.
+def drop_extreme_forecasts(forecasts: DataFrame, cap: float = 30000.0, by: tuple[str, ...] = ("model_id", "location")) -> DataFrame:
+    """Drop whole groups (of one model and location, unless ``by`` says otherwise) holding a missing, NaN or above-cap value.
 
     The verdict per group is a partial aggregate (no window over a hot
     location); the kept groups join back with a left semi join.
     """
     keep = (
-        forecasts.groupBy("model_id", "location")
+        forecasts.groupBy(*by)
         .agg(F.bool_and(plausible_value(F.col("value"), cap)).alias("ok"))
         .where("ok")
         .drop("ok")
     )
-    return forecasts.join(keep, [forecasts.model_id.eqNullSafe(keep.model_id),
-                                 forecasts.location.eqNullSafe(keep.location)], "left_semi")
+    return forecasts.join(keep, [forecasts[name].eqNullSafe(keep[name]) for name in by], "left_semi")

@@ -7,7 +7,7 @@ after a row-count check) and every week label goes through the expressions of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubcast.functions.weeks import iso_week_sunday, isoyw_text, nearest_weekday, valid_iso_week
@@ -31,9 +31,14 @@ def _by_code(locations: DataFrame) -> DataFrame:
     return small(locations.select(F.col("iso3_code").alias("_iso3"), F.col("iso2_code").alias("_iso2")))
 
 
+def trimmed(name: str) -> Column:
+    """``name`` without white space of any kind at its ends."""
+    return F.regexp_replace(name, r"^\s+|\s+$", "")
+
+
 def with_location_by_name(df: DataFrame, locations: DataFrame, name_col: str = "countryname") -> DataFrame:
     """Adds ``location_name`` (trimmed name) and ``_iso2`` from an exact name match, NULL without one."""
-    named = df.withColumn("location_name", F.trim(F.col(name_col)))
+    named = df.withColumn("location_name", trimmed(name_col))
     lk = _by_name(locations)
     return named.join(lk, named["location_name"] == lk["_name"], "left").drop("_name")
 
@@ -51,7 +56,7 @@ def to_hub_locations(df: DataFrame, locations: DataFrame, column: str, on: str =
         raise ValueError(f"unknown option on={on!r} unmatched={unmatched!r}")
     lookup = _by_name(locations) if on == "name" else _by_code(locations)
     lookup_key = "_name" if on == "name" else "_iso3"
-    key = F.trim(F.col(column)) if on == "name" else F.col(column)
+    key = trimmed(column) if on == "name" else F.col(column)
     joined = df.join(lookup, key == lookup[lookup_key], "inner" if unmatched == "drop" else "left")
     if unmatched == "error":
         missing = [r[0] for r in joined.where(F.col("_iso2").isNull()).select(column).distinct().limit(shown).collect()]
@@ -66,7 +71,7 @@ def harmonize_locations(rates: DataFrame, virology: DataFrame, counts: DataFrame
         return df.groupBy(F.col(col).alias("raw_key")).agg(F.count("*").alias("n_rows")).withColumn("feed", F.lit(feed))
 
     names = keyed(rates, "surv_rates", "countryname").unionByName(keyed(virology, "virology_reports", "countryname"))
-    names = names.join(_by_name(locations), F.trim(names["raw_key"]) == F.col("_name"), "left")
+    names = names.join(_by_name(locations), trimmed("raw_key") == F.col("_name"), "left")
     codes = keyed(counts, "case_counts", "country_code")
     codes = codes.join(_by_code(locations), codes["raw_key"] == F.col("_iso3"), "left")
     cols = ["feed", "raw_key", F.col("_iso2").alias("location"), "n_rows"]
@@ -277,7 +282,7 @@ def ili_plus(rates: DataFrame, virology: DataFrame, locations: DataFrame, conven
     ``convention`` dates the weeks as in :func:`indicator_by_age`.
     """
     # Trimmed before grouping: a country under two spellings has one positivity per week.
-    pos = positivity(virology.withColumn("countryname", F.trim("countryname"))).withColumnRenamed("countryname", "name")
+    pos = positivity(virology.withColumn("countryname", trimmed("countryname"))).withColumnRenamed("countryname", "name")
     sentinel = pos.where(F.col("network") == "sentinel").select("name", "yearweek", F.col("positivity").alias("p_s"))
     other = pos.where(F.col("network") == "non-sentinel").select("name", "yearweek", F.col("positivity").alias("p_n"))
     both = sentinel.join(other, ["name", "yearweek"], "inner")
@@ -301,6 +306,40 @@ def population_by_age(pop: DataFrame, locations: DataFrame, year: int = 2024, fa
     return rows.select("location_name", "iso2_code", "age_grp", persons.alias("population"))
 
 
+# First and last year of life in each age band of the rate feed; the last five-year band is open.
+AGE_BANDS = {"00-04": (0, 4), "05-14": (5, 14), "15-64": (15, 64), "65+": (65, None), "total": (0, None)}
+OLDEST = 100  # first year of the open five-year band
+PER_HUNDRED = ("MT", "LU", "CY")  # report per 100 persons instead of per 100,000
+
+
+def population_by_band(population: DataFrame, bands: dict[str, tuple[int, int | None]] = AGE_BANDS) -> DataFrame:
+    """``iso2_code``, ``age`` and ``population`` of wider age bands, from the five-year bands that lie inside each.
+
+    The population is null if one of these is absent or has no value.
+    """
+    first = F.regexp_extract("age_grp", r"^(\d+)(?:-\d+|\+)$", 1).try_cast("int")
+    wide = F.array(*[F.struct(F.lit(name).alias("age"), F.lit(low).alias("low"), F.lit(OLDEST if high is None else high).alias("high"),
+                              F.lit(((OLDEST if high is None else high) - low) // 5 + 1).alias("needed")) for name, (low, high) in bands.items()])
+    parts = population.select("iso2_code", first.alias("first"), "population", F.explode(wide).alias("band")).where(F.col("first").between(F.col("band.low"), F.col("band.high")))
+    return parts.groupBy("iso2_code", F.col("band.age").alias("age")).agg(
+        F.when(F.count_distinct(F.when(F.col("population").isNotNull(), F.col("first"))) == F.first("band.needed"), F.sum("population")).alias("population"))
+
+
+def influenza_burden(ili: DataFrame, population: DataFrame) -> DataFrame:
+    """Weekly influenza cases per country and age band: the rates of :func:`ili_plus` times the persons of :func:`population_by_age`.
+
+    Of several rates for one country, week and band the largest counts.
+    """
+    value = nan_to_null(F.col("value"))
+    rate = F.when(F.col("iso2_code").isin(*PER_HUNDRED), value * 1000).otherwise(value)
+    rates = (
+        ili.where(F.col("iso2_code").isNotNull() & F.col("age").isin(*AGE_BANDS) & value.isNotNull())
+        .groupBy("iso2_code", "yearweek", "age").agg(F.first("week_end_date").alias("week_end_date"), F.max(rate).alias("rate"))
+    )
+    return rates.join(population_by_band(population), ["iso2_code", "age"], "left").select(
+        "iso2_code", "yearweek", "week_end_date", "age", "rate", "population", (F.col("rate") * F.col("population") / 100_000).alias("cases"))
+
+
 def detect_new_data(incoming: DataFrame, published: DataFrame, week_min: str | None = "2023-W30",
                     data_source: str = "casecount_feed") -> DataFrame:
     """Per target: does the incoming feed's latest week differ from the published one?

@@ -16,6 +16,9 @@ EVALUATION_SOURCES = {
     "hospital admissions": "severity_feed",
 }
 
+# All sources in order of preference.
+TRUTH_SOURCES = ["sentinel_feed", "casecount_feed", "severity_feed"]
+
 SNAPSHOT_KEY = ["data_source", "target"]
 
 
@@ -42,21 +45,30 @@ def latest_snapshots(truth: DataFrame, as_of: dt.date | None = None) -> DataFram
     return truth.where(day.isin(dates)).join(chosen, SNAPSHOT_KEY + ["snapshot_date"], "left_semi")
 
 
-def evaluation_truth(truth: DataFrame, sources: dict[str, str | list[str]] | None = None) -> DataFrame:
-    """One observed value per (target, location, truth_date) for scoring and the baseline.
+def evaluation_truth(truth: DataFrame, sources: dict[str, str | list[str]] | list[str] | None = None) -> DataFrame:
+    """One observed value per (target, location, truth_date), with its ``data_source``, for scoring and the baseline.
 
-    Each target is read from the latest snapshot of its evaluation source, or of each of
-    several; NULL and NaN values are dropped and a key with differing values keeps the largest.
+    ``sources`` names the truth source of each target, or several in order of preference; a plain list holds for all targets.
+    Each is read from its latest snapshot.  The first source that has a value for a key gives it, so a source added at the end changes
+    no existing value.  NULL and NaN values do not count; of several values in one source the largest does.
     """
-    wanted = F.lit(False)
-    for target, names in (sources or EVALUATION_SOURCES).items():
-        wanted |= (F.col("target") == target) & F.col("data_source").isin(names)
-    picked = truth.where(wanted)
+    source = F.col("data_source")
+    if isinstance(sources, list | tuple):
+        wanted, place = source.isin(list(sources)), F.array_position(F.array(*map(F.lit, sources)), source)
+    else:
+        wanted, place = F.lit(False), F.lit(None)
+        for target, names in (sources or EVALUATION_SOURCES).items():
+            names = [names] if isinstance(names, str) else list(names)
+            here = (F.col("target") == target) & source.isin(names)
+            wanted, place = wanted | here, F.when(here, F.array_position(F.array(*map(F.lit, names)), source)).otherwise(place)
+    value = F.col("value")
+    first = F.min(F.struct(place.alias("place"), (-value).alias("largest"), value.alias("value"), F.col("year_week"), source))
     return (
-        latest_snapshots(picked)
-        .where(present(F.col("value")))
+        latest_snapshots(truth.where(wanted))
+        .where(present(value))
         .groupBy("target", "location", "truth_date")
-        .agg(F.max("value").alias("value"), F.max("year_week").alias("year_week"))
+        .agg(first.alias("first"))
+        .select("target", "location", "truth_date", "first.value", "first.year_week", "first.data_source")
     )
 
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from hubcast.operators import scoring
 from hubcast.operators.ensemble import ensemble_forecast as build_ensemble
+from hubcast.operators.ensemble import method_backtest, past_member_rows
+from hubcast.operators.submissions import current_submissions
+from hubcast.operators.truth import TRUTH_SOURCES, evaluation_truth
 from hubcast.session import cut_lineage, run_folder
 from hubcast.sources.hub_tables import table
 
@@ -72,14 +75,34 @@ def publish_scores(board: DataFrame, root: str) -> DataFrame:
     return written
 
 
-def leaderboard(spark: SparkSession, folder: str, baseline: str = scoring.BASELINE_MODEL, sources=None) -> DataFrame:
-    """Score table of every model, written as latest table and dated snapshot.
+def leaderboard(spark: SparkSession, folder: str, baseline: str = scoring.BASELINE_MODEL, sources=None, root: str | None = None) -> DataFrame:
+    """Score table of every model, written as latest table and dated snapshot below ``root``, where a later run replaces them.
 
-    ``sources`` names the truth source, or several, of each target.
+    ``sources`` names the truth source of each target, or several in order of preference.
     """
     forecasts, truth = _inputs(spark, folder)
     board = scoring.leaderboard(forecasts, truth, baseline, sources=sources)
-    return publish_scores(board, run_folder(spark, "leaderboard"))
+    return publish_scores(board, root or run_folder(spark, "leaderboard"))
+
+
+def multi_source_leaderboard(spark: SparkSession, folder: str, sources: list[str] = TRUTH_SOURCES, baseline: str = scoring.BASELINE_MODEL,
+                             root: str | None = None) -> DataFrame:
+    """The score table against the first of several truth sources that has a value, stored like :func:`leaderboard`'s."""
+    forecasts, truth = _inputs(spark, folder)
+    return publish_scores(scoring.multi_source_leaderboard(forecasts, truth, sources, baseline), root or run_folder(spark, "multi_source_leaderboard"))
+
+
+def pairwise_skill(spark: SparkSession, folder: str, baseline: str = scoring.BASELINE_MODEL) -> DataFrame:
+    """Skill of each model against all others, each pair compared on what both forecast."""
+    return scoring.pairwise_skill(weighted_interval_score(spark, folder), baseline)
+
+
+def ensemble_method_backtest(spark: SparkSession, folder: str, baseline: str = scoring.BASELINE_MODEL) -> DataFrame:
+    """Scores of the median and the mean ensemble over all past rounds, per target and horizon."""
+    forecasts, truth = _inputs(spark, folder)
+    members = past_member_rows(forecasts, table(spark, folder, "model_metadata"))
+    rows = current_submissions(forecasts, keep=(F.col("output_type") == "quantile") & (F.col("model_id") == baseline))
+    return method_backtest(members, rows, evaluation_truth(truth))
 
 
 def score_ensemble(spark: SparkSession, folder: str) -> DataFrame:

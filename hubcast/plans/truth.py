@@ -138,3 +138,8 @@ def upsert_truth_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def truth_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """How each published truth value was revised across snapshots."""
     return tr.truth_revision_history(table(spark, folder, "target_truth"))
+
+
+def influenza_burden_job(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
+    """Weekly influenza cases per country and age band, for the calibration of scenario models."""
+    return sv.influenza_burden(ili_plus(spark, folder), population_by_age(spark, folder, year))

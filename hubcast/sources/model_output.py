@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hubcast.functions.paths import file_name, path_folder, split_first_dash
+from hubcast.sources.hub_files import decoded_path, read_csv_lines
 
 FORECAST_SCHEMA = T.StructType([
     T.StructField("origin_date", T.DateType()),
@@ -22,8 +23,6 @@ FORECAST_SCHEMA = T.StructType([
 ])
 
 WRITTEN_COLUMNS = ["model_id"] + FORECAST_SCHEMA.fieldNames()
-# Submission files read as CSV: plain or gzip.
-CSV_FILES = "*.{csv,csv.gz}"
 
 
 def with_path_columns(forecasts: DataFrame) -> DataFrame:
@@ -57,69 +56,33 @@ def with_path_columns(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def csv_layouts(spark: SparkSession, pattern: str) -> dict[tuple[str, ...], list[str]]:
-    """Files matching ``pattern`` grouped by the column names of their header line.
-
-    A file's header is the first line of its first split: rows of a split keep
-    the file's order, so the line with the smallest row id is the first one.
-    Only one line per file reaches the driver, grouped into the few distinct
-    layouts a hub's writers produce.
-    """
-    lines = spark.read.option("pathGlobFilter", CSV_FILES).text(pattern).where(
-        F.col("_metadata.file_block_start") == 0).select(
-        F.col("_metadata.file_path").alias("file_path"), "value", F.monotonically_increasing_id().alias("_id"),
-    )
-    headers = lines.groupBy("file_path").agg(F.min_by("value", "_id").alias("header"))
-    grouped = headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for row in grouped:
-        names = tuple(c.strip().strip('"').lstrip("\ufeff") for c in (row["header"] or "").split(","))
-        layouts.setdefault(names, []).extend(row["files"])
-    return layouts
-
-
 def read_hub_folder(spark: SparkSession, root: str, fmt: str = "auto") -> DataFrame:
-    """Scan ``root/<model_id>/<file>`` submissions, taking ``model_id`` from the folder.
+    """Scan the submissions below ``root``, in the hub's layout or in that of :func:`write_model_output`.
 
-    ``fmt`` is ``csv``, ``parquet`` or ``auto`` (both, as a hub accepts
-    either).  Spark applies a CSV schema by position, and hub writers order
-    columns differently, so CSV files are grouped by header and each group is
-    read with a schema in its own order; the groups are united by name.
-    Columns a layout lacks are NULL.  Parquet carries its column names; its
+    A hub keeps ``<model_id>/<file>``; there the model comes from the folder.  In folders named ``model_id=`` and ``origin_date=`` both come
+    from these.  ``fmt`` is ``csv``, ``parquet`` or ``auto`` (both, as a hub accepts either).  Hub writers order CSV columns differently, so each
+    line is read by its own file's header.  Parquet carries its column names; its
     files must agree on column types, as a hub's schema has them, except that
     ``horizon`` may be stored as a 32- or a 64-bit integer.
     """
     if fmt not in ("csv", "parquet", "auto"):
         raise ValueError(f"unknown format {fmt!r}")
-    pattern = f"{root.rstrip('/')}/*/*"
     parts = []
     if fmt in ("parquet", "auto"):
         # Writers store horizon as 32- or 64-bit integers: read the wider type, keep the table's.
         wide = T.StructType([T.StructField(f.name, T.LongType() if f.name == "horizon" else f.dataType)
                              for f in FORECAST_SCHEMA.fields])
-        files = spark.read.schema(wide).option("pathGlobFilter", "*.parquet").parquet(pattern)
-        parts.append(_with_model(files.withColumn("horizon", F.col("horizon").cast("int"))))
+        files = spark.read.schema(wide).options(pathGlobFilter="*.parquet", recursiveFileLookup=True).parquet(root)
+        parts.append(files.select(F.col("_metadata.file_path").alias("path"), "*").withColumn("horizon", F.col("horizon").cast("int")))
     if fmt in ("csv", "auto"):
-        types = {f.name: f.dataType for f in FORECAST_SCHEMA.fields}
-        for names, files in csv_layouts(spark, pattern).items():
-            schema = T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in names])
-            df = spark.read.schema(schema).options(
-                header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(files)
-            parts.append(_with_model(df.select(
-                F.col("_metadata.file_path").alias("_path"),
-                *[(F.col(f"`{n}`") if n in names else F.lit(None).cast(types[n])).alias(n) for n in types],
-            ), path=F.col("_path")))
-    if not parts:
-        return _with_model(spark.createDataFrame([], FORECAST_SCHEMA), path=F.lit(None).cast("string"))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _with_model(df: DataFrame, path=None) -> DataFrame:
-    path = F.col("_metadata.file_path") if path is None else path
-    return df.select(
-        F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1).alias("model_id"),
-        path.alias("file_path"),
-        *FORECAST_SCHEMA.fieldNames(),
+        parts.append(read_csv_lines(spark, root))
+    rows = reduce(DataFrame.unionByName, parts)
+    path = decoded_path(F.col("path"))
+    filed = F.regexp_extract(path, r"/origin_date=(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
+    return rows.select(
+        F.regexp_extract(path, r"/(?:model_id=)?([^/]+?)(?:/origin_date=[^/]*)?/[^/]+$", 1).alias("model_id"),
+        F.col("path").alias("file_path"),
+        *[F.coalesce(name, filed).alias(name) if name == "origin_date" else name for name in FORECAST_SCHEMA.fieldNames()],
     )
 
 
@@ -140,6 +103,7 @@ def write_model_output(df: DataFrame, root: str, fmt: str = "csv") -> DataFrame:
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .partitionBy("model_id", "origin_date")
         .format(fmt)
         .save(root)
@@ -155,5 +119,5 @@ def read_written(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
     )
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        reader = reader.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return reader.format(fmt).load(root).select(*WRITTEN_COLUMNS)

@@ -24,7 +24,7 @@ def stream_forecast_intake(spark: SparkSession, source: str, root: str, pattern:
     rows = stream_source(spark, source, pattern, files_per_batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch)
+        store.merge(batch)
 
     run_available(
         rows.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint")).foreachBatch(upsert)
