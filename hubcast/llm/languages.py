@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubcast.llm.scripts import NAMES, code_points, letters, scripts
-from hubcast.llm.text import in_pieces
+from hubcast.llm.text import held, in_pieces
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -156,6 +156,7 @@ def language(spark: SparkSession, text: str | Column, model: LanguageModel, pena
 
     @F.arrow_udf("lang string, score double, fit double, spans array<struct<lang string, start int, end int>>")
     def label(texts: pa.Array) -> pa.Array:
+        held.cache_clear()
         found = [label_text(body.as_py(), shared.value, penalty) for body in texts]
         span = pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
         langs, scores, fits, spans = zip(*found) if found else ((), (), (), ())

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hubcast.llm.components import connected_components
-from hubcast.llm.text import in_pieces, ngram_set, set_id
+from hubcast.llm.text import held, in_pieces, ngram_set, set_id
 from hubcast.session import cut_lineage
 
 _SIGNATURE_WORDS = 8
@@ -34,10 +34,14 @@ _SIGNATURE_WORDS = 8
 def _documents(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     """Key, ``n`` (size of the set) and ``set_id`` (null for an empty set) of each row."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held.cache_clear()
         for batch in batches:
-            found = [ngram_set(body.as_py(), size) for body in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, found), pa.int64()), pa.array(map(set_id, found), pa.int64())],
-                                             ["key", "n", "set_id"])
+            sizes, names = [], []
+            for body in batch.column(1):
+                ngrams = ngram_set(body.as_py(), size)
+                sizes.append(len(ngrams))
+                names.append(set_id(ngrams))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())], ["key", "n", "set_id"])
 
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType), T.StructField("n", T.LongType()), T.StructField("set_id", T.LongType())])
     return docs.select(key, text).mapInArrow(sets, schema)
@@ -46,8 +50,9 @@ def _documents(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
 def _ngrams(docs: DataFrame, text: str, size: int) -> DataFrame:
     """A row per n-gram of each set; a task leaves out sets that it has seen."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held.cache_clear()
         seen = set()
-        for batch in in_pieces(batches, "text"):
+        for batch in in_pieces(batches, "text", 2_000_000):
             found = {}
             for body in batch.column("text"):
                 ngrams = ngram_set(body.as_py(), size)

@@ -48,7 +48,8 @@ class WordTable(dict):
 def held(make: Callable, *given):
     """``make(*given)``, kept by the worker until another operator asks for something else.
 
-    A worker thus holds the tables of one operator at a time, however many it serves in its life.
+    A worker thus holds the tables of one operator at a time, however many it serves in its life.  Operators that
+    need room and have no tables clear it.
     """
     return make(*given)
 
