@@ -25,12 +25,13 @@ from pyspark.sql import types as T
 from hubcast.llm.blocks import stored
 from hubcast.llm.components import connected_components
 from hubcast.llm.ngram_join import grouped_keys, verified
-from hubcast.llm.text import held, in_pieces, ngram_set, set_id, shingle_hashes
+from hubcast.llm.text import held, in_pieces, ngram_set, set_id
 from hubcast.session import cut_lineage
 from hubcast.sources.hub_tables import small
 
 _SLICE = 512
 _SKETCH_BITS = 1024
+_WEIGHTS = np.random.default_rng(21).integers(1, 2**63, 66, np.uint64) | np.uint64(1)
 
 
 def signatures(ngrams: np.ndarray, permutations: np.ndarray) -> np.ndarray:
@@ -48,6 +49,14 @@ def signatures(ngrams: np.ndarray, permutations: np.ndarray) -> np.ndarray:
     return np.stack([low, high], 1)
 
 
+def band_values(values: np.ndarray, rows: int) -> np.ndarray:
+    """A 64-bit hash of every ``rows`` values and of the number of their band, so equal values of two bands do not meet."""
+    bands = values.reshape(-1, rows).astype(np.uint64)
+    mixed = (bands * _WEIGHTS[2:rows + 2]).sum(1, dtype=np.uint64) + np.arange(len(bands), dtype=np.uint64) * _WEIGHTS[0]
+    mixed = (mixed ^ mixed >> np.uint64(32)) * _WEIGHTS[1]
+    return (mixed ^ mixed >> np.uint64(29)).view(np.int64)
+
+
 def sketch(ngrams: np.ndarray) -> np.ndarray:
     """Parity of the shingles that fall on each of 1024 bits: two sets differ in at least as many shingles as bits."""
     return np.packbits((np.bincount((ngrams % np.uint64(_SKETCH_BITS)).astype(np.int64), minlength=_SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
@@ -69,10 +78,7 @@ def _sets(docs: DataFrame, key: str, text: str, size: int, bands: int, rows: int
             for i, name in enumerate(names):
                 if name is not None and name not in seen:
                     seen.add(name)
-                    values = signatures(found[i], drawn).reshape(bands, rows).astype(np.uint64)
-                    # The number of the band goes in as well, so equal values of two bands do not meet.
-                    values = np.append(values, np.arange(bands, dtype=np.uint64)[:, None], 1)
-                    agreed[i] = np.concatenate([shingle_hashes(band, rows + 1) for band in values]).view(np.int64)
+                    agreed[i] = band_values(signatures(found[i], drawn), rows)
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(map(len, found), pa.int64()), pa.array(names, pa.int64()), pa.array(agreed, pa.list_(pa.int64()))],
                                              ["key", "n", "set_id", "bands"])
 
@@ -139,7 +145,7 @@ def _similar_sets(docs: DataFrame, rows: DataFrame, text: str, size: int, percen
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 2, percent: int = 80, bands: int = 40, rows: int = 6) -> DataFrame:
     """One row per row of ``docs``: its key, ``n_shingles`` and ``component_id``, the smallest key in its group.
 
-    Two texts link if they share ``percent`` per cent of the ``words``-word shingles that either has.  ``rows`` is even; more rows
+    Two texts link if they share ``percent`` per cent of the ``words``-word shingles that either has.  ``rows`` is even and at most 64; more rows
     per band mean fewer vain comparisons, and need more bands to find the same pairs.
     """
     found = _sets(docs, key, text, words, bands, rows)
