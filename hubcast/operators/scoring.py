@@ -9,7 +9,7 @@ partitioning by contest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubcast.functions.levels import level_number
@@ -48,8 +48,8 @@ def with_truth(rows: DataFrame, observed: DataFrame) -> DataFrame:
     return rows.join(observed, ["target", "location", "target_end_date"], "inner").select(*UNIT, "level", "value", "truth")
 
 
-def weighted_interval_score(joined: DataFrame) -> DataFrame:
-    """Per unit: interval score, dispersion, under/overprediction and median error."""
+def weighted_interval_score(joined: DataFrame, unit: list[str] = UNIT, more: dict[str, Column] | None = None) -> DataFrame:
+    """Per ``unit``: interval score, dispersion, under/overprediction and median error, and the aggregates named in ``more``."""
     t, q, y = F.col("level"), F.col("value"), F.col("truth")
     half = F.lit(0.5)
     pinball = (F.when(y < q, 1.0).otherwise(0.0) - t) * (q - y)
@@ -60,7 +60,7 @@ def weighted_interval_score(joined: DataFrame) -> DataFrame:
     under_term = F.when(t > half, under).when(t == half, under / 2).otherwise(0.0)
     # Levels in millionths, to test symmetry around 0.5 exactly.
     micro = F.round(t * 1_000_000).cast("long")
-    agg = joined.groupBy(*UNIT).agg(
+    agg = joined.groupBy(*unit).agg(
         F.count("*").alias("n"),
         F.sum(pinball).alias("s_is"),
         F.sum(dispersion).alias("s_disp"),
@@ -69,6 +69,7 @@ def weighted_interval_score(joined: DataFrame) -> DataFrame:
         F.max(F.when(t == half, F.abs(y - q))).alias("ae"),
         F.bool_or(q.isNull() | F.isnan(q)).alias("missing"),
         F.sort_array(F.collect_list(micro)).alias("levels"),
+        *[column.alias(name) for name, column in (more or {}).items()],
     )
     symmetric = F.col("levels") == F.sort_array(F.transform("levels", lambda k: F.lit(1_000_000) - k))
     scale = F.lit(2.0) / F.col("n")
@@ -78,12 +79,13 @@ def weighted_interval_score(joined: DataFrame) -> DataFrame:
         return F.when(ok & symmetric, scale * F.col(c))
 
     return agg.select(
-        *UNIT,
+        *unit,
         F.when(ok, scale * F.col("s_is")).alias("interval_score"),
         part("s_disp").alias("dispersion"),
         part("s_under").alias("underprediction"),
         part("s_over").alias("overprediction"),
         F.when(ok, F.col("ae")).alias("ae_median"),
+        *(more or ()),
     )
 
 
@@ -195,30 +197,43 @@ def multi_source_leaderboard(forecasts: DataFrame, truth: DataFrame, sources: li
     return board.join(used, ["target", "location", "target_end_date"]).select(*TASK, "team_id", "model_id", "metric", "data_source", *LEADERBOARD_COLUMNS[-5:])
 
 
-def pairwise_skill(scores: DataFrame, baseline: str = BASELINE_MODEL) -> DataFrame:
-    """How each model compares with all others, every pair scored only on the units that both forecast.
+def score_sums(scores: DataFrame, by: list[str | Column]) -> DataFrame:
+    """Per ``by``, ``model_id`` and ``other``: both models' summed scores (``ours``, ``theirs``) and count ``n`` of the units that both forecast.
 
-    ``scores`` holds ``interval_score`` per unit.  Per target, the ratio of two models' summed scores over their shared units compares
-    them, and ``theta`` is the geometric mean of a model's ratios, that to itself included; below 1 is better.  Pairs with a sum of 0 do not
-    count.  ``relative_theta`` is in the unit of the baseline.  Pairs are formed inside a unit, of which each model has one
-    score at most, and summed before they leave the task.
+    ``by`` are columns of a unit.  Missing and infinite scores do not count.
     """
     score = F.col("interval_score")
     finite = scores.where(score.isNotNull() & ~F.isnan(score) & (F.abs(score) < float("inf")))
     met = finite.groupBy(*TASK).agg(F.collect_list(F.struct("model_id", score.alias("score"))).alias("scored"))
-    pairs = (
-        met.select("target", F.explode("scored").alias("a"), "scored")
-        .select("target", "a", F.explode("scored").alias("b"))
-        .groupBy("target", F.col("a.model_id").alias("model_id"), F.col("b.model_id").alias("other"))
+    keys = met.select(*by).columns
+    return (
+        met.select(*by, F.explode("scored").alias("a"), "scored")
+        .select(*keys, "a", F.explode("scored").alias("b"))
+        .groupBy(*keys, F.col("a.model_id").alias("model_id"), F.col("b.model_id").alias("other"))
         .agg(F.sum("a.score").alias("ours"), F.sum("b.score").alias("theirs"), F.count("*").alias("n"))
     )
+
+
+def mean_ratio(sums: DataFrame, by: list[str]) -> DataFrame:
+    """``theta`` of each model per ``by``, from the sums of :func:`score_sums`: the geometric mean of its ratios, that to itself included."""
     itself = F.col("other") == F.col("model_id")
     ratio = F.when(itself, 0.0).when((F.col("ours") != 0) & (F.col("theirs") != 0), F.log(F.col("ours") / F.col("theirs")))
-    theta = pairs.withColumn("ratio", ratio).groupBy("target", "model_id").agg(
+    return sums.withColumn("ratio", ratio).groupBy(*by, "model_id").agg(
         F.max(F.when(itself, F.col("n"))).alias("n_units"),
         (F.count("ratio") - 1).cast("int").alias("n_opponents"),
         F.exp(F.avg("ratio")).alias("theta"),
     )
+
+
+def pairwise_skill(scores: DataFrame, baseline: str = BASELINE_MODEL) -> DataFrame:
+    """How each model compares with all others, every pair scored only on the units that both forecast.
+
+    ``scores`` holds ``interval_score`` per unit.  Per target, the ratio of two models' summed scores over their shared units compares
+    them, and ``theta`` is the geometric mean of a model's ratios, that to itself included; below 1 is better.  Pairs with a sum of 0 do not
+    count.  ``relative_theta`` is in the unit of the baseline.  Pairs are formed inside a unit, of which each model has one
+    score at most, and summed before they leave the task.
+    """
+    theta = mean_ratio(score_sums(scores, ["target"]), ["target"])
     base = F.max(F.when(F.col("model_id") == baseline, F.col("theta"))).over(Window.partitionBy("target"))  # one row per model
     return theta.withColumn("relative_theta", F.col("theta") / base)
 

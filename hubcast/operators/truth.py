@@ -136,3 +136,30 @@ def truth_revision_history(truth: DataFrame) -> DataFrame:
         F.count("*").cast("int").alias("n_snapshots"),
         F.count_if("changed").cast("int").alias("n_changes"),
     )
+
+
+def nowcast(truth: DataFrame) -> DataFrame:
+    """The newest reported value of each key, raised by how much earlier reports grew from the same delay on.
+
+    The delay of a value is the whole weeks from its date to its snapshot.  Per source and target, values that are ``k`` weeks old in one
+    snapshot and ``k + 1`` in another give the growth at delay ``k``, summed over all places and dates; a sum that is not positive, or
+    no such pair, means no growth.  ``factor`` multiplies the growths from the value's own delay on.  Missing and infinite
+    values do not count.
+    """
+    value, key = F.col("value"), [*TRUTH_KEY, "snapshot_date"]
+    finite = present(value) & (F.abs(value) < float("inf"))
+    delay = F.floor(F.date_diff("snapshot_date", "truth_date") / 7).cast("int").alias("delay")
+
+    def reported(rows: DataFrame) -> DataFrame:
+        return rows.where(finite).groupBy(*key).agg(F.max(value).alias("reported")).select(*key, delay, "reported")
+
+    # Several snapshots of one week hold values of the same delay; each of them pairs with each of the next week.
+    aged = reported(truth).groupBy(*TRUTH_KEY, "delay").agg(F.sum("reported").alias("total"), F.count("*").alias("n"))
+    later = F.lead(F.struct("delay", "total", "n")).over(Window.partitionBy(*TRUTH_KEY).orderBy("delay"))
+    grown = aged.withColumn("next", later).withColumn("next", F.when(F.col("next.delay") == F.col("delay") + 1, F.col("next")))
+    before, after = F.sum(F.col("total") * F.col("next.n")), F.sum(F.col("next.total") * F.col("n"))
+    growth = grown.groupBy(*SNAPSHOT_KEY, "delay").agg(F.when((before > 0) & (after > 0), after / before).otherwise(1.0).alias("growth"))
+    older = Window.partitionBy(*SNAPSHOT_KEY).orderBy(F.desc("delay"))  # one row per week of delay
+    factors = growth.select(*SNAPSHOT_KEY, "delay", F.product("growth").over(older).alias("factor"))
+    return (reported(latest_snapshots(truth)).join(factors, [*SNAPSHOT_KEY, "delay"])
+            .select(*key, "delay", "reported", "factor", (F.col("reported") * F.col("factor")).alias("nowcast")))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hubcast.operators import scoring
 from hubcast.operators.ensemble import ensemble_forecast as build_ensemble
-from hubcast.operators.ensemble import method_backtest, past_member_rows
+from hubcast.operators.ensemble import method_backtest, past_member_rows, past_weights, weighted_ensemble
+from hubcast.operators.scenarios import scenario_evaluation
 from hubcast.operators.submissions import current_submissions
 from hubcast.operators.truth import TRUTH_SOURCES, evaluation_truth
 from hubcast.session import cut_lineage, run_folder
@@ -105,6 +106,21 @@ def ensemble_method_backtest(spark: SparkSession, folder: str, baseline: str = s
     return method_backtest(members, rows, evaluation_truth(truth))
 
 
+def trained_ensemble_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The ensemble of every round with weights learned from the scores known by then; ``root`` gets the ``weights`` of each round and target."""
+    members = cut_lineage(past_member_rows(table(spark, folder, "model_output"), table(spark, folder, "model_metadata")))
+    path = os.path.join(root or run_folder(spark, "trained_ensemble"), "weights")
+    past_weights(members, weighted_interval_score(spark, folder)).write.mode("overwrite").parquet(path)
+    return weighted_ensemble(members, spark.read.parquet(path))
+
+
+def scenario_evaluation_job(spark: SparkSession, folder: str, target: str = "inc hosp", pop_group: str = "total", truth_target: str = "hospital admissions") -> DataFrame:
+    """Per round and model, which scenario came closest to what then happened."""
+    observed = evaluation_truth(table(spark, folder, "target_truth")).where(F.col("target") == truth_target)
+    projections = table(spark, folder, "scenario_output").where((F.col("target") == target) & (F.col("pop_group") == pop_group))
+    return scenario_evaluation(projections, observed.select("location", "truth_date", F.col("value").alias("truth")))
+
+
 def score_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     """Leaderboard rows of the hub ensemble scored next to the submitted models.
 

@@ -143,3 +143,8 @@ def truth_revision_history(spark: SparkSession, folder: str) -> DataFrame:
 def influenza_burden_job(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
     """Weekly influenza cases per country and age band, for the calibration of scenario models."""
     return sv.influenza_burden(ili_plus(spark, folder), population_by_age(spark, folder, year))
+
+
+def nowcast_truth_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest truth corrected for late reporting, so that forecasts start from a realistic level."""
+    return tr.nowcast(table(spark, folder, "target_truth"))

@@ -8,32 +8,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubcast.operators.truth import current_truth
-from hubcast.session import list_folders, path_exists
+from hubcast.session import cut_lineage, list_folders, path_exists
+from hubcast.sources.hub_tables import small
 from hubcast.streaming.common import run_available, stream_source
 
 CURRENT_COLUMNS = ["data_source", "target", "location", "truth_date", "year_week", "value", "as_of_snapshot"]
 
 
-def stream_truth_snapshots(spark: SparkSession, source: str, root: str, pattern: str = "*.parquet",
-        files_per_batch: int | None = None) -> DataFrame:
-    """Current value per key maintained as streaming aggregate state.
+PARTS = ["data_source", "target", "truth_year"]
+STORED = ("location string, truth_date date, year_week string, value double, as_of_snapshot date, "
+          "data_source string, target string, truth_year int")
+
+
+def merge_current_truth(truth: DataFrame, path: str) -> None:
+    """Merge snapshot rows into the current table at ``path``, one folder per source, target and year.
 
-    The state holds one row per key (``max_by`` over snapshot date), so it
-    grows with the keys, not with the snapshots.  After each micro-batch the
-    complete current table is written to a folder of its own; the newest
-    committed folder is the result.
+    Only the folders that ``truth`` has rows for are read and replaced.  The newest snapshot that holds a key wins, so an older one that arrives
+    late changes nothing, and merging a snapshot twice leaves the table as it was.
     """
-    checkpoint, tables = os.path.join(root, "checkpoint"), os.path.join(root, "current")
-    state = current_truth(stream_source(spark, source, pattern, files_per_batch))
+    spark = truth.sparkSession
+    rows = truth.withColumnRenamed("snapshot_date", "as_of_snapshot").withColumn("truth_year", F.year("truth_date"))
+    if path_exists(spark, path):
+        touched = small(rows.select(*PARTS).distinct())
+        stored = spark.read.schema(STORED).parquet(path).join(touched, PARTS, "left_semi")
+        rows = rows.select(*stored.columns).unionByName(stored)
+    merged = current_truth(rows.withColumnRenamed("as_of_snapshot", "snapshot_date")).withColumn("truth_year", F.year("truth_date"))
+    # The write replaces folders that this result reads, so it is made first.
+    cut_lineage(merged).hint("rebalance", *PARTS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTS).parquet(path)
 
-    def write_current(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(tables, f"batch={batch_id:012d}"))
 
-    run_available(
-        state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_current)
-    )
-    done = [d for d in list_folders(spark, tables) if path_exists(spark, os.path.join(tables, d, "_SUCCESS"))]
-    return spark.read.parquet(os.path.join(tables, done[-1])).select(*CURRENT_COLUMNS)
+def stream_truth_snapshots(spark: SparkSession, source: str, root: str, pattern: str = "*.parquet",
+        files_per_batch: int | None = None) -> DataFrame:
+    """The current value per key below ``root``, brought up to date with each micro-batch of snapshots by :func:`merge_current_truth`.
+
+    The stream keeps no state beside this table and its own progress.
+    """
+    path = os.path.join(root, "current")
+    snapshots = stream_source(spark, source, pattern, files_per_batch)
+    run_available(snapshots.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
+                  .foreachBatch(lambda batch, _: merge_current_truth(batch, path)))
+    current = spark.read.schema(STORED).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], STORED)
+    return current.select(*CURRENT_COLUMNS)
 
 
 def upsert_snapshots_in_order(spark: SparkSession, truth: DataFrame, root: str,

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from hubcast.operators import scenarios, scoring, surveillance, truth
+from hubcast.operators import ensemble, scenarios, scoring, surveillance, truth
 from hubcast.plans import deliveries
 from hubcast.sources import hub_files
 from hubcast.sources.hub_tables import table
@@ -142,3 +142,37 @@ def test_population_of_a_band_needs_all_its_parts(spark):
     rows = [("DE", f"{age}-{age + 4}", 1) for age in range(0, 100, 5)] + [("DE", "100+", 1)] + [("FR", "0-4", 2), ("FR", "5-9", 3), ("FR", "10-14", None)]
     got = {(row.iso2_code, row.age): row.population for row in surveillance.population_by_band(spark.createDataFrame(rows, "iso2_code string, age_grp string, population long")).collect()}
     assert got == {("DE", "00-04"): 1, ("DE", "05-14"): 2, ("DE", "15-64"): 10, ("DE", "65+"): 8, ("DE", "total"): 21, ("FR", "00-04"): 2, ("FR", "05-14"): None, ("FR", "total"): None}
+
+
+def test_a_nowcast_grows_like_earlier_reports(spark):
+    day = lambda n: dt.date(2025, 1, 5) + dt.timedelta(days=n)
+    # (place, week, snapshot, value): reports grew from 80 to 100 between delays 0 and 1, and never later.
+    rows = [("x", 0, 3, 80.0), ("x", 0, 10, 100.0), ("x", 0, 17, 100.0), ("x", 14, 17, 40.0), ("x", 14, 17, 30.0), ("y", 7, 17, 6.0), ("y", 14, 17, None), ("z", 14, 17, float("inf"))]
+    snapshots = spark.createDataFrame([("a", "t", place, day(week), "w", value, day(seen)) for place, week, seen, value in rows] + [("b", "t", "x", day(14), "w", 40.0, day(17))],
+                                      "data_source string, target string, location string, truth_date date, year_week string, value double, snapshot_date date")
+    got = {(row.data_source, row.location, row.truth_date): (row.delay, row.reported, row.factor, row.nowcast) for row in truth.nowcast(snapshots).collect()}
+    assert got == {("a", "x", day(0)): (2, 100.0, 1.0, 100.0), ("a", "x", day(14)): (0, 40.0, 1.25, 50.0), ("a", "y", day(7)): (1, 6.0, 1.0, 6.0), ("b", "x", day(14)): (0, 40.0, 1.0, 40.0)}
+
+
+def test_weights_come_from_what_was_known(spark):
+    week = lambda n: dt.date(2025, 1, 1) + dt.timedelta(weeks=n)
+    schema = "model_id string, origin_date date, target string, horizon int, target_end_date date, location string, output_type string, output_type_id string, value double"
+    members = spark.createDataFrame([(model, week(n), "t", 1, week(n), "x", "median", None, value) for n in range(4) for model, value in (("A", 1.0), ("B", 4.0))], schema)
+    scores = spark.createDataFrame([(model, week(0), "t", 1, week(1), "x", score) for model, score in (("A", 1.0), ("B", 4.0))],
+                                   "model_id string, origin_date date, target string, horizon int, target_end_date date, location string, interval_score double")
+    weights = ensemble.past_weights(members, scores)
+    got = {(row.model_id, row.origin_date): row.weight for row in weights.collect()}
+    assert got == pytest.approx({("A", week(0)): 1, ("B", week(0)): 1, ("A", week(1)): 1, ("B", week(1)): 1, ("A", week(2)): 2, ("B", week(2)): 0.5, ("A", week(3)): 2, ("B", week(3)): 0.5})
+    values = {row.origin_date: (row.value, row.n_members) for row in ensemble.weighted_ensemble(members, weights).collect()}
+    assert values == {week(0): (2.5, 2), week(1): (2.5, 2), week(2): (pytest.approx(1.6), 2), week(3): (pytest.approx(1.6), 2)}
+
+
+def test_scenarios_are_compared_where_all_have_a_projection(spark):
+    schema = "round_id string, scenario_id string, location string, target_end_date date, file_path string, output_type string, output_type_id string, value double"
+    row = lambda scenario, place, kind, level, value, day=END: ("r", scenario, place, day, "model-output/m/f.parquet", kind, level, value)
+    rows = [row("A", "x", "quantile", level, value) for level, value in (("0.025", 1.0), ("0.5", 5.0), ("0.500", 6.0), ("0.975", 9.0), ("x", 100.0))]
+    rows += [row("A", "x", "sample", "1", 50.0), row("B", "x", "sample", "1", 20.0, END - dt.timedelta(days=1)), row("B", "x", "sample", "2", None), row("A", "y", "sample", "1", 0.0)]
+    observed = spark.createDataFrame([("x", END, 6.0), ("y", END, 6.0)], "location string, truth_date date, truth double")
+    got = {row.scenario_id: row for row in scenarios.scenario_evaluation(spark.createDataFrame(rows, schema), observed).collect()}
+    assert {name: (row.n_units, row.coverage_95, row.rank) for name, row in got.items()} == {"A": (1, 1.0, 1), "B": (1, 0.0, 2)}
+    assert got["A"].mean_wis == pytest.approx(2 / 3 * (0.025 * 5 + 0.025 * 3)) and got["B"].mean_wis == pytest.approx(14.0)
