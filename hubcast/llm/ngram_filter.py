@@ -1,36 +1,41 @@
 """Scores of texts under a bigram model whose counts live in a log-frequency Bloom filter.
 
 Exact counts of all training words give a plain add-one score.  The model itself keeps
-counts in bit arrays: an n-gram seen c times is entered with the levels 1 to 1 + log2(c), and
+counts of word pairs in bit arrays: a pair seen c times is entered with the levels 1 to 1 + log2(c), and
 a reader asks for level after level until one is missing, which gives the count to within a
-factor of two.  Every word and pair is entered, those seen once too.  The filter is split into
-segments by hash, and each is as long as its own n-grams need to fill half of it, so the
-filter grows with the corpus and its error rate stays: one in 16 n-grams that were never seen passes for
-seen.  A filter too large for a task's memory is read in parts, one after the other.
+factor of two.  Every pair is entered, those seen once too.  The filter is split into
+segments by hash, and each is as long as its own pairs need to fill half of it, so the
+filter grows with the corpus and its error rate stays: one in 16 pairs that were never seen passes for
+seen.
+
+No task and no executor holds the whole filter.  Texts are read in blocks, and a block sends its distinct words and
+pairs to the segments that own them.  Each segment is filled and asked in one task, and its answers go back to the
+blocks.  Segments become more as the corpus grows, so their size is bounded.
 
 Words are told apart by 64-bit hashes.  Each text ends with one end token, which is all
-that a null or empty text has.
+that a null or empty text has.  A text longer than a block is a block of its own.  Repeated rows and keys count and are
+scored each time; other columns than key and text are not read; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from hubcast.llm.text import in_pieces, lower_words, shingle_hashes, word_hashes
-from hubcast.session import cut_lineage
+from hubcast.llm.blocks import block_id, stored, with_known
+from hubcast.llm.text import held, in_pieces, lower_words, number_bytes, numbers_of_bytes, shingle_hashes, word_hashes
 
-SEGMENTS = 2048
 PROBES = 4
+LEAST_SEGMENT_BITS = 11
+PAIR_BITS = 40  # of a pair's hash, beside those that name its segment
 _END = np.array([xxhash.xxh3_64_intdigest(b"\n")], np.uint64)  # no word holds white space
 _LEVEL, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -40,182 +45,151 @@ def tokens(text: str | None) -> np.ndarray:
     return np.concatenate([word_hashes(lower_words(text)), _END])
 
 
-def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``gram`` (hash of a token) and ``n`` over all ``docs``; counted per task first."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches, "text", 24_000_000):
-            values, counts = np.unique(np.concatenate([tokens(body.as_py()) for body in batch.column("text")]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts, pa.int64())], ["gram", "n"])
-
-    return docs.select(F.col(text).alias("text")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
+class CountFilter:
+    """Counts of n-grams, to within a factor of two, in as many bits as they fill by half.
 
-def _owners(grams: np.ndarray) -> np.ndarray:
-    """Segment of each n-gram."""
-    return (grams & np.uint64(SEGMENTS - 1)).astype(np.int64)
+    ``grams`` are hashes and ``counts`` how often each was seen; one that is named several times counts as the sum.
+    """
 
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        grams, at = np.unique(grams, return_inverse=True)
+        levels = 1 + np.log2(np.bincount(at, counts, len(grams))).astype(np.int64)
+        self.bits = np.zeros(max(8, math.ceil(levels.sum() * PROBES / math.log(2))), bool)
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            self.bits[self._positions(grams[levels >= level], level)] = True
+
+    def _positions(self, grams: np.ndarray, level: int) -> np.ndarray:
+        """Bits of each n-gram (columns) for one level."""
+        mixed = (grams ^ np.array([level], np.uint64) * _LEVEL) * _SPREAD
+        mixed ^= mixed >> np.uint64(32)
+        step = (mixed * _LEVEL) >> np.uint64(33) | np.uint64(1)
+        return ((mixed >> np.uint64(7)) + np.arange(PROBES, dtype=np.uint64)[:, None] * step) % np.uint64(len(self.bits))
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """The highest level of each n-gram; 0 for one that was never entered."""
+        levels = np.zeros(len(grams), np.uint8)
+        left, level = np.arange(len(grams)), 1
+        while len(left):
+            left = left[self.bits[self._positions(grams[left], level)].all(0)]
+            levels[left] = level
+            level += 1
+        return levels
 
-def _packed_counts(docs: DataFrame, text: str) -> DataFrame:
-    """Words and pairs of adjacent words by ``segment``: rows of many ``grams`` (64-bit hashes) and how often each was seen (``n``, 32-bit)."""
-    def packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-        offsets = (np.append(0, ends) * values.itemsize).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches, "text", 24_000_000):
-            each = [tokens(body.as_py()) for body in batch.column("text")]
-            grams, counts = np.unique(np.concatenate([*each, *[shingle_hashes(found, 2) for found in each]]), return_counts=True)
-            order = np.argsort(_owners(grams).astype(np.uint16), kind="stable")
-            sizes = np.bincount(_owners(grams), minlength=SEGMENTS)
-            used = np.flatnonzero(sizes)
-            ends = np.cumsum(sizes[used])
-            yield pa.RecordBatch.from_arrays([pa.array(used), packed(grams[order], ends), packed(counts[order].astype(np.int32), ends)], ["segment", "grams", "n"])
+def counts_of_levels(levels: np.ndarray) -> np.ndarray:
+    """The middle of the counts 2^(level-1) to 2^level - 1 that each level stands for."""
+    return np.where(levels > 0, 0.75 * 2.0**levels - 0.5, 0.0)
 
-    return docs.select(F.col(text).alias("text")).mapInArrow(count, "segment long, grams binary, n binary")
 
+def _pairs(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of the distinct pairs of adjacent words in texts that begin at ``starts``, the place of each pair among them, and which words end a pair."""
+    ends = np.ones(len(words), bool)
+    ends[starts] = False
+    return *np.unique(shingle_hashes(words, 2)[ends[1:]], return_inverse=True), ends
 
-def _positions(grams: np.ndarray, level: int, bits: int | np.ndarray) -> np.ndarray:
-    """Bits of each n-gram (columns) for one level, within its segment of ``bits`` bits."""
-    mixed = (grams ^ np.array([level], np.uint64) * _LEVEL) * _SPREAD
-    mixed ^= mixed >> np.uint64(32)
-    step = (mixed * _LEVEL) >> np.uint64(33) | np.uint64(1)
-    return ((mixed >> np.uint64(7)) + np.arange(PROBES, dtype=np.uint64)[:, None] * step) % np.asarray(bits, np.uint64)
 
+def _slices(values: np.ndarray | bytes, cuts: np.ndarray, width: int) -> pa.Array:
+    """The bytes of ``values``, of ``width`` bytes each, between neighbouring ``cuts``."""
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * width).astype(np.int32)), pa.py_buffer(values)])
 
-def _filled(grams: np.ndarray, counts: np.ndarray) -> bytes:
-    """A segment that its n-grams fill by half; one that is named several times counts as the sum."""
-    grams, at = np.unique(grams, return_inverse=True)
-    levels = 1 + np.log2(np.bincount(at, counts)).astype(np.int64)
-    bits = np.zeros(8 * math.ceil(levels.sum() * PROBES / math.log(2) / 8), bool)
-    for level in range(1, int(levels.max()) + 1):
-        bits[_positions(grams[levels >= level], level, len(bits))] = True
-    return np.packbits(bits, bitorder="little").tobytes()
 
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-@dataclass(frozen=True)
-class FilterPart:
-    """Some segments in a row: ``bits`` holds their bytes, and segment i of them has those from ``edges[i]`` to ``edges[i + 1]``."""
 
-    bits: np.ndarray
-    edges: np.ndarray
+_SENT = {"words": 8, "word_n": 4, "pairs": PAIR_BITS // 8, "pair_n": 4}  # bytes of each entry
 
-    def counts(self, grams: np.ndarray, segments: np.ndarray) -> np.ndarray:
-        """Approximate count of each n-gram, given its segment's place in this part; 0 for one that was never entered."""
-        start, width = self.edges[segments].astype(np.uint64), 8 * np.diff(self.edges)[segments].astype(np.uint64)
-        levels = np.zeros(len(grams), np.int64)
-        left = np.arange(len(grams))
-        level = 1
-        while len(left):
-            at = _positions(grams[left], level, width[left])
-            there = np.ones(len(left), bool)
-            for row in at:
-                there &= (self.bits[start[left] + (row >> np.uint64(3))] >> (row & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            left = left[there]
-            levels[left] = level
-            level += 1
-        return np.where(levels > 0, 0.75 * 2.0**levels - 0.5, 0.0)  # the middle of 2^(level-1) .. 2^level - 1
 
+def _blocks(docs: DataFrame, learn: Column, key: str, text: str, segment_bits: int, block_bytes: int) -> DataFrame:
+    """Blocks of texts: a row for each text (``tokens``: places in the block's vocabulary), one with the ``vocabulary``, and one for each segment.
 
-@dataclass(frozen=True)
-class CountFilter:
-    """``parts``: a broadcast ``FilterPart`` for every ``step`` segments."""
-
-    parts: list[Broadcast]
-    step: int
-
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Approximate count of each n-gram; 0 for one that was never entered."""
-        owners = _owners(grams)
-        found = np.zeros(len(grams))
-        for i, part in enumerate(self.parts):
-            mine = np.flatnonzero(owners // self.step == i)
-            found[mine] = part.value.counts(grams[mine], owners[mine] - i * self.step)
-            if len(self.parts) > 1:
-                vars(part).pop("_value", None)  # a broadcast keeps what it has read; the next use reads this part again
-        return found
-
-
-def build_filter(docs: DataFrame, text: str = "text", size: int = 1 << 25) -> CountFilter:
-    """A filter with every word and pair of ``docs``, in parts of about ``size`` bytes, which pass through the driver one by one."""
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)))
-        for segment, same in groupby(rows, lambda row: row[0]):
-            _, grams, counts = zip(*same)
-            bits = _filled(*[np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in column]) for column, kind in ((grams, np.uint64), (counts, np.int32))])
-            yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([bits], pa.binary())], ["segment", "bits"])
-
-    filled = cut_lineage(_packed_counts(docs, text).repartition("segment").sortWithinPartitions("segment").mapInArrow(fill, "segment long, bits binary"))
-    total = filled.agg(F.coalesce(F.sum(F.octet_length("bits")), F.lit(0))).first()[0]
-    step = math.ceil(SEGMENTS / max(1, math.ceil(total / size)))
-    parts = []
-    for first in range(0, SEGMENTS, step):
-        rows = filled.where(F.col("segment").between(first, first + step - 1)).toArrow()
-        found = dict(zip(rows.column("segment").to_pylist(), rows.column("bits").to_pylist()))
-        segments = [found.get(first + i, b"\0") for i in range(step)]
-        part = FilterPart(np.frombuffer(b"".join(segments), np.uint8), np.cumsum([0, *map(len, segments)]))
-        parts.append(docs.sparkSession.sparkContext.broadcast(part))
-    return CountFilter(parts, step)
-
-
-def score(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", frequent: int = 300_000, prior: float = 3000.0,
-          size: int = 1 << 25) -> DataFrame:
-    """Key of each row of ``docs`` with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
+    The latter hold the distinct words and pairs that the segment owns, in order of their hashes, and how often each occurs in texts to learn from.
+    """
+    binary = ["tokens", "vocabulary", *_SENT]
+    schema = T.StructType([T.StructField("block", T.LongType()), T.StructField("key", docs.schema[key].dataType), T.StructField("segment", T.IntegerType()),
+                           *(T.StructField(name, T.BinaryType()) for name in binary)])
+    edges = np.arange(1 << segment_bits, dtype=np.uint64) << np.uint64(64 - segment_bits)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held.cache_clear()
+        for number, piece in enumerate(in_pieces(batches, "text", block_bytes)):
+            kinds = pa.schema([("block", pa.int64()), ("key", piece.schema.field("key").type), ("segment", pa.int32()), *((name, pa.binary()) for name in binary)])
+
+            def batch(size: int, **columns: pa.Array) -> pa.RecordBatch:
+                columns["block"] = pa.array([block_id(number)] * size)
+                return pa.RecordBatch.from_arrays([columns.get(field.name, pa.nulls(size, field.type)) for field in kinds], schema=kinds)
+
+            each = [tokens(body.as_py()) for body in piece.column("text")]
+            ends = np.cumsum([0, *map(len, each)])
+            found = np.concatenate(each)
+            vocabulary, places = np.unique(found, return_inverse=True)
+            yield batch(piece.num_rows, key=piece.column("key"), tokens=_slices(places.astype(np.int32), ends, 4))
+            yield batch(1, vocabulary=pa.array([vocabulary.tobytes()], pa.binary()))
+
+            learns = np.repeat(piece.column("learn").to_numpy(zero_copy_only=False), np.diff(ends))
+            pairs, pair_places, second = _pairs(found, ends[:-1])
+            count = lambda at, mine, size: np.bincount(at[mine], minlength=size).astype(np.int32)
+            cuts = [np.append(np.searchsorted(grams, edges), len(grams)) for grams in (vocabulary, pairs)]
+            used = np.flatnonzero(np.diff(cuts[0]) + np.diff(cuts[1]))
+            short = number_bytes(pairs << np.uint64(segment_bits) >> np.uint64(64 - PAIR_BITS), PAIR_BITS)
+            values = (vocabulary, count(places, learns, len(vocabulary)), short, count(pair_places, learns[second], len(pairs)))
+            # Segments without an entry span nothing, so their cuts can be left out.
+            of_used = [np.append(cut[used], cut[-1]) for cut in cuts]
+            yield batch(len(used), segment=pa.array(used, pa.int32()), **{name: _slices(x, of_used["pair" in name], width) for (name, width), x in zip(_SENT.items(), values)})
+
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    return stored(texts.mapInArrow(rows, schema), "ngram_filter")
+
+
+def _answered(rows: pa.Table) -> pa.Table:
+    """Fills one segment and asks it for what each block sent: exact counts of words and levels of pairs.  The first row has the segment's totals."""
+    words, word_n, pair_n = (_joined(rows.column(name), kind) for name, kind in (("words", np.uint64), ("word_n", np.int32), ("pair_n", np.int32)))
+    distinct, at = np.unique(words, return_inverse=True)
+    totals = np.bincount(at, word_n, len(distinct)).astype(np.int64)
+    pairs = numbers_of_bytes(b"".join(rows.column("pairs").to_pylist()), PAIR_BITS, len(pair_n))
+    levels = CountFilter(pairs[pair_n > 0], pair_n[pair_n > 0]).levels(pairs)
+    cuts = [np.append(0, np.cumsum(pc.binary_length(rows.column(name)).to_numpy(), dtype=np.int64)) // 4 for name in ("word_n", "pair_n")]
+    once = lambda value: pa.array([int(value)] + [0] * (rows.num_rows - 1), pa.int64())
+    return pa.table({"block": rows.column("block"), "segment": rows.column("segment"), "counts": _slices(totals[at], cuts[0], 8), "levels": _slices(levels, cuts[1], 1),
+                     "total": once(totals.sum()), "n_distinct": once(np.count_nonzero(totals))})
+
+
+def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", prior: float = 3000.0, block_bytes: int = 12_000_000,
+          segment_bytes: int = 1 << 24) -> DataFrame:
+    """Key of each row of ``docs`` with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``; rows where ``learn`` holds train the model.
 
     Both scores are log10 probabilities of the whole text.  ``base_score`` takes each
-    token by its exact count in ``training``, plus one.  ``score`` mixes the pair
-    counts of the filter with that, which weighs as much as ``prior`` sightings.  Exact counts of the
-    ``frequent`` most frequent words travel to the tasks; ``score`` takes those of other words from the
-    filter, and for ``base_score`` texts send them to be joined with the rest.  A task holds about ``size`` bytes of the filter at once.
+    token by its exact count in the training texts, plus one.  ``score`` mixes the pair
+    counts of the filter with that, which weighs as much as ``prior`` sightings.  A segment answers for about ``segment_bytes`` of text.
     """
-    spark = docs.sparkSession
-    words = cut_lineage(word_counts(training, text))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("n"), "gram").limit(frequent).toArrow()
-    grams = top.column("gram").to_numpy().view(np.uint64)
-    order = np.argsort(grams)
-    known = spark.sparkContext.broadcast((grams[order], top.column("n").to_numpy()[order]))  # at most ``frequent`` pairs of numbers
-    model = build_filter(training, text, size)
-    floor = math.log10(total + distinct + 1)
-
-    def look_up(found: np.ndarray) -> np.ndarray:
-        keys, values = known.value
-        if not len(keys):
-            return np.zeros(len(found), np.int64)
-        at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-        return np.where(keys[at] == found, values[at], 0)
-
-    measures = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
-
-    def scored(texts: pa.Array) -> pa.Array:
-        each = [tokens(body.as_py()) for body in texts]
-        found, sizes = np.concatenate(each), np.array(list(map(len, each)))
+    size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
+    segment_bits = max(LEAST_SEGMENT_BITS, (size // segment_bytes).bit_length())
+    blocks = _blocks(docs, learn, key, text, segment_bits, block_bytes)
+    asked = blocks.where("segment is not null").select("block", "segment", *_SENT)
+    answers = stored(asked.groupBy("segment").applyInArrow(_answered, "block long, segment int, counts binary, levels binary, total long, n_distinct long"), "ngram_answers")
+    total, distinct = answers.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("n_distinct"), F.lit(0))).first()
+    floor = total + distinct + 1
+
+    def scored(rows: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("segment")
+        counts, levels = _joined(known.column("counts"), np.int64), _joined(known.column("levels"), np.uint8)
+        texts = rows.filter(pc.is_valid(rows.column("tokens")))
+        vocabulary = _joined(rows.column("vocabulary").drop_null(), np.uint64)
+        places = _joined(texts.column("tokens"), np.int32)
+        sizes = pc.binary_length(texts.column("tokens")).to_numpy().astype(np.int64) // 4
         starts = np.cumsum(sizes) - sizes
-        exact = look_up(found)
-        rare = exact == 0
-        asked = model.counts(np.concatenate([found[rare], shingle_hashes(found, 2)]))
-        seen = exact.astype(np.float64)
-        seen[rare] = asked[:rare.sum()]
-        single = (seen + 1) / (total + distinct + 1)
-        context = seen[:-1]
-        pairs = np.minimum(asked[rare.sum():], context)
-        chance = single.copy()
-        chance[1:] = (pairs + prior * single[1:]) / (context + prior)
-        chance[starts] = single[starts]  # nothing comes before the first token
+        seen = counts[places]
+        chance = (seen + 1) / floor
+        _, pair_places, second = _pairs(vocabulary[places], starts)
+        context = seen[:-1][second[1:]]
+        pairs = np.minimum(counts_of_levels(levels)[pair_places], context)
+        chance[second] = (pairs + prior * chance[second]) / (context + prior)
         summed = lambda values: np.add.reduceat(values, starts)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(summed(rare.astype(np.int64)))), pa.int32()), pa.array(found[rare].view(np.int64)))
-        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(summed((~rare).astype(np.int64))), pa.array(summed(np.where(rare, 0.0, np.log10(exact + 1.0)))),
-                                           pa.array(summed(np.log10(chance))), lists], fields=list(measures))
-
-    @F.arrow_udf("n_tokens long, n_known long, base double, score double, rare array<long>")
-    def partial(texts: pa.Array) -> pa.Array:
-        parts = [scored(piece.column(0)) for piece in in_pieces([pa.RecordBatch.from_arrays([texts], ["text"])], "text")]
-        return pa.concat_arrays(parts) if parts else pa.array([], measures)
-
-    # The checkpoint fixes the row numbers that bring each text's rare words back to it.
-    rows = cut_lineage(docs.select(F.col(key).alias("key"), partial(text).alias("part")).withColumn("row", F.monotonically_increasing_id()))
-    rare = (rows.select("row", F.explode("part.rare").alias("gram")).join(words, "gram")
-            .groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("base")))
-    return rows.join(rare, "row", "left").select(
-        F.col("key").alias(key), "part.n_tokens", (F.col("part.n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("part.base") + F.coalesce("base", F.lit(0.0)) - F.col("part.n_tokens") * F.lit(floor)).alias("base_score"), F.col("part.score").alias("score"))
+        return pa.table({"key": texts.column("key"), "n_tokens": sizes, "n_known": summed((seen > 0).astype(np.int64)),
+                         "base_score": summed(np.log10(seen + 1.0)) - sizes * math.log10(floor), "score": summed(np.log10(chance))})
+
+    schema = T.StructType([blocks.schema["key"], T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
+                           T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
+    texts = blocks.where("segment is null").select("block", "key", "tokens", "vocabulary")
+    return with_known(texts, answers.select("block", "segment", "counts", "levels"), scored, schema).select(
+        F.col("key").alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubcast.llm.blocks import block_id, numbered, stored, with_known
-from hubcast.llm.text import in_pieces
+from hubcast.llm.text import in_pieces, number_bytes, numbers_of_bytes
 from hubcast.session import cut_lineage
 
 LONGEST = 4
@@ -86,17 +86,6 @@ def summed(high: np.ndarray, low: np.ndarray, counts: np.ndarray) -> tuple[np.nd
     return high[new], low[new], np.add.reduceat(counts[order], new)
 
 
-def _cut(values: np.ndarray, bits: int) -> bytes:
-    """Values of ``bits`` bits in as few whole bytes each as hold them."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :-(-bits // 8)].tobytes()
-
-
-def _uncut(data: memoryview, bits: int, count: int) -> np.ndarray:
-    values = np.zeros((count, 8), np.uint8)
-    values[:, :-(-bits // 8)] = np.frombuffer(data, np.uint8, count * -(-bits // 8)).reshape(count, -(-bits // 8))
-    return values.view("<u8").reshape(-1)
-
-
 def write_filter(high: np.ndarray, low: np.ndarray, counts: np.ndarray, layout: Layout) -> bytes:
     """A counting quotient filter of sorted entries: run lengths of quotients, remainders, one byte per count, and counts too large for that."""
     quotient_bits = min(layout.inner, len(high).bit_length())
@@ -104,7 +93,7 @@ def write_filter(high: np.ndarray, low: np.ndarray, counts: np.ndarray, layout:
     runs = np.zeros(len(high) + (1 << quotient_bits), bool)  # a one for each entry, and a zero behind each quotient
     runs[(high >> np.uint64(rest)).astype(np.int64) + np.arange(len(high))] = True
     large = counts[counts > 254]
-    return b"".join([struct.pack("<qqq", len(high), quotient_bits, len(large)), np.packbits(runs).tobytes(), _cut(high & _low_bits(rest), rest), _cut(low, layout.low),
+    return b"".join([struct.pack("<qqq", len(high), quotient_bits, len(large)), np.packbits(runs).tobytes(), number_bytes(high & _low_bits(rest), rest), number_bytes(low, layout.low),
                      np.minimum(counts, 255).astype(np.uint8).tobytes(), large.astype("<i8").tobytes()])
 
 
@@ -115,9 +104,9 @@ def read_filter(data: bytes, layout: Layout) -> tuple[np.ndarray, np.ndarray, np
     width = -(-(size + (1 << quotient_bits)) // 8)
     quotients = np.flatnonzero(np.unpackbits(np.frombuffer(view[at:at + width], np.uint8))) - np.arange(size)
     at += width
-    high = quotients.astype(np.uint64) << np.uint64(rest) | _uncut(view[at:], rest, size)
+    high = quotients.astype(np.uint64) << np.uint64(rest) | numbers_of_bytes(view[at:], rest, size)
     at += size * -(-rest // 8)
-    low = _uncut(view[at:], layout.low, size)
+    low = numbers_of_bytes(view[at:], layout.low, size)
     at += size * -(-layout.low // 8)
     counts = np.frombuffer(view[at:], np.uint8, size).astype(np.int64)
     counts[counts == 255] = np.frombuffer(view[at + size:], "<i8", n_large)

@@ -72,7 +72,7 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under the model of n-gram counts; a seventh of the documents is held out."""
     docs = table(spark, folder, "documents")
     held_out = id_remainder("doc_id", 7) == 2
-    scored = ngram_filter.score(docs, docs.where(~held_out))
+    scored = ngram_filter.score(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

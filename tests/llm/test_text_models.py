@@ -47,43 +47,49 @@ def test_best_labels_equal_the_best_of_all_sequences():
         assert math.isclose(value(scores, languages.best_labels(scores, penalty), penalty), best)
 
 
-def test_base_score_is_exact_and_the_model_knows_its_pairs(spark, documents):
-    texts = [None, "", "a b a b", *[said(ENGLISH) for _ in range(30)], "B A"]
-    docs = documents(texts)
-    training = docs.where("doc_id > 0")
+def test_scores_are_exact_but_for_the_levels_of_pairs(spark, documents):
+    texts = [None, "", "a b a b", *[said(ENGLISH) for _ in range(30)], "B A", "word " * 30_000 + "end", "unseen words only", None]
+    learns = lambda i: 0 < i < len(texts) - 2
     tokens = lambda text: (text or "").encode().lower().split() + [None]
-    counts = Counter(token for text in texts[1:] for token in tokens(text))
+    counts = Counter(token for i, text in enumerate(texts) if learns(i) for token in tokens(text))
+    pairs = Counter(pair for i, text in enumerate(texts) if learns(i) for pair in zip(tokens(text), tokens(text)[1:]))
     total, floor = sum(counts.values()), sum(counts.values()) + len(counts) + 1
-    fresh = documents([*texts, "unseen words only"])
-    got = {row.doc_id: row for row in ngram_filter.score(fresh, training, frequent=3, prior=10.0, size=1 << 20).collect()}
-    for i, text in enumerate([*texts, "unseen words only"]):
-        assert (got[i].n_tokens, got[i].train_tokens) == (len(tokens(text)), total)
-        assert got[i].n_known == sum(counts[token] > 0 for token in tokens(text))
-        assert math.isclose(got[i].base_score, sum(math.log10((counts[token] + 1) / floor) for token in tokens(text)), rel_tol=1e-9)
-    ordered = documents(["the house and garden"] * 1)
-    assert got[2].score > got[2].base_score
-    assert ngram_filter.score(ordered.limit(0), training).count() == 0
-
-
-def test_filter_grows_with_its_ngrams_and_holds_all(documents):
-    texts = [" ".join(f"w{i}" for i in range(start, start + 5000)) for start in range(0, 40_000, 5000)]
-    model = ngram_filter.build_filter(documents([*texts, texts[0]]), size=1 << 14)
-    held = sum(len(part.value.bits) for part in model.parts)
-    assert len(model.parts) > 3 and max(len(part.value.bits) for part in model.parts) < 1 << 15
-    for i, text in enumerate(texts):
-        found = ngram_filter.tokens(text)
-        assert (model.counts(np.concatenate([found[:-1], ngram_filter.shingle_hashes(found, 2)])) >= (1 if i else 2)).all()
-    fresh = ngram_filter.tokens(" ".join(f"x{i}" for i in range(20_000)))
-    assert (model.counts(fresh) > 0).mean() < 0.08
-    half = ngram_filter.build_filter(documents(texts[:4]), size=1 << 14)
-    assert 1.7 < held / sum(len(part.value.bits) for part in half.parts) < 2.5
-
-
-def test_model_knows_words_beyond_the_most_frequent(documents):
-    training = documents(["often " * 200 + "seldom " * 60 + "once"])
-    for size in (1 << 20, 8):
-        got = {row.doc_id: row.score for row in ngram_filter.score(documents(["often", "seldom", "unseen"]), training, frequent=1, size=size).collect()}
-        assert got[0] > got[1] > got[2] + 1
+    seen = lambda pair: 0.75 * 2 ** pairs[pair].bit_length() - 0.5 if pairs[pair] else 0
+
+    def model(text):
+        words = tokens(text)
+        single = [(counts[word] + 1) / floor for word in words]
+        chances = [(min(seen(pair), counts[pair[0]]) + 10 * alone) / (counts[pair[0]] + 10) for pair, alone in zip(zip(words, words[1:]), single[1:])]
+        return sum(map(math.log10, [single[0], *chances]))
+
+    # An extra column may have any name, and one that is null where a text is to be held out counts as false.
+    docs = documents(texts).withColumn("key", F.lit("x")).withColumn("block", F.when(F.col("doc_id").between(1, len(texts) - 3), True))
+    for block_bytes in (1 << 20, 1000):
+        got = {row.doc_id: row for row in ngram_filter.score(docs, F.col("block"), prior=10.0, block_bytes=block_bytes).collect()}
+        assert len(got) == len(texts)
+        excess = []
+        for i, text in enumerate(texts):
+            assert (got[i].n_tokens, got[i].train_tokens) == (len(tokens(text)), total)
+            assert got[i].n_known == sum(counts[token] > 0 for token in tokens(text))
+            assert math.isclose(got[i].base_score, sum(math.log10((counts[token] + 1) / floor) for token in tokens(text)), rel_tol=1e-9)
+            excess.append((got[i].score - model(text)) / len(tokens(text)))
+        # The filter never counts a pair too low, and about one in 16 a level too high.
+        assert min(excess) > -1e-9 and sum(excess) / len(excess) < 0.03
+    assert ngram_filter.score(docs.limit(0), F.lit(True)).count() == 0
+    nothing_learned = ngram_filter.score(docs, F.lit(False)).agg(F.max("n_known"), F.max("train_tokens")).first()
+    assert tuple(nothing_learned) == (0, 0)
+
+
+def test_filter_grows_with_its_ngrams_and_holds_all():
+    drawn = np.random.default_rng(7).integers(0, 2**63, 60_000, np.uint64)
+    grams, fresh = drawn[:40_000], drawn[40_000:]
+    counts = np.where(np.arange(len(grams)) < 5000, 9, 1)
+    whole = ngram_filter.CountFilter(np.append(grams, grams[:5000]), np.append(counts, counts[:5000]))
+    levels = whole.levels(grams)
+    assert (levels[:5000] >= 5).all() and (levels[5000:] >= 1).all()  # 18 lies between 16 and 31
+    assert (levels[:5000] == 5).mean() > 0.9 and (levels[5000:] == 1).mean() > 0.9
+    assert (whole.levels(fresh) > 0).mean() < 0.08
+    assert 1.9 < len(ngram_filter.CountFilter(grams, np.ones(40_000)).bits) / len(ngram_filter.CountFilter(grams[:20_000], np.ones(20_000)).bits) < 2.1
 
 
 # All addresses and numbers below are made up for the test.
