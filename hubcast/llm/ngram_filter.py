@@ -31,11 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hubcast.llm.blocks import block_id, stored, with_known
-from hubcast.llm.text import held, in_pieces, lower_words, number_bytes, numbers_of_bytes, shingle_hashes, word_hashes
+from hubcast.llm.text import held, in_pieces, lower_words, shingle_hashes, word_hashes
 
 PROBES = 4
 LEAST_SEGMENT_BITS = 11
-PAIR_BITS = 40  # of a pair's hash, beside those that name its segment
 _END = np.array([xxhash.xxh3_64_intdigest(b"\n")], np.uint64)  # no word holds white space
 _LEVEL, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -88,16 +87,17 @@ def _pairs(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return *np.unique(shingle_hashes(words, 2)[ends[1:]], return_inverse=True), ends
 
 
-def _slices(values: np.ndarray | bytes, cuts: np.ndarray, width: int) -> pa.Array:
-    """The bytes of ``values``, of ``width`` bytes each, between neighbouring ``cuts``."""
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * width).astype(np.int32)), pa.py_buffer(values)])
+def _slices(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between neighbouring ``cuts``."""
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
 
 
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-_SENT = {"words": 8, "word_n": 4, "pairs": PAIR_BITS // 8, "pair_n": 4}  # bytes of each entry
+# A segment has a bounded number of pairs, so 32 bits of a hash tell them apart well enough for a filter that errs once in 16 times.
+_SENT = {"words": np.uint64, "word_n": np.int32, "pairs": np.uint32, "pair_n": np.int32}
 
 
 def _blocks(docs: DataFrame, learn: Column, key: str, text: str, segment_bits: int, block_bytes: int) -> DataFrame:
@@ -123,7 +123,7 @@ def _blocks(docs: DataFrame, learn: Column, key: str, text: str, segment_bits: i
             ends = np.cumsum([0, *map(len, each)])
             found = np.concatenate(each)
             vocabulary, places = np.unique(found, return_inverse=True)
-            yield batch(piece.num_rows, key=piece.column("key"), tokens=_slices(places.astype(np.int32), ends, 4))
+            yield batch(piece.num_rows, key=piece.column("key"), tokens=_slices(places.astype(np.int32), ends))
             yield batch(1, vocabulary=pa.array([vocabulary.tobytes()], pa.binary()))
 
             learns = np.repeat(piece.column("learn").to_numpy(zero_copy_only=False), np.diff(ends))
@@ -131,11 +131,11 @@ def _blocks(docs: DataFrame, learn: Column, key: str, text: str, segment_bits: i
             count = lambda at, mine, size: np.bincount(at[mine], minlength=size).astype(np.int32)
             cuts = [np.append(np.searchsorted(grams, edges), len(grams)) for grams in (vocabulary, pairs)]
             used = np.flatnonzero(np.diff(cuts[0]) + np.diff(cuts[1]))
-            short = number_bytes(pairs << np.uint64(segment_bits) >> np.uint64(64 - PAIR_BITS), PAIR_BITS)
+            short = (pairs << np.uint64(segment_bits) >> np.uint64(32)).astype(np.uint32)
             values = (vocabulary, count(places, learns, len(vocabulary)), short, count(pair_places, learns[second], len(pairs)))
             # Segments without an entry span nothing, so their cuts can be left out.
             of_used = [np.append(cut[used], cut[-1]) for cut in cuts]
-            yield batch(len(used), segment=pa.array(used, pa.int32()), **{name: _slices(x, of_used["pair" in name], width) for (name, width), x in zip(_SENT.items(), values)})
+            yield batch(len(used), segment=pa.array(used, pa.int32()), **{name: _slices(x, of_used["pair" in name]) for name, x in zip(_SENT, values)})
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     return stored(texts.mapInArrow(rows, schema), "ngram_filter")
@@ -143,14 +143,14 @@ def _blocks(docs: DataFrame, learn: Column, key: str, text: str, segment_bits: i
 
 def _answered(rows: pa.Table) -> pa.Table:
     """Fills one segment and asks it for what each block sent: exact counts of words and levels of pairs.  The first row has the segment's totals."""
-    words, word_n, pair_n = (_joined(rows.column(name), kind) for name, kind in (("words", np.uint64), ("word_n", np.int32), ("pair_n", np.int32)))
+    words, word_n, pairs, pair_n = (_joined(rows.column(name), kind) for name, kind in _SENT.items())
     distinct, at = np.unique(words, return_inverse=True)
     totals = np.bincount(at, word_n, len(distinct)).astype(np.int64)
-    pairs = numbers_of_bytes(b"".join(rows.column("pairs").to_pylist()), PAIR_BITS, len(pair_n))
+    pairs = pairs.astype(np.uint64)
     levels = CountFilter(pairs[pair_n > 0], pair_n[pair_n > 0]).levels(pairs)
     cuts = [np.append(0, np.cumsum(pc.binary_length(rows.column(name)).to_numpy(), dtype=np.int64)) // 4 for name in ("word_n", "pair_n")]
     once = lambda value: pa.array([int(value)] + [0] * (rows.num_rows - 1), pa.int64())
-    return pa.table({"block": rows.column("block"), "segment": rows.column("segment"), "counts": _slices(totals[at], cuts[0], 8), "levels": _slices(levels, cuts[1], 1),
+    return pa.table({"block": rows.column("block"), "segment": rows.column("segment"), "counts": _slices(totals[at], cuts[0]), "levels": _slices(levels, cuts[1]),
                      "total": once(totals.sum()), "n_distinct": once(np.count_nonzero(totals))})
 
 

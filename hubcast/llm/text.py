@@ -93,18 +93,6 @@ def set_id(ngrams: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(ngrams.tobytes()) - (1 << 63) if len(ngrams) else None
 
 
-def number_bytes(values: np.ndarray, bits: int) -> bytes:
-    """Values of ``bits`` bits in as few whole bytes each as hold them."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :-(-bits // 8)].tobytes()
-
-
-def numbers_of_bytes(data: bytes | memoryview, bits: int, count: int) -> np.ndarray:
-    """The first ``count`` values that ``number_bytes`` wrote to ``data``."""
-    values = np.zeros((count, 8), np.uint8)
-    values[:, :-(-bits // 8)] = np.frombuffer(data, np.uint8, count * -(-bits // 8)).reshape(count, -(-bits // 8))
-    return values.view("<u8").reshape(-1)
-
-
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
     """An Arrow list of 32-bit integers for each element of ``encoded``."""
     offsets = np.cumsum([0, *map(len, encoded)]) // 4
