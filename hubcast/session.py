@@ -54,6 +54,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def first_byte(spark: SparkSession, uri: str) -> int:
+    """The first byte of the file at ``uri``, as :meth:`DataFrame.inputFiles` names it; -1 for an empty file."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI.create(uri))
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    try:
+        return stream.read()
+    finally:
+        stream.close()
+
+
 def finished(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
     """The table at ``path``; made and written first unless an earlier run has done so to the end."""
     if not path_exists(spark, f"{path}/_SUCCESS"):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hubcast.session import cut_lineage
+from hubcast.session import cut_lineage, first_byte
 
 # Columns of each feed table and their types.
 FEEDS: dict[str, dict[str, str]] = {
@@ -42,10 +42,10 @@ def read_feed(spark: SparkSession, path: str, feed: str, network: str | None = N
     keys can keep their earliest line.
     """
     columns = FEEDS[feed]
-    _refuse_hidden_gzip(spark, path)
     # Padding is kept: names with stray spaces are normalised by the operators that match them.
     raw = spark.read.options(header=True, inferSchema=False, mode="PERMISSIVE", ignoreLeadingWhiteSpace=False,
                              ignoreTrailingWhiteSpace=False).csv(path)
+    _refuse_hidden_gzip(spark, raw.inputFiles())
     present = {c.lower(): c for c in raw.columns}
     picked, missing = [], []
     for name, kind in columns.items():
@@ -65,14 +65,14 @@ def read_feed(spark: SparkSession, path: str, feed: str, network: str | None = N
     return numbered.select(F.lit(network).alias("network"), "line_no", *columns)
 
 
-def _refuse_hidden_gzip(spark: SparkSession, path: str) -> None:
+def _refuse_hidden_gzip(spark: SparkSession, files: list[str]) -> None:
     """Fail on gzip content in a file not named ``.gz``: Spark would read its bytes as text.
 
-    Such content starts with the control character 0x1F, which no feed's text holds.
+    Such content starts with the control character 0x1F, which no feed's text holds, so one byte of each file is read.
     """
-    hidden = spark.read.text(path).where(F.col("value").startswith("\x1f")).select("_metadata.file_path").first()
-    if hidden:
-        raise ValueError(f"{hidden[0]} is gzip-compressed; name it with a .gz extension")
+    for file in files:
+        if not file.endswith(".gz") and first_byte(spark, file) == 0x1F:
+            raise ValueError(f"{file} is gzip-compressed; name it with a .gz extension")
 
 
 def with_line_numbers(raw: DataFrame, picked: list) -> DataFrame:
