@@ -188,7 +188,8 @@ def test_grid_and_optional_rules(spark):
         "round_index int, round_value string, task_index int, target string, field string, value string, required boolean")
     proj = spark.createDataFrame(
         [("f", "r", "A", t, "L", pg, h, "q", None) for t in ("administered_doses", "inc hosp")
-         for pg, h in [("a", -1), ("a", 0), ("c", 5)]],
+         for pg, h in [("a", -1), ("a", 0), ("c", 5)]]
+        + [("f", "r", "A", "inc hosp", "complete", pg, h, "q", None) for pg in "ab" for h in (-1, 0)],
         "file_path string, round_id string, scenario_id string, target string, location string, pop_group string, "
         "horizon int, output_type_id string, value double")
     graded = validation.apply_optional_rules(validation.check_complete_grid(proj, rules)).collect()
