@@ -50,6 +50,15 @@ def test_change_ledger_stream_equals_batch_merge(spark, data_dir, tmp_path):
     assert_same(spark_rows(again), spark_rows(want))
 
 
+def test_change_ledger_stream_reads_a_table_of_parts(spark, data_dir, tmp_path):
+    from hubcast.plans import ledger as ledger_jobs
+
+    changes = table(spark, os.path.join(data_dir, "sf0.001"), "repo_changes")
+    changes.repartition(3).write.parquet(str(tmp_path / "repo_changes.parquet"))
+    got = ledger_jobs.stream_change_ledger(spark, str(tmp_path))
+    assert_same(spark_rows(got), spark_rows(merge_ledger(None, route_changes(changes))))
+
+
 def test_truth_stream_and_ordered_upsert_equal_one_merge(spark, data_dir, tmp_path):
     truth = table(spark, os.path.join(data_dir, "odd"), "target_truth")
     src = str(tmp_path / "src")
