@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hubcast.operators.submissions import current_submissions
 from hubcast.session import run_folder
 from hubcast.sources import model_output as mo
-from hubcast.sources.hub_tables import table
+from hubcast.sources.hub_tables import table, table_files
 from hubcast.sources.metadata import model_registry
 from hubcast.sources.sinks import write_by_key, write_chunked
 
@@ -45,7 +45,8 @@ def stream_forecast_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast rows streamed into the submission store; returns the store's current rows."""
     from hubcast.streaming.intake import stream_forecast_intake as run
 
-    return run(spark, folder, run_folder(spark, "intake"), pattern="model_output.parquet")
+    source, pattern = table_files(spark, folder, "model_output")
+    return run(spark, source, run_folder(spark, "intake"), pattern=pattern)
 
 
 def stream_truth_snapshots(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,14 @@ def test_forecast_intake_over_batches_and_restart(spark, data_dir, tmp_path):
     assert_same(spark_rows(done), spark_rows(current_submissions(rows)))
 
 
+def test_forecast_intake_reads_a_table_of_parts(spark, data_dir, tmp_path):
+    from hubcast.plans import io
+
+    rows = table(spark, os.path.join(data_dir, "sf0.001"), "model_output").where("location = 'DE'")
+    rows.repartition(3).write.parquet(str(tmp_path / "model_output.parquet"))
+    assert_same(spark_rows(io.stream_forecast_intake(spark, str(tmp_path))), spark_rows(current_submissions(rows)))
+
+
 def test_change_ledger_stream_equals_batch_merge(spark, data_dir, tmp_path):
     changes = table(spark, os.path.join(data_dir, "sf0.01"), "repo_changes")
     src = str(tmp_path / "src")
