@@ -1,10 +1,16 @@
 """Current submission versions: newest upload per file, found over all of its rows."""
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from hubcast.operators import scoring
+from hubcast.operators.ensemble import past_member_rows
 from hubcast.operators.submissions import current_submissions, drop_extreme_forecasts
+from hubcast.operators.validation import CHECK_CLUSTER
+from hubcast.sources import hub_tables
 
 SCHEMA = ("model_id string, file_path string, origin_date date, target string, horizon int, "
           "target_end_date date, location string, output_type string, output_type_id string, "
@@ -41,3 +47,24 @@ def test_extreme_groups_drop_across_targets(spark):
     ]
     got = drop_extreme_forecasts(spark.createDataFrame(rows, SCHEMA))
     assert sorted((r.model_id, r.location, r.target) for r in got.collect()) == [("m1", "L1", "t1"), ("m1", "L1", "t2")]
+
+
+def forecasts_of(spark, data_dir):
+    return hub_tables.table(spark, os.path.join(data_dir, "sf0.001"), "model_output")
+
+
+def most_rows_of_a_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("keys", [None, CHECK_CLUSTER, scoring.TASK])
+def test_rows_of_a_task_do_not_grow_with_the_table(spark, data_dir, monkeypatch, keys):
+    monkeypatch.setattr(hub_tables, "ROWS_PER_TASK", 200)
+    rows = current_submissions(forecasts_of(spark, data_dir), cluster_by=keys)
+    assert most_rows_of_a_task(rows) < min(1000, rows.count() / 8)
+
+
+def test_member_rows_of_a_task_do_not_grow_with_the_table(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(hub_tables, "ROWS_PER_TASK", 200)
+    members = past_member_rows(forecasts_of(spark, data_dir), hub_tables.table(spark, os.path.join(data_dir, "sf0.001"), "model_metadata"))
+    assert most_rows_of_a_task(members) < min(1000, members.count() / 8)
