@@ -78,13 +78,13 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_chunked(df: DataFrame, path: str, max_records: int = 20000, fmt: str = "csv") -> DataFrame:
-    """Parts of at most ``max_records`` rows (CSV with a header, or Parquet); returns the manifest.
+    """Parts of at most ``max_records`` rows (gzipped CSV with a header, or Parquet); returns the manifest.
 
     Each task writes its rows into as many parts as it needs, so nothing is
     shuffled; the manifest counts the rows of every part read back.
     """
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    options = {"header": True, **keep_spaces} if fmt == "csv" else {}
+    options = {"header": True, "compression": "gzip", **keep_spaces} if fmt == "csv" else {}
     df.write.mode("overwrite").options(maxRecordsPerFile=max_records, **options).format(fmt).save(path)
     written = df.sparkSession.read.schema(df.schema).options(**options).format(fmt).load(path)
     return written.groupBy(F.col("_metadata.file_path").alias("part_path")).agg(F.count("*").alias("n_rows"))

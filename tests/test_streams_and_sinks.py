@@ -128,6 +128,17 @@ def test_chunked_export_and_export_by_key(spark, data_dir, tmp_path):
     assert {r.chunk: r.n_rows for r in chunks}.get("administered_doses", 0) == doses
 
 
+def test_exported_parts_are_compressed_and_keep_their_header(spark, data_dir, tmp_path):
+    import gzip
+
+    rows = table(spark, os.path.join(data_dir, "sf0.001"), "model_output")
+    parts = write_chunked(rows, str(tmp_path / "parts"), max_records=5000).collect()
+    for part in parts:
+        with gzip.open(part.part_path.removeprefix("file://"), "rt") as lines:
+            assert next(lines).rstrip("\n") == ",".join(rows.columns)
+            assert sum(1 for _ in lines) == part.n_rows
+
+
 def test_upsert_one_snapshot_at_a_time_and_resumed_equal_one_merge(spark, data_dir, tmp_path):
     truth = table(spark, os.path.join(data_dir, "odd"), "target_truth")
     want = spark_rows(current_truth(truth))
