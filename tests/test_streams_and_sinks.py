@@ -134,7 +134,7 @@ def test_exported_parts_are_compressed_and_keep_their_header(spark, data_dir, tm
     rows = table(spark, os.path.join(data_dir, "sf0.001"), "model_output")
     parts = write_chunked(rows, str(tmp_path / "parts"), max_records=5000).collect()
     for part in parts:
-        with gzip.open(part.part_path.removeprefix("file://"), "rt") as lines:
+        with gzip.open(part.part_path.removeprefix("file:"), "rt") as lines:
             assert next(lines).rstrip("\n") == ",".join(rows.columns)
             assert sum(1 for _ in lines) == part.n_rows
 
