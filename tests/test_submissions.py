@@ -68,3 +68,13 @@ def test_member_rows_of_a_task_do_not_grow_with_the_table(spark, data_dir, monke
     monkeypatch.setattr(hub_tables, "ROWS_PER_TASK", 200)
     members = past_member_rows(forecasts_of(spark, data_dir), hub_tables.table(spark, os.path.join(data_dir, "sf0.001"), "model_metadata"))
     assert most_rows_of_a_task(members) < min(1000, members.count() / 8)
+
+
+def test_tasks_that_deal_out_rows_read_small_splits(spark, tmp_path):
+    # Spark reckons each small file as 4 MB, so its usual splits would put 8 of these 64 into a task.
+    path = str(tmp_path / "forecasts")
+    one = spark.createDataFrame([row("f1", "quantile", "0.5", 1.0, 1)], SCHEMA)
+    spark.range(0, 64, 1, 64).join(F.broadcast(one)).drop("id").write.parquet(path)
+    forecasts = spark.read.parquet(path)
+    assert current_submissions(forecasts).count() == 1
+    assert most_rows_of_a_task(forecasts) <= 4
