@@ -159,7 +159,8 @@ def test_submission_store_upserts_newer_uploads_only(spark, data_dir, tmp_path):
     cut = forecasts.agg(F.percentile_approx("submitted_at", 0.5)).first()[0]
     older, newer = forecasts.where(F.col("submitted_at") <= cut), forecasts.where(F.col("submitted_at") > cut)
     store = SubmissionStore(spark, str(tmp_path / "store"))
-    store.upsert(older)
+    # A new store holds current rows only: they are returned as stored, not joined with superseded uploads.
+    assert "Join" not in store.upsert(older)._jdf.queryExecution().optimizedPlan().toString()
     store.upsert(newer)
     assert_same(spark_rows(store.read()), want)
     # An older upload arriving late, and the same batch again, change nothing.
