@@ -98,6 +98,19 @@ def test_changes_turn_the_old_scores_into_the_new(spark, data_dir, tmp_path):
     assert_same(sorted(old.values(), key=str), sorted(new.values(), key=str), rel=1e-5)
 
 
+def test_stored_rows_are_scored_without_looking_for_newer_uploads_again(spark, data_dir, tmp_path, monkeypatch):
+    folder, root = os.path.join(data_dir, "sf0.001"), str(tmp_path / "scores")
+    searched, search = [], scoring.current_submissions
+    with monkeypatch.context() as patch:
+        patch.setattr(scoring, "current_submissions", lambda rows, **options: searched.append(rows) or search(rows, **options))
+        deliveries.score_changes_job(spark, folder, root=root)
+    assert len(searched) == 1  # for the old scores, whose table holds every upload
+    stored = deliveries.SubmissionStore(spark, f"{root}/store").read()
+    want = spark_rows(scoring.leaderboard(stored, table(spark, folder, "target_truth")))
+    assert want
+    assert_same(spark_rows(spark.read.parquet(f"{root}/scores/latest")), want)
+
+
 def scored(spark, rows):
     return spark.createDataFrame([(model, DAY, "t", None, END, place, score) for model, place, score in rows],
                                  "model_id string, origin_date date, target string, horizon int, target_end_date date, location string, interval_score double")
